@@ -98,7 +98,7 @@ def with_next(
     if where is None:
         w = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order])
         in_slice = F.lead(payload).over(w)
-        candidates = sliced
+        head = F.min(payload)
     else:
         # Descending order with a frame that ends one row before the current one:
         # linear per partition, unlike a frame ending at unboundedFollowing.
@@ -108,14 +108,12 @@ def with_next(
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         in_slice = F.min(F.when(where, payload)).over(w)
-        candidates = sliced.filter(where)
+        head = F.min(F.when(where, payload))
     windowed = sliced.withColumn("_in_slice", in_slice)
 
-    heads = (
-        candidates.filter(F.col(_WIDTH).isNotNull())
-        .groupBy(*part)
-        .agg(F.min(payload).alias("_head"))
-    )
+    # Every hot slice gets a row, also those without a qualifying row, so
+    # each can look past itself to the later slices.
+    heads = sliced.filter(F.col(_WIDTH).isNotNull()).groupBy(*part).agg(head.alias("_head"))
     later_w = (
         Window.partitionBy(*keys)
         .orderBy(F.col(_SLICE).desc())

@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 
 
 def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the parquet files ``<base>/<name>.parquet`` (and later files of that name)."""
-    schema = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the parquet files of table ``name`` in ``base``, oldest file first.
+
+    The table is ``<name>.parquet``; deliveries that land later beside it as
+    ``<name>*.parquet`` files are picked up by the same stream.
+    """
+    base = base.rstrip("/")
+    schema = spark.read.parquet(f"{base}/{name}*.parquet").schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(base)

@@ -56,10 +56,15 @@ def _root(spark: SparkSession, job: str, base: str) -> str:
     return storage.job_dir(spark, job, base)
 
 
+def _log_shape(spark: SparkSession, base: str) -> DataFrame:
+    """An empty change log with the stream's columns (to derive output schemas)."""
+    return spark.read.parquet(f"{base.rstrip('/')}/change_log*.parquet").limit(0)
+
+
 # --------------------------------------------------------------------------
 # The swipe table read as a stream (in id order)
 # --------------------------------------------------------------------------
-def _swipe_matcher(spark, base, job, outputs, delay=STREAM_DELAY_SECONDS) -> IncrementalMatcher:
+def _swipe_matcher(spark, base, job, outputs, delay=STREAM_DELAY_SECONDS, max_files=None) -> IncrementalMatcher:
     spec = MatchSpec(
         order=[TIME, "id"],
         position=["id"],
@@ -74,31 +79,31 @@ def _swipe_matcher(spark, base, job, outputs, delay=STREAM_DELAY_SECONDS) -> Inc
         swipes = access.swipes_from_history(batch)
         matcher.step(matcher.unread(swipes, batch_id), batch_id)
 
-    run_stream(table_stream(spark, base, "swipe_history"), process, f"{root}/checkpoint")
+    run_stream(table_stream(spark, base, "swipe_history", max_files), process, f"{root}/checkpoint")
     return matcher
 
 
-def stream_exit_timeouts(spark: SparkSession, base: str) -> DataFrame:
+def stream_exit_timeouts(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Strict 90-minute alerts computed continuously over the swipe table."""
-    m = _swipe_matcher(spark, base, "stream_exit_timeouts", ("alerts",))
+    m = _swipe_matcher(spark, base, "stream_exit_timeouts", ("alerts",), max_files=max_files)
     return m.output("alerts", _SWIPE_ALERT)
 
 
-def stream_overdue_returns(spark: SparkSession, base: str) -> DataFrame:
+def stream_overdue_returns(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """The relaxed 90-minute rule computed continuously over the swipe table."""
-    m = _swipe_matcher(spark, base, "stream_overdue_returns", ("overdue",))
+    m = _swipe_matcher(spark, base, "stream_overdue_returns", ("overdue",), max_files=max_files)
     return m.output("overdue", _SWIPE_ALERT)
 
 
-def stream_return_matches(spark: SparkSession, base: str) -> DataFrame:
+def stream_return_matches(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Completed exit-entry matches emitted as they become final."""
-    m = _swipe_matcher(spark, base, "stream_return_matches", ("matches",))
+    m = _swipe_matcher(spark, base, "stream_return_matches", ("matches",), max_files=max_files)
     return m.output("matches", _MATCH).drop("deadline")
 
 
-def stream_routed_outputs(spark: SparkSession, base: str) -> DataFrame:
+def stream_routed_outputs(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """One streaming matcher feeding two sinks: alerts and matches."""
-    m = _swipe_matcher(spark, base, "stream_routed_outputs", ("alerts", "matches"))
+    m = _swipe_matcher(spark, base, "stream_routed_outputs", ("alerts", "matches"), max_files=max_files)
     alerts = m.output("alerts", _SWIPE_ALERT).withColumn("route", F.lit("alert"))
     matches = m.output("matches", _MATCH).select(
         F.col("exit_id").alias("id"), KEY, F.col("exit_time").alias(TIME), "deadline",
@@ -107,9 +112,11 @@ def stream_routed_outputs(spark: SparkSession, base: str) -> DataFrame:
     return alerts.unionByName(matches)
 
 
-def stream_late_rows(spark: SparkSession, base: str) -> DataFrame:
+def stream_late_rows(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Swipes a matcher with a 10-minute lateness allowance must drop."""
-    m = _swipe_matcher(spark, base, "stream_late_rows", ("late",), LATE_REPORT_DELAY_SECONDS)
+    m = _swipe_matcher(
+        spark, base, "stream_late_rows", ("late",), LATE_REPORT_DELAY_SECONDS, max_files
+    )
     schema = T.StructType(
         [T.StructField("id", T.LongType()), T.StructField(KEY, T.StringType()),
          T.StructField("door_status", T.StringType()), T.StructField(TIME, _TS),
@@ -174,9 +181,10 @@ def alert_rows(m: IncrementalMatcher) -> DataFrame:
     )
 
 
-def exit_alert_stream(spark: SparkSession, base: str) -> DataFrame:
+def exit_alert_stream(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Flagship stream: decode the change log, alert on exits not returned in 90 minutes."""
-    m = alert_stream(spark, table_stream(spark, base, "change_log"), _root(spark, "exit_alert_stream", base))
+    source = table_stream(spark, base, "change_log", max_files)
+    m = alert_stream(spark, source, _root(spark, "exit_alert_stream", base))
     return alert_rows(m)
 
 
@@ -208,7 +216,7 @@ def stream_alert_outbox(spark: SparkSession, base: str) -> DataFrame:
     return m.output("outbox", schema)
 
 
-def stream_decoded_events(spark: SparkSession, base: str) -> DataFrame:
+def stream_decoded_events(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Continuously decode the change log into an events table and a quarantine table."""
     root = _root(spark, "stream_decoded_events", base)
     spec = MatchSpec(order=[TIME], position=["log_offset", "row_index"], fields=[], delay=None, outputs=())
@@ -225,12 +233,12 @@ def stream_decoded_events(spark: SparkSession, base: str) -> DataFrame:
         new_pos = max([v for v in (pos, top) if v is not None], default=None)
         ledger.commit(batch_id, {"m": meta.get("m"), "h": meta.get("h"), "pos": new_pos})
 
-    run_stream(table_stream(spark, base, "change_log"), process, f"{root}/checkpoint")
-    schema = spark.createDataFrame([], decode.decode_events(tables.change_log(spark, base)).schema).schema
+    run_stream(table_stream(spark, base, "change_log", max_files), process, f"{root}/checkpoint")
+    schema = decode.decode_events(_log_shape(spark, base)).schema
     return ledger.output("events", schema)
 
 
-def stream_reject_counts(spark: SparkSession, base: str) -> DataFrame:
+def stream_reject_counts(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Messages and images per decode state for each hour of arrival, kept up to date."""
     from seqwatch.functions.time import utc_hour
 
@@ -254,14 +262,14 @@ def stream_reject_counts(spark: SparkSession, base: str) -> DataFrame:
         new_pos = max([v for v in (pos, top) if v is not None], default=None)
         ledger.commit(batch_id, {"m": meta.get("m"), "h": meta.get("h"), "pos": new_pos})
 
-    run_stream(table_stream(spark, base, "change_log"), process, f"{root}/checkpoint")
+    run_stream(table_stream(spark, base, "change_log", max_files), process, f"{root}/checkpoint")
     schema = T.StructType(
         [T.StructField("hour", _TS), T.StructField("state", T.StringType()), T.StructField("n", T.LongType())]
     )
     return ledger.output("counts", schema).groupBy("hour", "state").agg(F.sum("n").alias("n"))
 
 
-def stream_swipe_table_mirror(spark: SparkSession, base: str) -> DataFrame:
+def stream_swipe_table_mirror(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Keep the swipe table current from the change-log stream (each position once)."""
     root = _root(spark, "stream_swipe_table_mirror", base)
     spec = MatchSpec(order=[TIME], position=["log_offset"], fields=[], delay=None, outputs=())
@@ -277,13 +285,13 @@ def stream_swipe_table_mirror(spark: SparkSession, base: str) -> DataFrame:
         new_pos = max([v for v in (pos, top) if v is not None], default=None)
         ledger.commit(batch_id, {"m": meta.get("m"), "h": meta.get("h"), "pos": new_pos})
 
-    run_stream(table_stream(spark, base, "change_log"), process, f"{root}/checkpoint")
-    schema = cl.swipe_changes(tables.change_log(spark, base)).schema
+    run_stream(table_stream(spark, base, "change_log", max_files), process, f"{root}/checkpoint")
+    schema = cl.swipe_changes(_log_shape(spark, base)).schema
     changes = ledger.output("changes", schema)
     return cl.apply_swipe_changes(tables.swipe_history(spark, base), changes)
 
 
-def stream_history_and_log_timeouts(spark: SparkSession, base: str) -> DataFrame:
+def stream_history_and_log_timeouts(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Continuous flagship alerts seeded from the snapshot, then fed by the log stream."""
     root = _root(spark, "stream_history_and_log_timeouts", base)
     spec = MatchSpec(
@@ -319,7 +327,7 @@ def stream_history_and_log_timeouts(spark: SparkSession, base: str) -> DataFrame
         matcher.step(rows, step_id)
         rows.unpersist()
 
-    run_stream(table_stream(spark, base, "change_log"), process, f"{root}/checkpoint")
+    run_stream(table_stream(spark, base, "change_log", max_files), process, f"{root}/checkpoint")
     schema = T.StructType(_SWIPE_ALERT.fields + [T.StructField("source", T.StringType())])
     return matcher.output("alerts", schema)
 
