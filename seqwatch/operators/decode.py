@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from seqwatch.functions import cdc
 from seqwatch.functions.time import parse_utc_seconds
+from seqwatch.storage import spread
 
 #: Table and operation whose messages carry new swipes.
 SWIPE_TABLE = "mj_event_report"
@@ -76,7 +77,7 @@ def messages(
     """
     # Parse once: the generator keeps Catalyst from copying from_json into
     # every filter that is pushed below this projection.
-    parsed = change_log.select(
+    parsed = spread(change_log).select(
         "log_offset",
         "kafka_partition",
         "kafka_ts",

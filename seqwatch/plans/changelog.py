@@ -15,6 +15,7 @@ from seqwatch.operators import access, decode, sequence
 from seqwatch.operators.access import KEY, TIME
 from seqwatch.plans.swipes import quantile_rows
 from seqwatch.sources import tables
+from seqwatch.storage import materialize
 
 #: Per-employee order of decoded swipes: swipe time, then id, then log position.
 LOG_ORDER = [TIME, "id", "log_offset", "row_index"]
@@ -142,7 +143,7 @@ def log_outcomes(events: DataFrame, within=access.REQUIRED_BOUND_SECONDS, order=
 
 def cdc_to_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Decode the change log, match strictly at 90 minutes, return the alerts."""
-    out = log_outcomes(decode.decode_events(_log(spark, base)))
+    out = log_outcomes(materialize(decode.decode_events(_log(spark, base))))
     return out.filter(F.col("outcome") == sequence.TIMED_OUT).select(
         "log_offset", "row_index", "id", "door_id", KEY, "datetime", TIME, "deadline"
     )
@@ -150,7 +151,7 @@ def cdc_to_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 def arrival_clock_timeouts(spark: SparkSession, base: str) -> DataFrame:
     """The job as originally coded: arrival clock and a 10-second bound."""
-    events = decode.decode_events(_log(spark, base), clock="arrival")
+    events = materialize(decode.decode_events(_log(spark, base), clock="arrival"))
     out = log_outcomes(events, access.CODED_BOUND_SECONDS, ARRIVAL_ORDER)
     return out.filter(F.col("outcome") == sequence.TIMED_OUT).select(
         "log_offset", "row_index", "id", KEY, "datetime", TIME, "deadline"
@@ -160,7 +161,7 @@ def arrival_clock_timeouts(spark: SparkSession, base: str) -> DataFrame:
 def null_key_pooled_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Arrival-clock 10-second outcomes with null persons pooled under 'null'."""
     typed = decode.typed(decode.images(decode.messages(_log(spark, base))), clock="arrival")
-    pooled = (
+    pooled = materialize(
         typed.filter(F.col("reason").isNull() | (F.col("reason") == "null_key"))
         .withColumn(KEY, F.coalesce(F.col(KEY), F.lit("null")))
         .drop("reason")
@@ -172,7 +173,7 @@ def null_key_pooled_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 def clock_divergence(spark: SparkSession, base: str) -> DataFrame:
     """Exits whose strict outcome differs between the swipe and arrival clocks."""
-    events = decode.decode_events(_log(spark, base)).withColumn("swipe_time", F.col(TIME))
+    events = materialize(decode.decode_events(_log(spark, base))).withColumn("swipe_time", F.col(TIME))
     key = ["log_offset", "row_index"]
     on_swipe = log_outcomes(events).select(*key, F.col("outcome").alias("swipe_outcome"))
     arrival = events.withColumn(TIME, F.col("kafka_ts"))
@@ -201,7 +202,7 @@ def event_rendering(spark: SparkSession, base: str) -> DataFrame:
 
 def rendered_lines(spark: SparkSession, base: str) -> DataFrame:
     """The console lines printed for alerts (three each) and matches (two each)."""
-    out = log_outcomes(decode.decode_events(_log(spark, base))).filter(
+    out = log_outcomes(materialize(decode.decode_events(_log(spark, base)))).filter(
         F.col("outcome").isin(sequence.TIMED_OUT, sequence.MATCHED)
     )
     n = F.col("next")
@@ -243,7 +244,7 @@ def history_and_log_swipes(spark: SparkSession, base: str) -> DataFrame:
     first = ev.groupBy(F.col("id").cast("long").alias("id")).agg(
         F.min(F.struct("log_offset", "row_index", "door_id", "door_status", "event_type", KEY, TIME)).alias("e")
     )
-    log_rows = first.join(hist.select("id"), "id", "left_anti").select(
+    log_rows = materialize(first.join(hist.select("id"), "id", "left_anti")).select(
         "id",
         F.col("e.door_id").alias("door_id"),
         F.col("e.door_status").alias("door_status"),

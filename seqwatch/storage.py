@@ -41,3 +41,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jpath)
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where one expensive input (decoded JSON) feeds several branches of
+    a plan: each branch then scans the stored rows instead of decoding
+    again, and the lineage is cut, so a lost executor does not send Spark
+    back to the raw log.
+    """
+    return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """Split a static input with fewer splits than the cluster has cores.
+
+    A source with few large row groups arrives in a handful of partitions,
+    which would leave CPU-heavy parsing on a few cores. Inputs that already
+    have enough splits (the normal case on a large table) are left alone,
+    so no shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -66,6 +66,7 @@ class IncrementalMatcher:
         self.spark = spark
         self.spec = spec
         self.ledger = Ledger(spark, root)
+        self._held: list[DataFrame] = []
 
     def previous_meta(self, batch_id: int) -> dict:
         return self.ledger.meta(self.ledger.previous(batch_id))
@@ -121,6 +122,9 @@ class IncrementalMatcher:
                 outs["late"] = late
             for name, df in outs.items():
                 self.ledger.emit(name, batch_id, df)
+            for held in self._held:
+                held.unpersist()
+            self._held.clear()
             self.ledger.write_state(batch_id, "buffer", new_buffer)
             self.ledger.commit(batch_id, {"m": m_new, "h": h_new, "pos": pos_new})
         finally:
@@ -154,9 +158,11 @@ class IncrementalMatcher:
         outs: dict[str, DataFrame] = {}
         need_strict = any(o in spec.outputs for o in ("alerts", "matches")) or extra
         if need_strict:
+            # Several outputs read the same decisions: compute them once.
             decided = access.exit_outcomes(
                 combined, spec.within, horizon, order=list(spec.order), fields=list(spec.fields)
-            )
+            ).persist()
+            self._held.append(decided)
             if "alerts" in spec.outputs:
                 outs["alerts"] = decided.filter(F.col("outcome") == sequence.TIMED_OUT).select(
                     *(spec.alert_cols or ["id", KEY, TIME, "deadline"])
