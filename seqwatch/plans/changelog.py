@@ -244,7 +244,8 @@ def history_and_log_swipes(spark: SparkSession, base: str) -> DataFrame:
     first = ev.groupBy(F.col("id").cast("long").alias("id")).agg(
         F.min(F.struct("log_offset", "row_index", "door_id", "door_status", "event_type", KEY, TIME)).alias("e")
     )
-    log_rows = materialize(first.join(hist.select("id"), "id", "left_anti")).select(
+    snapshot_ids = tables.swipe_history(spark, base).select("id")
+    log_rows = materialize(first.join(snapshot_ids, "id", "left_anti")).select(
         "id",
         F.col("e.door_id").alias("door_id"),
         F.col("e.door_status").alias("door_status"),

@@ -309,7 +309,7 @@ def stream_history_and_log_timeouts(spark: SparkSession, base: str, max_files: i
             F.lit(-1).cast("long").alias("log_offset"), F.lit(-1).alias("row_index"),
         )
         matcher.step(seed, 0, check_late=False)
-    known_ids = history.select("id")
+    known_ids = tables.swipe_history(spark, base).select("id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         step_id = batch_id + 1

@@ -203,3 +203,43 @@ def test_incremental_single_run_equals_batch(spark, sample):
     root = tempfile.mkdtemp(prefix="seqwatch-incr-")
     once = jobs.incremental_alert_run(spark, sample, root)
     assert rows_of(once) == rows_of(changelog.cdc_to_alerts(spark, sample))
+
+
+def history_plus_log(spark, src):
+    hist = [dict(r, source="history") for r in history_rows(src)]
+    all_ids = set(pq.read_table(f"{src}/swipe_history.parquet", columns=["id"]).column(0).to_pylist())
+    first = {}
+    for r in log_rows(spark, src):
+        if r["id"] in all_ids:
+            continue
+        if r["id"] not in first or r["pos"] < first[r["id"]]["pos"]:
+            first[r["id"]] = r
+    log = sorted(
+        ({**r, "key": r["id"], "source": "log"} for r in first.values()), key=lambda r: r["pos"]
+    )
+    return hist, log
+
+
+def test_history_and_log_timeouts(spark, sample):
+    hist, log = history_plus_log(spark, sample)
+    rows = hist + log
+    out = strict(rows, lambda r: (r["t"], r["id"]), max(r["t"] for r in rows))
+    expected = sorted(k for k, (o, _, _) in out.items() if o == "timed_out")
+    got = sorted(r.id for r in changelog.history_and_log_timeouts(spark, sample).collect())
+    assert got == expected
+
+
+def test_stream_history_and_log_timeouts(spark, sample):
+    base = deliver(sample, "change_log", ["log_offset"], 4, copy=("swipe_history", "doors"))
+    hist, log = history_plus_log(spark, sample)
+    m = max(r["t"] for r in hist)
+    kept = list(hist)
+    for r in log:
+        if r["t"] > m - D48:
+            kept.append(r)
+        m = max(m, r["t"])
+    out = strict(kept, lambda r: (r["t"], r["id"]), m - D48)
+    expected = sorted((k, next(x["source"] for x in kept if x["key"] == k))
+                      for k, (o, _, _) in out.items() if o == "timed_out")
+    got = sorted((r.id, r.source) for r in jobs.stream_history_and_log_timeouts(spark, base, max_files=1).collect())
+    assert got == expected
