@@ -163,3 +163,48 @@ def prior_max(
     return out.withColumn(name, F.greatest(F.col("_imax"), F.col("_pmax"))).drop(
         "_blk", "_imax", "_pmax"
     )
+
+
+def with_following(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    fields: Sequence[str],
+    depth: int,
+    name: str = "following",
+    slice_rows: int = SLICE_ROWS,
+    max_slices: int = MAX_SLICES,
+) -> DataFrame:
+    """Add array column ``name``: the key's next ``depth`` rows, nearest first.
+
+    Same slicing as :func:`with_next`. Inside a slice the rows come from
+    ``lead(1..depth)``; a row near the end of its slice continues with the
+    first rows of the following slices, taken from a table with one row per
+    hot slice that holds that slice's first ``depth`` rows. Every slice holds
+    at least one row, so the next ``depth`` slices always suffice.
+    """
+    keys, order = list(keys), list(order)
+    extra = [c for c in fields if c not in order]
+    payload = F.struct(*[F.col(c) for c in order + extra])
+    sliced = slice_hot_keys(df, keys, order[0], slice_rows, max_slices)
+    part = keys + [_SLICE]
+    w = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order])
+    leads = F.array_compact(F.array(*[F.lead(payload, k).over(w) for k in range(1, depth + 1)]))
+    windowed = sliced.withColumn("_in_slice", leads).withColumn(
+        "_rank", F.row_number().over(w)
+    )
+    firsts = (
+        windowed.filter(F.col(_WIDTH).isNotNull() & (F.col("_rank") <= depth))
+        .groupBy(*part)
+        .agg(F.array_sort(F.collect_list(payload)).alias("_firsts"))
+    )
+    ahead = Window.partitionBy(*keys).orderBy(F.col(_SLICE)).rowsBetween(1, depth)
+    later = firsts.select(
+        *part, F.flatten(F.collect_list("_firsts").over(ahead)).alias("_later")
+    )
+    # One row per hot slice (at most max_slices plus the hot keys): broadcast.
+    out = windowed.join(F.broadcast(later), part, "left")
+    combined = F.when(F.col("_later").isNull(), F.col("_in_slice")).otherwise(
+        F.slice(F.concat(F.col("_in_slice"), F.col("_later")), 1, depth)
+    )
+    return out.withColumn(name, combined).drop("_in_slice", "_later", "_rank", _SLICE, _WIDTH)

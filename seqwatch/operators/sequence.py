@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqwatch.functions.time import plus_seconds
-from seqwatch.operators.ordered import MAX_SLICES, SLICE_ROWS, with_next
+from seqwatch.operators.ordered import MAX_SLICES, SLICE_ROWS, with_following, with_next
 
 MATCHED = "matched"
 INTERRUPTED = "interrupted"
@@ -147,3 +147,49 @@ def overdue(
     fu = fu.withColumn("deadline", plus_seconds(F.col(t), within))
     closed = F.col("follow_up").isNotNull() & (F.col("follow_up")[t] < F.col("deadline"))
     return fu.filter(~closed & (F.col("deadline") <= h))
+
+
+def strict_chain(
+    events: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    steps: Sequence[Column],
+    within: int | float,
+    fields: Sequence[str] = (),
+    slice_rows: int = SLICE_ROWS,
+    max_slices: int = MAX_SLICES,
+) -> DataFrame:
+    """Matches of a strict chain of steps: each step is the very next event.
+
+    Every event meeting ``steps[0]`` opens a candidate; step ``k + 1`` must be
+    the key's event right after step ``k`` and meet ``steps[k + 1]``; the last
+    step must come before ``first time + within``. Matches may overlap.
+
+    One row per match: the key columns and struct columns ``step0`` ...
+    ``stepN`` (``order`` + ``fields``). One window pass supplies each event's
+    following events, so no join is needed.
+    """
+    keys, order = list(keys), list(order)
+    t = order[0]
+    flags = [f"_s{k}" for k in range(len(steps))]
+    flagged = events
+    for name, cond in zip(flags, steps):
+        flagged = flagged.withColumn(name, _flag(cond))
+    carried = list(dict.fromkeys(list(fields) + flags[1:]))
+    depth = len(steps) - 1
+    linked = with_following(
+        flagged, keys, order, carried, depth, "_following", slice_rows, max_slices
+    )
+    payload = list(dict.fromkeys(order + list(fields)))
+    nxt = F.col("_following")
+    ok = F.lit(True) if depth == 0 else F.size(nxt) >= depth
+    for k in range(1, len(steps)):
+        ok = ok & nxt[k - 1][flags[k]]
+    last_time = F.col(t) if depth == 0 else nxt[depth - 1][t]
+    matched = linked.filter(F.col(flags[0]) & ok & (last_time < plus_seconds(F.col(t), within)))
+    step0 = F.struct(*[F.col(c) for c in payload]).alias("step0")
+    later = [
+        F.struct(*[nxt[k - 1][c].alias(c) for c in payload]).alias(f"step{k}")
+        for k in range(1, len(steps))
+    ]
+    return matched.select(*keys, step0, *later)

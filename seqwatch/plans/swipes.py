@@ -177,29 +177,20 @@ def lost_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 def three_step_sequence(spark: SparkSession, base: str) -> DataFrame:
     """Entry, then exit as the very next swipe, then entry again, within four hours."""
-    swipes = _swipes(spark, base)
-    firsts = sequence.strict_candidates(
-        swipes, [KEY], [TIME, "id"], access.is_entry(), access.is_exit(), ["door_status"]
-    )
-    # Second hop: the next swipe after every exit; joined by the exit's id,
-    # which is unique, so this join spreads evenly whatever the key skew.
-    exits = sequence.strict_candidates(
-        swipes, [KEY], [TIME, "id"], access.is_exit(), access.is_entry(), ["door_status"]
-    ).select(F.col(KEY).alias("_k"), F.col("id").alias("_b_id"), F.col("next").alias("_c"))
-    b = F.col("next")
-    c = F.col("_c")
-    hops = firsts.filter(b["_then"]).join(
-        exits, (F.col(KEY) == F.col("_k")) & (b["id"] == F.col("_b_id"))
-    )
-    return hops.filter(
-        c.isNotNull() & c["_then"] & (c[TIME] < plus_seconds(F.col(TIME), CHAIN_BOUND_SECONDS))
-    ).select(
+    chain = sequence.strict_chain(
+        _swipes(spark, base),
+        [KEY],
+        [TIME, "id"],
+        [access.is_entry(), access.is_exit(), access.is_entry()],
+        CHAIN_BOUND_SECONDS,
+    )
+    return chain.select(
         KEY,
-        F.col("id").alias("first_id"),
-        b["id"].alias("exit_id"),
-        c["id"].alias("return_id"),
-        F.col(TIME).alias("first_time"),
-        c[TIME].alias("return_time"),
+        F.col("step0.id").alias("first_id"),
+        F.col("step1.id").alias("exit_id"),
+        F.col("step2.id").alias("return_id"),
+        F.col(f"step0.{TIME}").alias("first_time"),
+        F.col(f"step2.{TIME}").alias("return_time"),
     )
 
 

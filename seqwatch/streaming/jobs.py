@@ -332,13 +332,13 @@ def stream_history_and_log_timeouts(spark: SparkSession, base: str, max_files: i
     return matcher.output("alerts", schema)
 
 
-def reference_alert_job(spark: SparkSession, base: str) -> DataFrame:
+def original_alert_job(spark: SparkSession, base: str) -> DataFrame:
     """The original job: change-log stream, arrival clock, 10-second strict pattern.
 
     Only the first row image of a message is decoded; alerts and matches are
     both emitted, and their console lines land in ``printed``.
     """
-    root = _root(spark, "reference_alert_job", base)
+    root = _root(spark, "original_alert_job", base)
     spec = _log_spec(
         outputs=("alerts",), delay=None, within=access.CODED_BOUND_SECONDS,
         order=[TIME, "log_offset", "row_index"],

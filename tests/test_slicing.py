@@ -44,3 +44,18 @@ def test_prior_max_matches_running_max(spark):
         expect = None if best is None else best * 1_000_000
         assert r.m == expect
         best = r.v if best is None else max(best, r.v)
+
+
+@pytest.mark.parametrize("slice_rows", [2_000_000, 1, 7])
+def test_following_rows_same_with_slices(swipes, slice_rows):
+    depth = 3
+    out = ordered.with_following(
+        swipes, ["employee_sys_no"], ["event_time", "id"], ["door_status"], depth, slice_rows=slice_rows
+    ).select("id", F.transform("following", lambda x: x["id"]).alias("ids"))
+    got = {r.id: r.ids for r in out.collect()}
+    rows = sorted(
+        ((r.employee_sys_no, r.event_time, r.id) for r in swipes.collect()), key=lambda x: (x[0], x[1], x[2])
+    )
+    for i, (emp, _, rid) in enumerate(rows):
+        nxt = [x[2] for x in rows[i + 1:i + 1 + depth] if x[0] == emp]
+        assert got[rid] == nxt
