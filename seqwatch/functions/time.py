@@ -48,3 +48,20 @@ def parse_utc_seconds(text: Column) -> Column:
     exact = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
     parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
     return F.when(exact, parsed)
+
+
+def with_event_time(
+    df,
+    column: str,
+    fmt: str = "yyyy-MM-dd HH:mm:ss",
+    zone: str = "UTC",
+    name: str = "event_time",
+):
+    """Add ``name``: the swipe's own time parsed from text ``column``.
+
+    ``fmt`` is a Spark datetime pattern and ``zone`` the zone the text is
+    written in; text that does not parse gives null.
+    """
+    # The zone is appended to the text, so the session time zone plays no part.
+    zoned = F.concat(F.col(column), F.lit(" " + zone))
+    return df.withColumn(name, F.try_to_timestamp(zoned, F.lit(fmt + " VV")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from seqwatch import storage
 from seqwatch.functions import render
 from seqwatch.operators import decode
-from seqwatch.operators.access import KEY, TIME
+from seqwatch.operators.access import KEY
 from seqwatch.plans import swipes
 from seqwatch.sources import tables
 

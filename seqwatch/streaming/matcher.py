@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seqwatch.functions.time import plus_seconds, seconds_between
+from seqwatch.functions.time import seconds_between
 from seqwatch.operators import access, sequence
 from seqwatch.operators.access import KEY, TIME
 from seqwatch.operators.ordered import prior_max
@@ -217,5 +217,3 @@ def run_stream(source: DataFrame, process, checkpoint: str, timeout_s: float = 1
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
-
-__all__ = ["MatchSpec", "IncrementalMatcher", "run_stream", "plus_seconds"]
