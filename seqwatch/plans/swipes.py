@@ -363,3 +363,48 @@ def door_daily_persons(spark: SparkSession, base: str) -> DataFrame:
     return with_doors(per_day, tables.doors(spark, base), ["site_code"]).select(
         "door_id", "day", "site_code", "swipes", "persons"
     )
+
+
+def door_alert_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Per exit door and UTC day: exits, strict and relaxed alerts, and the strict alert rate.
+
+    Doors where people often fail to badge back in stand out; the relaxed
+    count shows how many of those the strict pattern would have missed.
+    """
+    from seqwatch.functions.time import utc_day
+
+    swipes_df = _swipes(spark, base)
+    outcomes = access.exit_outcomes(swipes_df).select("id", "door_id", TIME, "outcome")
+    relaxed = access.overdue_returns(swipes_df).select("id", F.lit(True).alias("_relaxed"))
+    # Both sides are keyed by the unique swipe id, so this join spreads evenly.
+    tagged = outcomes.join(relaxed, "id", "left")
+    per_door = tagged.groupBy("door_id", utc_day(F.col(TIME)).alias("day")).agg(
+        F.count(F.lit(1)).alias("exits"),
+        F.count(F.when(F.col("outcome") == sequence.TIMED_OUT, 1)).alias("strict_alerts"),
+        F.count(F.when(F.col("_relaxed"), 1)).alias("relaxed_alerts"),
+    )
+    rated = per_door.withColumn("alert_rate", F.col("strict_alerts") / F.col("exits"))
+    return with_doors(rated, tables.doors(spark, base), ["site_code"]).select(
+        "door_id", "day", "site_code", "exits", "strict_alerts", "relaxed_alerts", "alert_rate"
+    )
+
+
+def time_outside_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per person and UTC day of the exit: trips out, total and longest time outside.
+
+    A trip runs from an exit to the person's first later entry, whatever lies
+    between; exits never followed by an entry are not counted.
+    """
+    from seqwatch.functions.time import utc_day
+
+    fu = F.col("follow_up")
+    trips = (
+        access.next_entries(_swipes(spark, base), fields=["id"])
+        .filter(fu.isNotNull())
+        .select(KEY, utc_day(F.col(TIME)).alias("day"), seconds_between(F.col(TIME), fu[TIME]).alias("gap"))
+    )
+    return trips.groupBy(KEY, "day").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("gap").alias("outside_seconds"),
+        F.max("gap").alias("longest_seconds"),
+    )

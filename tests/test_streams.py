@@ -243,3 +243,4 @@ def test_stream_history_and_log_timeouts(spark, sample):
                       for k, (o, _, _) in out.items() if o == "timed_out")
     got = sorted((r.id, r.source) for r in jobs.stream_history_and_log_timeouts(spark, base, max_files=1).collect())
     assert got == expected
+
