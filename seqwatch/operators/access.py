@@ -57,6 +57,7 @@ def exit_outcomes(
     then: Column | None = None,
     slice_rows: int = SLICE_ROWS,
     max_slices: int = MAX_SLICES,
+    distinct_on: list[str] | None = None,
 ) -> DataFrame:
     """Strict exit-then-entry outcomes, one row per exit.
 
@@ -76,6 +77,7 @@ def exit_outcomes(
         fields,
         slice_rows,
         max_slices,
+        distinct_on or (),
     )
 
 

@@ -81,6 +81,7 @@ def with_next(
     where: Column | None = None,
     slice_rows: int = SLICE_ROWS,
     max_slices: int = MAX_SLICES,
+    distinct_on: Sequence[str] = (),
 ) -> DataFrame:
     """Add struct column ``name``: the key's next row after this one.
 
@@ -89,12 +90,25 @@ def with_next(
     With ``where`` given, the struct is the first later row for which
     ``where`` is true ("next entry after this exit"); otherwise it is the
     immediately following row. Null when there is none.
+
+    ``distinct_on`` names columns that identify a row when the input holds
+    exact copies (redelivered messages). Copies sort next to each other, so
+    they are dropped right after the window's own shuffle and sort, instead
+    of with a separate shuffle; ``order`` must end with these columns.
     """
     keys, order = list(keys), list(order)
     extra = [c for c in fields if c not in order]
     payload = F.struct(*[F.col(c) for c in order + extra])
     sliced = slice_hot_keys(df, keys, order[0], slice_rows, max_slices)
+    # Copies do not change a minimum, so the hot-slice summary reads the rows
+    # as they come (a partial aggregation over hot keys only).
+    summary_rows = sliced
     part = keys + [_SLICE]
+    if distinct_on:
+        ident = F.struct(*[F.col(c) for c in distinct_on])
+        w0 = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order])
+        repeat = F.coalesce(F.lag(ident).over(w0) == ident, F.lit(False))
+        sliced = sliced.withColumn("_repeat", repeat).filter(~F.col("_repeat")).drop("_repeat")
     if where is None:
         w = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order])
         in_slice = F.lead(payload).over(w)
@@ -113,7 +127,7 @@ def with_next(
 
     # Every hot slice gets a row, also those without a qualifying row, so
     # each can look past itself to the later slices.
-    heads = sliced.filter(F.col(_WIDTH).isNotNull()).groupBy(*part).agg(head.alias("_head"))
+    heads = summary_rows.filter(F.col(_WIDTH).isNotNull()).groupBy(*part).agg(head.alias("_head"))
     later_w = (
         Window.partitionBy(*keys)
         .orderBy(F.col(_SLICE).desc())

@@ -54,6 +54,7 @@ def strict_outcomes(
     fields: Sequence[str] = (),
     slice_rows: int = SLICE_ROWS,
     max_slices: int = MAX_SLICES,
+    distinct_on: Sequence[str] = (),
 ) -> DataFrame:
     """One row per first-step event with ``deadline``, ``outcome`` and ``next``.
 
@@ -64,7 +65,9 @@ def strict_outcomes(
     """
     t = order[0]
     h = horizon if horizon is not None else horizon_of(events, t)
-    cands = strict_candidates(events, keys, order, first, then, fields, slice_rows, max_slices)
+    cands = strict_candidates(
+        events, keys, order, first, then, fields, slice_rows, max_slices, distinct_on
+    )
     return classify(cands, t, within, h)
 
 
@@ -77,6 +80,7 @@ def strict_candidates(
     fields: Sequence[str] = (),
     slice_rows: int = SLICE_ROWS,
     max_slices: int = MAX_SLICES,
+    distinct_on: Sequence[str] = (),
 ) -> DataFrame:
     """First-step events with ``next`` (the key's next event), not yet classified.
 
@@ -85,7 +89,8 @@ def strict_candidates(
     """
     flagged = events.withColumn("_first", _flag(first)).withColumn("_then", _flag(then))
     nxt = with_next(
-        flagged, keys, order, list(fields) + ["_then"], "next", None, slice_rows, max_slices
+        flagged, keys, order, list(fields) + ["_then"], "next", None, slice_rows, max_slices,
+        distinct_on,
     )
     return nxt.filter(F.col("_first")).drop("_first", "_then")
 

@@ -134,16 +134,27 @@ def cdc_flatten_split(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def log_outcomes(events: DataFrame, within=access.REQUIRED_BOUND_SECONDS, order=None) -> DataFrame:
-    """Strict exit outcomes over decoded events (one row per exit event)."""
+def log_outcomes(
+    events: DataFrame, within=access.REQUIRED_BOUND_SECONDS, order=None, copies: bool = False
+) -> DataFrame:
+    """Strict exit outcomes over decoded events (one row per exit event).
+
+    With ``copies`` the events may still hold redelivered copies; they are
+    dropped inside the matching window rather than by a separate shuffle.
+    """
     return access.exit_outcomes(
-        events, within, order=order or LOG_ORDER, fields=LOG_FIELDS
+        events,
+        within,
+        order=order or LOG_ORDER,
+        fields=LOG_FIELDS,
+        distinct_on=["log_offset", "row_index"] if copies else None,
     )
 
 
 def cdc_to_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Decode the change log, match strictly at 90 minutes, return the alerts."""
-    out = log_outcomes(materialize(decode.decode_events(_log(spark, base))))
+    events = materialize(decode.decode_events(_log(spark, base), dedupe=False))
+    out = log_outcomes(events, copies=True)
     return out.filter(F.col("outcome") == sequence.TIMED_OUT).select(
         "log_offset", "row_index", "id", "door_id", KEY, "datetime", TIME, "deadline"
     )
@@ -151,8 +162,8 @@ def cdc_to_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 def arrival_clock_timeouts(spark: SparkSession, base: str) -> DataFrame:
     """The job as originally coded: arrival clock and a 10-second bound."""
-    events = materialize(decode.decode_events(_log(spark, base), clock="arrival"))
-    out = log_outcomes(events, access.CODED_BOUND_SECONDS, ARRIVAL_ORDER)
+    events = materialize(decode.decode_events(_log(spark, base), clock="arrival", dedupe=False))
+    out = log_outcomes(events, access.CODED_BOUND_SECONDS, ARRIVAL_ORDER, copies=True)
     return out.filter(F.col("outcome") == sequence.TIMED_OUT).select(
         "log_offset", "row_index", "id", KEY, "datetime", TIME, "deadline"
     )
@@ -202,7 +213,8 @@ def event_rendering(spark: SparkSession, base: str) -> DataFrame:
 
 def rendered_lines(spark: SparkSession, base: str) -> DataFrame:
     """The console lines printed for alerts (three each) and matches (two each)."""
-    out = log_outcomes(materialize(decode.decode_events(_log(spark, base)))).filter(
+    events = materialize(decode.decode_events(_log(spark, base), dedupe=False))
+    out = log_outcomes(events, copies=True).filter(
         F.col("outcome").isin(sequence.TIMED_OUT, sequence.MATCHED)
     )
     n = F.col("next")
