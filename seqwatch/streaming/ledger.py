@@ -3,9 +3,10 @@
 Each micro-batch (or scheduled run) ``n`` reads the state written by the
 latest earlier batch and writes:
 
-* ``state/v=<n>/meta``   one row of scalars (clock maximum, horizon, read position);
 * ``state/v=<n>/<name>`` state tables (open candidates and the swipes they need);
-* ``out/<name>/batch=<n>`` the rows it emits.
+* ``out/<name>/batch=<n>`` the rows it emits;
+* ``state/v=<n>/_COMMITTED`` last, a small JSON file with the batch's scalars
+  (clock maximum, horizon, read position); its presence marks the batch done.
 
 Everything a batch writes is keyed by its batch number and overwritten when
 the batch runs again, so a batch retried after a lost executor or a restart
@@ -15,7 +16,9 @@ under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,6 +26,8 @@ class Ledger:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._committed: list[int] | None = None
+        self._meta: dict[int, dict] = {}
 
     # -- file system -------------------------------------------------------
     def _fs(self, path: str):
@@ -35,17 +40,19 @@ class Ledger:
         return fs.exists(jpath)
 
     def _versions(self) -> list[int]:
-        jpath, fs = self._fs(f"{self.root}/state")
-        if not fs.exists(jpath):
-            return []
-        out = []
-        for st in fs.listStatus(jpath):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(
-                self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_COMMITTED")
-            ):
-                out.append(int(name[2:]))
-        return sorted(out)
+        """Committed batch numbers, listed once and then kept up to date in memory."""
+        if self._committed is None:
+            jvm = self.spark.sparkContext._jvm
+            jpath, fs = self._fs(f"{self.root}/state")
+            found = []
+            if fs.exists(jpath):
+                for st in fs.listStatus(jpath):
+                    name = st.getPath().getName()
+                    done = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_COMMITTED")
+                    if name.startswith("v=") and fs.exists(done):
+                        found.append(int(name[2:]))
+            self._committed = sorted(found)
+        return self._committed
 
     # -- state -------------------------------------------------------------
     def previous(self, batch_id: int) -> int | None:
@@ -60,8 +67,16 @@ class Ledger:
     def meta(self, version: int | None) -> dict:
         if version is None:
             return {}
-        row = self.spark.read.parquet(f"{self.root}/state/v={version}/meta").first()
-        return row.asDict() if row else {}
+        if version not in self._meta:
+            jvm = self.spark.sparkContext._jvm
+            jpath, fs = self._fs(f"{self.root}/state/v={version}/_COMMITTED")
+            stream = fs.open(jpath)
+            try:
+                body = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            self._meta[version] = json.loads(body)
+        return self._meta[version]
 
     def state(self, version: int | None, name: str) -> DataFrame | None:
         if version is None:
@@ -73,13 +88,21 @@ class Ledger:
         df.write.mode("overwrite").parquet(f"{self.root}/state/v={batch_id}/{name}")
 
     def commit(self, batch_id: int, meta: dict) -> None:
-        """Write the batch's scalars, then mark its state version complete."""
-        row = Row(m=meta.get("m"), h=meta.get("h"), pos=meta.get("pos"))
-        self.spark.createDataFrame([row], "m long, h long, pos long").coalesce(1).write.mode("overwrite").parquet(
-            f"{self.root}/state/v={batch_id}/meta"
-        )
-        jpath, fs = self._fs(f"{self.root}/state/v={batch_id}/_COMMITTED")
-        fs.create(jpath, True).close()
+        """Mark the batch complete by writing its scalars (write, then rename)."""
+        body = json.dumps({k: meta.get(k) for k in ("m", "h", "pos")}).encode()
+        tmp, fs = self._fs(f"{self.root}/state/v={batch_id}/_COMMITTED.tmp")
+        out = fs.create(tmp, True)
+        try:
+            out.write(bytearray(body))
+        finally:
+            out.close()
+        final, _ = self._fs(f"{self.root}/state/v={batch_id}/_COMMITTED")
+        if fs.exists(final):
+            fs.delete(final, False)
+        fs.rename(tmp, final)
+        self._meta[batch_id] = json.loads(body)
+        if self._committed is not None and batch_id not in self._committed:
+            self._committed = sorted(self._committed + [batch_id])
 
     # -- outputs -----------------------------------------------------------
     def emit(self, name: str, batch_id: int, df: DataFrame) -> None:
