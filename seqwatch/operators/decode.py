@@ -194,8 +194,19 @@ def decode_events(
     dedupe: bool = True,
 ) -> DataFrame:
     """Accepted swipe events, one per image, each log position once."""
+    return events_of(messages(change_log), by_name, clock, first_only, dedupe)
+
+
+def events_of(
+    msgs: DataFrame,
+    by_name: bool = False,
+    clock: str = "swipe",
+    first_only: bool = False,
+    dedupe: bool = True,
+) -> DataFrame:
+    """Accepted events from already parsed messages (see :func:`messages`)."""
     out = (
-        typed(images(messages(change_log), first_only), by_name, clock)
+        typed(images(msgs, first_only), by_name, clock)
         .filter(F.col("reason").isNull())
         .select(*EVENT_COLUMNS)
     )
@@ -212,7 +223,11 @@ def decode_outcomes(change_log: DataFrame, by_name: bool = False, clock: str = "
     Image states are ``accepted`` or a row reason; message states are
     ``filtered`` or a message reason. Kept messages themselves add no row.
     """
-    msgs = messages(change_log)
+    return outcomes_of(messages(change_log), by_name, clock)
+
+
+def outcomes_of(msgs: DataFrame, by_name: bool = False, clock: str = "swipe") -> DataFrame:
+    """Message and image states from already parsed messages."""
     per_message = msgs.filter(F.col("state") != "kept").select(
         "log_offset", "kafka_ts", F.lit(None).cast("int").alias("row_index"), "state"
     )
@@ -227,7 +242,12 @@ def decode_outcomes(change_log: DataFrame, by_name: bool = False, clock: str = "
 
 def rejects(change_log: DataFrame, by_name: bool = False, clock: str = "swipe") -> DataFrame:
     """One row per refused message (row_index null) or image, with its reason."""
-    out = decode_outcomes(change_log, by_name, clock).filter(
+    return rejects_of(messages(change_log), by_name, clock)
+
+
+def rejects_of(msgs: DataFrame, by_name: bool = False, clock: str = "swipe") -> DataFrame:
+    """Refusals from already parsed messages."""
+    out = outcomes_of(msgs, by_name, clock).filter(
         ~F.col("state").isin("accepted", "filtered")
     )
     return out.select("log_offset", "row_index", F.col("state").alias("reason")).dropDuplicates(

@@ -70,7 +70,9 @@ def decoded_events_table(spark: SparkSession, base: str) -> DataFrame:
     """Decoded events landed in a table, refused input in a quarantine table."""
     log = tables.change_log(spark, base)
     root = storage.job_dir(spark, "decoded_events", base)
-    merge_by_key(spark, decode.rejects(log), f"{root}/quarantine", ["log_offset", "row_index"])
-    return merge_by_key(
-        spark, decode.decode_events(log), f"{root}/events", ["log_offset", "row_index"]
-    )
+    # Both tables come from one parse of the log.
+    msgs = decode.messages(log).persist()
+    merge_by_key(spark, decode.rejects_of(msgs), f"{root}/quarantine", ["log_offset", "row_index"])
+    out = merge_by_key(spark, decode.events_of(msgs), f"{root}/events", ["log_offset", "row_index"])
+    msgs.unpersist()
+    return out

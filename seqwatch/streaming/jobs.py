@@ -153,8 +153,10 @@ def alert_stream(spark: SparkSession, source: DataFrame, root: str, doors: DataF
     def process(batch: DataFrame, batch_id: int) -> None:
         pos = matcher.previous_meta(batch_id).get("pos")
         unread = batch if pos is None else batch.filter(F.col("log_offset") > F.lit(pos))
-        events = matcher.unread(decode.decode_events(unread, dedupe=False), batch_id)
-        matcher.ledger.emit("quarantine", batch_id, decode.rejects(unread))
+        # Parse the batch once; events and quarantine both read the parsed messages.
+        msgs = decode.messages(unread).persist()
+        events = matcher.unread(decode.events_of(msgs, dedupe=False), batch_id)
+        matcher.ledger.emit("quarantine", batch_id, decode.rejects_of(msgs))
 
         def extra(decided: DataFrame) -> dict[str, DataFrame]:
             outs: dict[str, DataFrame] = {}
@@ -170,6 +172,7 @@ def alert_stream(spark: SparkSession, source: DataFrame, root: str, doors: DataF
             return outs
 
         matcher.step(events, batch_id, extra=extra)
+        msgs.unpersist()
 
     run_stream(source, process, f"{root}/checkpoint")
     return matcher
@@ -227,9 +230,11 @@ def stream_decoded_events(spark: SparkSession, base: str, max_files: int | None
         meta = matcher.previous_meta(batch_id)
         pos = meta.get("pos")
         unread = batch if pos is None else batch.filter(F.col("log_offset") > F.lit(pos))
-        ledger.emit("events", batch_id, decode.decode_events(unread))
-        ledger.emit("quarantine", batch_id, decode.rejects(unread))
-        top = unread.agg(F.max("log_offset")).first()[0]
+        msgs = decode.messages(unread).persist()
+        ledger.emit("events", batch_id, decode.events_of(msgs))
+        ledger.emit("quarantine", batch_id, decode.rejects_of(msgs))
+        top = msgs.agg(F.max("log_offset")).first()[0]
+        msgs.unpersist()
         new_pos = max([v for v in (pos, top) if v is not None], default=None)
         ledger.commit(batch_id, {"m": meta.get("m"), "h": meta.get("h"), "pos": new_pos})
 
