@@ -1,4 +1,4 @@
-"""Console text of events and alerts, as the original job printed them."""
+"""Console text: the one-line record of an event, and the alert and match lines."""
 
 from __future__ import annotations
 

@@ -18,9 +18,10 @@ from seqwatch.operators.ordered import MAX_SLICES, SLICE_ROWS
 #: door_status text of an entry and of an exit.
 ENTRY_STATUS = "1"
 EXIT_STATUS = "2"
-#: The required time bound (90 minutes) and the bound the original job coded.
+#: The required time bound (90 minutes) and a short 10-second bound used by the
+#: arrival-clock console jobs and for comparisons.
 REQUIRED_BOUND_SECONDS = 5400
-CODED_BOUND_SECONDS = 10
+SHORT_BOUND_SECONDS = 10
 
 KEY = "employee_sys_no"
 TIME = "event_time"

@@ -117,7 +117,10 @@ def change_log_dedup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cdc_flatten_split(spark: SparkSession, base: str) -> DataFrame:
-    """The original text decoding: join all values with commas, split, pick by position."""
+    """Text decoding by position: join all values with commas, split, pick fields.
+
+    A comma inside a value shifts the later fields, as text decoding does.
+    """
     msgs = decode.messages(_log(spark, base)).filter(F.col("state").isin("kept", "no_rows"))
     objects = F.filter(F.col("images"), lambda x: x["image"].isNotNull())
     values = F.flatten(F.transform(objects, lambda x: F.map_values(x["image"])))
@@ -161,9 +164,9 @@ def cdc_to_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def arrival_clock_timeouts(spark: SparkSession, base: str) -> DataFrame:
-    """The job as originally coded: arrival clock and a 10-second bound."""
+    """Arrival-clock replay: the arrival time as the clock and a 10-second bound."""
     events = materialize(decode.decode_events(_log(spark, base), clock="arrival", dedupe=False))
-    out = log_outcomes(events, access.CODED_BOUND_SECONDS, ARRIVAL_ORDER, copies=True)
+    out = log_outcomes(events, access.SHORT_BOUND_SECONDS, ARRIVAL_ORDER, copies=True)
     return out.filter(F.col("outcome") == sequence.TIMED_OUT).select(
         "log_offset", "row_index", "id", KEY, "datetime", TIME, "deadline"
     )
@@ -178,7 +181,7 @@ def null_key_pooled_outcomes(spark: SparkSession, base: str) -> DataFrame:
         .drop("reason")
         .dropDuplicates(["log_offset", "row_index"])
     )
-    out = log_outcomes(pooled, access.CODED_BOUND_SECONDS, ARRIVAL_ORDER)
+    out = log_outcomes(pooled, access.SHORT_BOUND_SECONDS, ARRIVAL_ORDER)
     return out.select("log_offset", "row_index", "id", KEY, TIME, "deadline", "outcome")
 
 

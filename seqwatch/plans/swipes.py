@@ -59,8 +59,8 @@ def exit_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def exit_outcomes_10s(spark: SparkSession, base: str) -> DataFrame:
-    """Strict outcomes with the 10-second bound the original job coded."""
-    return outcome_rows(strict(spark, base, access.CODED_BOUND_SECONDS))
+    """Strict outcomes with the short 10-second bound."""
+    return outcome_rows(strict(spark, base, access.SHORT_BOUND_SECONDS))
 
 
 def exit_outcomes_as_of(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:

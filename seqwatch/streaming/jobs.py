@@ -337,15 +337,15 @@ def stream_history_and_log_timeouts(spark: SparkSession, base: str, max_files: i
     return matcher.output("alerts", schema)
 
 
-def original_alert_job(spark: SparkSession, base: str) -> DataFrame:
-    """The original job: change-log stream, arrival clock, 10-second strict pattern.
+def arrival_console_job(spark: SparkSession, base: str) -> DataFrame:
+    """Console alert job: change-log stream, arrival clock, 10-second strict pattern.
 
     Only the first row image of a message is decoded; alerts and matches are
     both emitted, and their console lines land in ``printed``.
     """
-    root = _root(spark, "original_alert_job", base)
+    root = _root(spark, "arrival_console_job", base)
     spec = _log_spec(
-        outputs=("alerts",), delay=None, within=access.CODED_BOUND_SECONDS,
+        outputs=("alerts",), delay=None, within=access.SHORT_BOUND_SECONDS,
         order=[TIME, "log_offset", "row_index"],
     )
     matcher = IncrementalMatcher(spark, f"{root}/ledger", spec)
@@ -401,7 +401,7 @@ def idle_stream_timeouts(spark: SparkSession, base: str) -> DataFrame:
     have passed alerts even though no later message arrived.
     """
     root = _root(spark, "idle_stream_timeouts", base)
-    spec = _log_spec(outputs=("alerts",), delay=None, within=access.CODED_BOUND_SECONDS,
+    spec = _log_spec(outputs=("alerts",), delay=None, within=access.SHORT_BOUND_SECONDS,
                      order=[TIME, "log_offset", "row_index"])
     matcher = IncrementalMatcher(spark, f"{root}/ledger", spec)
 
