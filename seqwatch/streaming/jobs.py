@@ -244,34 +244,46 @@ def stream_decoded_events(spark: SparkSession, base: str, max_files: int | None
 
 
 def stream_reject_counts(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
-    """Messages and images per decode state for each hour of arrival, kept up to date."""
-    from seqwatch.functions.time import utc_hour
-
+    """Messages and images per decode state for each hour of arrival, kept up to date.
+
+    A streaming aggregation: redelivered messages are dropped with
+    ``dropDuplicatesWithinWatermark`` on the log position (arrival time never
+    decreases along the log, so a copy is either still in the dedup state or
+    already behind the watermark), states are counted per one-hour arrival
+    window in update mode, and each micro-batch's updated counts land in the
+    ledger. The result is the latest count of every (hour, state).
+    """
     root = _root(spark, "stream_reject_counts", base)
-    spec = MatchSpec(order=[TIME], position=["log_offset"], fields=[], delay=None, outputs=())
-    matcher = IncrementalMatcher(spark, f"{root}/ledger", spec)
-    ledger = matcher.ledger
+    ledger = IncrementalMatcher(spark, f"{root}/ledger", MatchSpec([TIME], ["log_offset"], [])).ledger
+    source = table_stream(spark, base, "change_log", max_files)
+    once = source.withWatermark("kafka_ts", "1 hour").dropDuplicatesWithinWatermark(["log_offset"])
+    counts = (
+        decode.outcomes_of(decode.messages(once))
+        .groupBy(F.window("kafka_ts", "1 hour"), "state")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.col("window.start").alias("hour"), "state", "n")
+    )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        meta = matcher.previous_meta(batch_id)
-        pos = meta.get("pos")
-        unread = batch if pos is None else batch.filter(F.col("log_offset") > F.lit(pos))
-        counts = (
-            decode.decode_outcomes(unread)
-            .dropDuplicates(["log_offset", "row_index"])
-            .groupBy(utc_hour(F.col("kafka_ts")).alias("hour"), "state")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        ledger.emit("counts", batch_id, counts)
-        top = unread.agg(F.max("log_offset")).first()[0]
-        new_pos = max([v for v in (pos, top) if v is not None], default=None)
-        ledger.commit(batch_id, {"m": meta.get("m"), "h": meta.get("h"), "pos": new_pos})
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        ledger.emit("counts", batch_id, batch)
+        ledger.commit(batch_id, {})
 
-    run_stream(table_stream(spark, base, "change_log", max_files), process, f"{root}/checkpoint")
+    query = (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(upsert)
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    if not query.awaitTermination(1800):
+        query.stop()
+        raise TimeoutError("stream did not finish")
     schema = T.StructType(
-        [T.StructField("hour", _TS), T.StructField("state", T.StringType()), T.StructField("n", T.LongType())]
+        [T.StructField("hour", _TS), T.StructField("state", T.StringType()),
+         T.StructField("n", T.LongType()), T.StructField("batch", T.IntegerType())]
     )
-    return ledger.output("counts", schema).groupBy("hour", "state").agg(F.sum("n").alias("n"))
+    latest = ledger.output("counts", schema, keep_batch=True)
+    return latest.groupBy("hour", "state").agg(F.max_by("n", "batch").alias("n"))
 
 
 def stream_swipe_table_mirror(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:

@@ -108,11 +108,18 @@ class Ledger:
     def emit(self, name: str, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/out/{name}/batch={batch_id}")
 
-    def output(self, name: str, schema) -> DataFrame:
-        """All rows emitted under ``name`` by committed batches."""
+    def output(self, name: str, schema, keep_batch: bool = False) -> DataFrame:
+        """All rows emitted under ``name`` by committed batches.
+
+        With ``keep_batch`` the ``batch`` column (the emitting batch number)
+        is part of ``schema`` and kept.
+        """
         committed = self._versions()
         path = f"{self.root}/out/{name}"
         if not committed or not self.exists(path):
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.option("basePath", path).parquet(path)
-        return df.filter(F.col("batch").isin(committed)).select(*schema.fieldNames())
+        df = df.filter(F.col("batch").isin(committed))
+        if keep_batch:
+            df = df.withColumn("batch", F.col("batch").cast("int"))
+        return df.select(*schema.fieldNames())
