@@ -147,12 +147,15 @@ def _bind(by_name: bool) -> tuple[dict[str, Column], Column]:
     return texts, complete
 
 
-def typed(imgs: DataFrame, by_name: bool = False, clock: str = "swipe") -> DataFrame:
+def typed(
+    imgs: DataFrame, by_name: bool = False, clock: str = "swipe", keep: Sequence[str] = ()
+) -> DataFrame:
     """Type every image and name the first failed check in ``reason``.
 
     ``clock="swipe"`` reads event_time from the image's datetime text (UTC,
     exactly ``YYYY-MM-DD HH:MM:SS``); ``clock="arrival"`` uses the message's
-    arrival time instead and never checks the datetime.
+    arrival time instead and never checks the datetime. Columns named in
+    ``keep`` are passed through unchanged.
     """
     texts, complete = _bind(by_name)
     ints = {f: cdc.parse_int(texts[f]) for f in INT_FIELDS}
@@ -183,6 +186,7 @@ def typed(imgs: DataFrame, by_name: bool = False, clock: str = "swipe") -> DataF
         event_time.alias("event_time"),
         "kafka_ts",
         reason.alias("reason"),
+        *keep,
     )
 
 
@@ -227,17 +231,36 @@ def decode_outcomes(change_log: DataFrame, by_name: bool = False, clock: str = "
 
 
 def outcomes_of(msgs: DataFrame, by_name: bool = False, clock: str = "swipe") -> DataFrame:
-    """Message and image states from already parsed messages."""
-    per_message = msgs.filter(F.col("state") != "kept").select(
-        "log_offset", "kafka_ts", F.lit(None).cast("int").alias("row_index"), "state"
+    """Message and image states from already parsed messages.
+
+    One row per refused or filtered message (row_index null) and one per
+    non-null image of a kept message. Built as a single pass over ``msgs``
+    (no union of two branches), so a stream is read once per micro-batch.
+    """
+    objects = F.filter(F.col("images"), lambda x: x["image"].isNotNull())
+    kept = F.col("msg_state") == "kept"
+    rows = msgs.select(
+        "log_offset",
+        "kafka_ts",
+        F.col("state").alias("msg_state"),
+        F.explode_outer(F.when(F.col("state") == "kept", objects)).alias("img"),
+    ).filter(~kept | F.col("img").isNotNull())
+    imgs = rows.select(
+        "log_offset",
+        "kafka_ts",
+        "msg_state",
+        F.col("img.row_index").cast("int").alias("row_index"),
+        F.col("img.image").alias("image"),
+        F.map_values("img.image").alias("values"),
     )
-    per_image = typed(images(msgs), by_name, clock).select(
+    return typed(imgs, by_name, clock, keep=("msg_state",)).select(
         "log_offset",
         "kafka_ts",
-        "row_index",
-        F.coalesce(F.col("reason"), F.lit("accepted")).alias("state"),
+        F.when(kept, F.col("row_index")).alias("row_index"),
+        F.when(kept, F.coalesce(F.col("reason"), F.lit("accepted")))
+        .otherwise(F.col("msg_state"))
+        .alias("state"),
     )
-    return per_message.unionByName(per_image)
 
 
 def rejects(change_log: DataFrame, by_name: bool = False, clock: str = "swipe") -> DataFrame:

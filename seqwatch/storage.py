@@ -29,10 +29,16 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+#: Layout version of job folders. A stream checkpoint only resumes the plan
+#: that wrote it, so a release that changes a job's plan bumps this and its
+#: jobs start new folders instead of failing on the old checkpoints.
+LAYOUT_VERSION = 2
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Stable folder for ``job`` run on input ``source``."""
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/seqwatch/{job}/{tag}"
+    return f"{shared_root(spark)}/seqwatch/v{LAYOUT_VERSION}/{job}/{tag}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
