@@ -41,6 +41,21 @@ _SLICE = "_slice"
 _WIDTH = "_slice_width"
 
 
+def hot_threshold(total: Column, slice_rows: int = SLICE_ROWS, max_slices: int = MAX_SLICES) -> Column:
+    """Rows above which a key is hot: ``max(slice_rows, total / max_slices)``.
+
+    ``total`` is the row count as a scalar subquery, so it stays on the cluster.
+    """
+    return F.greatest(F.lit(slice_rows).cast("double"), total / F.lit(float(max_slices)))
+
+
+def slice_width(n: Column, t0_us: Column, t1_us: Column, threshold: Column) -> Column:
+    """Slice width in microseconds that gives a hot key's slices about ``threshold`` rows."""
+    return F.greatest(
+        F.lit(1).cast("long"), F.floor((t1_us - t0_us + 1) * threshold / n).cast("long")
+    )
+
+
 def slice_hot_keys(
     df: DataFrame,
     keys: Sequence[str],
@@ -54,13 +69,9 @@ def slice_hot_keys(
         F.count(F.lit(1)).alias("_n"), F.min(t_us).alias("_t0"), F.max(t_us).alias("_t1")
     )
     total = stats.agg(F.sum("_n")).scalar()
-    threshold = F.greatest(F.lit(slice_rows).cast("double"), total / F.lit(float(max_slices)))
+    threshold = hot_threshold(total, slice_rows, max_slices)
     hot = stats.filter(F.col("_n") > threshold).select(
-        *keys,
-        F.greatest(
-            F.lit(1).cast("long"),
-            F.floor((F.col("_t1") - F.col("_t0") + 1) * threshold / F.col("_n")).cast("long"),
-        ).alias(_WIDTH),
+        *keys, slice_width(F.col("_n"), F.col("_t0"), F.col("_t1"), threshold).alias(_WIDTH)
     )
     # At most max_slices keys pass the filter, so the broadcast side is bounded.
     joined = df.join(F.broadcast(hot), list(keys), "left")

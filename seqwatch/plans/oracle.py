@@ -67,3 +67,46 @@ SELECT employee_sys_no, exit_id, exit_time, nxt[2] AS entry_id, nxt[1] AS entry_
        CAST(date_diff('second', exit_time, nxt[1]) AS BIGINT) AS gap_seconds
 FROM r WHERE nxt[1] > exit_time + INTERVAL 90 MINUTE
 """
+
+
+def shared_card_activity_sql(
+    min_share: float = 0.005, slice_rows: int = 2_000_000, max_slices: int = 100_000
+) -> str:
+    """Per shared person key and UTC hour: swipes, distinct badge fields, busiest minute."""
+    return f"""
+WITH s AS (
+  SELECT employee_sys_no, door_id, card_no, reader_sn, event_date AS event_time,
+         epoch_us(event_date) AS t_us
+  FROM swipe_history
+  WHERE employee_sys_no IS NOT NULL AND event_date IS NOT NULL),
+k AS (
+  SELECT employee_sys_no, count(*) AS key_swipes, min(t_us) AS t0, max(t_us) AS t1
+  FROM s GROUP BY employee_sys_no),
+tot AS (SELECT sum(key_swipes) AS total FROM k),
+thr AS (SELECT total, greatest({float(slice_rows)}, total / {float(max_slices)}) AS threshold FROM tot),
+shared AS (
+  SELECT k.employee_sys_no, key_swipes, key_swipes / total AS key_share,
+         CASE WHEN key_swipes > threshold THEN
+           floor(t1 / greatest(1, floor((t1 - t0 + 1) * threshold / key_swipes)))
+           - floor(t0 / greatest(1, floor((t1 - t0 + 1) * threshold / key_swipes))) + 1
+         ELSE 1 END AS slices
+  FROM k, thr WHERE key_swipes >= {float(min_share)} * total),
+hs AS (
+  SELECT s.*, time_bucket(INTERVAL 1 HOUR, event_time) AS hour, floor(t_us / 60000000) AS minute
+  FROM s JOIN shared USING (employee_sys_no)),
+peaks AS (
+  SELECT employee_sys_no, hour, max(n) AS peak_minute_swipes
+  FROM (SELECT employee_sys_no, hour, minute, count(*) AS n FROM hs GROUP BY ALL)
+  GROUP BY ALL)
+SELECT employee_sys_no, hour, count(*) AS swipes, count(DISTINCT card_no) AS cards,
+       count(DISTINCT door_id) AS doors, count(DISTINCT reader_sn) AS readers,
+       any_value(peak_minute_swipes) AS peak_minute_swipes,
+       any_value(key_swipes) AS key_swipes, any_value(key_share) AS key_share,
+       any_value(slices) AS slices
+FROM hs JOIN peaks USING (employee_sys_no, hour) JOIN shared USING (employee_sys_no)
+GROUP BY employee_sys_no, hour
+"""
+
+
+#: The shared-key activity report with its default share and slicing.
+SHARED_CARD_ACTIVITY_SQL = shared_card_activity_sql()

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqwatch.functions.time import parse_utc_seconds, plus_seconds, seconds_between
-from seqwatch.operators import access, sequence
+from seqwatch.functions.time import parse_utc_seconds, plus_seconds, seconds_between, utc_hour
+from seqwatch.operators import access, ordered, sequence
 from seqwatch.operators.access import KEY, REQUIRED_BOUND_SECONDS, TIME
 from seqwatch.operators.lookup import with_doors
 from seqwatch.sources import tables
@@ -408,3 +408,68 @@ def time_outside_daily(spark: SparkSession, base: str) -> DataFrame:
         F.sum("gap").alias("outside_seconds"),
         F.max("gap").alias("longest_seconds"),
     )
+
+
+#: Share of all keyed swipes from which a person key counts as shared. At most
+#: 1 / share keys can reach it, so the table of shared keys is small by construction.
+SHARED_KEY_SHARE = 0.005
+
+
+def shared_card_activity(
+    spark: SparkSession,
+    base: str,
+    min_share: float = SHARED_KEY_SHARE,
+    slice_rows: int = ordered.SLICE_ROWS,
+    max_slices: int = ordered.MAX_SLICES,
+) -> DataFrame:
+    """Per shared person key and UTC hour: swipes, cards, doors, readers and the busiest minute.
+
+    A key is shared when it holds at least ``min_share`` of all keyed swipes
+    (contractor cards, badges passed between people). Many doors or readers
+    within one hour, or many swipes in one minute, point to a badge used by
+    several people at once. ``key_swipes``, ``key_share`` and ``slices`` (the
+    number of time slices the ordered operators cut the key into) show how
+    much of the matching work the key carries.
+    """
+    # The rows matching uses (a person and a swipe time), with the badge fields.
+    swipes_df = tables.swipe_history(spark, base).filter(
+        F.col(KEY).isNotNull() & F.col("event_date").isNotNull()
+    ).select(KEY, "door_id", "card_no", "reader_sn", F.col("event_date").alias(TIME))
+    t_us = F.unix_micros(F.col(TIME))
+    per_key = swipes_df.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("key_swipes"), F.min(t_us).alias("_t0"), F.max(t_us).alias("_t1")
+    )
+    total = per_key.agg(F.sum("key_swipes")).scalar()
+    threshold = ordered.hot_threshold(total, slice_rows, max_slices)
+    width = ordered.slice_width(F.col("key_swipes"), F.col("_t0"), F.col("_t1"), threshold)
+    shared = per_key.filter(F.col("key_swipes") >= F.lit(min_share) * total).select(
+        KEY,
+        "key_swipes",
+        (F.col("key_swipes") / total).alias("key_share"),
+        F.when(
+            F.col("key_swipes") > threshold,
+            F.floor(F.col("_t1") / width) - F.floor(F.col("_t0") / width) + 1,
+        ).otherwise(F.lit(1)).cast("long").alias("slices"),
+    )
+    # No more than 1 / min_share keys pass the filter, so this side is broadcast.
+    hot = swipes_df.join(F.broadcast(shared.select(KEY)), KEY, "left_semi")
+    hour = utc_hour(F.col(TIME)).alias("hour")
+    # Exact distinct counts: Spark first groups by (key, hour, value), which
+    # spreads a hot key over many groups and combines map-side.
+    per_hour = hot.groupBy(KEY, hour).agg(
+        F.count(F.lit(1)).alias("swipes"),
+        F.count_distinct("card_no").alias("cards"),
+        F.count_distinct("door_id").alias("doors"),
+        F.count_distinct("reader_sn").alias("readers"),
+    )
+    peaks = (
+        hot.groupBy(KEY, hour, F.floor(t_us / F.lit(60_000_000)).alias("_minute"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(KEY, "hour")
+        .agg(F.max("_n").alias("peak_minute_swipes"))
+    )
+    per_hour = per_hour.join(peaks, [KEY, "hour"])
+    return per_hour.join(F.broadcast(shared), KEY).select(
+        KEY, "hour", "swipes", "cards", "doors", "readers", "peak_minute_swipes",
+        "key_swipes", "key_share", "slices",
+    )
