@@ -25,7 +25,7 @@ from seqwatch.plans import changelog as cl
 from seqwatch.plans.outputs import alert_id
 from seqwatch.sources import tables
 from seqwatch.sources.stream import table_stream
-from seqwatch.streaming.matcher import IncrementalMatcher, MatchSpec, run_stream
+from seqwatch.streaming.matcher import OUTCOME_SCHEMA, IncrementalMatcher, MatchSpec, run_stream
 
 #: Lateness allowance of the continuous alert jobs (48 hours) and of the late-row report.
 STREAM_DELAY_SECONDS = 48 * 3600
@@ -101,6 +101,18 @@ def stream_return_matches(spark: SparkSession, base: str, max_files: int | None
     return m.output("matches", _MATCH).drop("deadline")
 
 
+def stream_exit_outcomes(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
+    """Every exit's strict outcome as the continuous matcher decides it.
+
+    Final outcomes are emitted by the step that settles them; exits still
+    open in the latest state are listed as ``pending``. One row per exit
+    read, so the stream can be audited exit by exit against the batch
+    outcomes (rows dropped as late aside).
+    """
+    m = _swipe_matcher(spark, base, "stream_exit_outcomes", ("outcomes",), max_files=max_files)
+    return m.output("outcomes", OUTCOME_SCHEMA).unionByName(m.open_outcomes())
+
+
 def stream_routed_outputs(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """One streaming matcher feeding two sinks: alerts and matches."""
     m = _swipe_matcher(spark, base, "stream_routed_outputs", ("alerts", "matches"), max_files=max_files)

@@ -14,7 +14,9 @@ at the new horizon, and emits only what became final in this step:
 * alerts: timed-out exits (their deadline passed the horizon in this step);
 * matches: matched exits whose entry is at or before the new horizon and
   after the old one;
-* overdue: relaxed-rule alerts, which become final the same way.
+* overdue: relaxed-rule alerts, which become final the same way;
+* outcomes: every exit's strict outcome once it is final (timed out, or
+  matched or interrupted by a next swipe at or before the new horizon).
 
 Rows that arrive later can never change an emitted row: a non-late row lies
 after the old horizon, so it cannot fall before an emitted deadline or entry.
@@ -36,6 +38,13 @@ from seqwatch.operators.ordered import prior_max
 from seqwatch.streaming.ledger import Ledger
 
 
+OUTCOME_SCHEMA = T.StructType(
+    [T.StructField("id", T.LongType()), T.StructField(KEY, T.StringType()),
+     T.StructField(TIME, T.TimestampType()), T.StructField("deadline", T.TimestampType()),
+     T.StructField("outcome", T.StringType()), T.StructField("next_id", T.LongType())]
+)
+
+
 @dataclass
 class MatchSpec:
     """What one incremental matcher does.
@@ -61,6 +70,17 @@ def _ts(us) -> F.Column:
     return F.timestamp_micros(F.lit(us).cast("long"))
 
 
+def _settled() -> F.Column:
+    return F.col("outcome").isin(sequence.MATCHED, sequence.INTERRUPTED)
+
+
+def _outcome_cols() -> list[F.Column]:
+    """One exit's outcome row: the exit, its deadline, the outcome and the next swipe's id."""
+    next_id = F.when(_settled(), F.col("next")["id"]).cast("long")
+    return [F.col("id").cast("long").alias("id"), F.col(KEY), F.col(TIME), F.col("deadline"),
+            F.col("outcome"), next_id.alias("next_id")]
+
+
 class IncrementalMatcher:
     def __init__(self, spark: SparkSession, root: str, spec: MatchSpec):
         self.spark = spark
@@ -156,7 +176,7 @@ class IncrementalMatcher:
         spec = self.spec
         horizon = _ts(h_new)
         outs: dict[str, DataFrame] = {}
-        need_strict = any(o in spec.outputs for o in ("alerts", "matches")) or extra
+        need_strict = any(o in spec.outputs for o in ("alerts", "matches", "outcomes")) or extra
         if need_strict:
             # Several outputs read the same decisions: compute them once.
             decided = access.exit_outcomes(
@@ -186,6 +206,8 @@ class IncrementalMatcher:
                     "deadline",
                     *[c for c in spec.fields if c not in ("id", "door_id", KEY, TIME, "deadline")],
                 )
+            if "outcomes" in spec.outputs:
+                outs["outcomes"] = decided.filter(self._final(horizon, h_prev)).select(*_outcome_cols())
             if extra:
                 outs.update(extra(decided))
         if "overdue" in spec.outputs:
@@ -194,6 +216,48 @@ class IncrementalMatcher:
             ).select("id", KEY, TIME, "deadline")
         return outs
 
+    @staticmethod
+    def _final(horizon: F.Column, h_prev: int | None) -> F.Column:
+        """Outcomes that became final in this step.
+
+        A timed-out exit is final once its deadline is at or before the
+        horizon (earlier ones already left the buffer). A matched or
+        interrupted exit is final once its next swipe is at or before the
+        horizon, since rows read later lie after it; it is emitted in the
+        step whose horizon first passes that swipe.
+        """
+        n_time = F.col("next")[TIME]
+        new = F.lit(True) if h_prev is None else n_time > _ts(h_prev)
+        timed_out = F.col("outcome") == sequence.TIMED_OUT
+        return timed_out | (_settled() & (n_time <= horizon) & new)
+
+    def open_outcomes(self) -> DataFrame:
+        """Exits the latest state still holds undecided, as ``pending`` rows.
+
+        Together with the emitted ``outcomes`` this gives every exit read
+        (late rows aside) exactly one row.
+        """
+        version = self.ledger.latest()
+        buffer = self.ledger.state(version, "buffer")
+        if buffer is None:
+            return self.spark.createDataFrame([], OUTCOME_SCHEMA)
+        spec = self.spec
+        h = self.ledger.meta(version).get("h")
+        decided = access.exit_outcomes(
+            buffer,
+            spec.within,
+            _ts(h) if h is not None else F.lit(None).cast("timestamp"),
+            order=list(spec.order),
+            fields=list(spec.fields),
+        )
+        if h is not None:
+            decided = decided.filter(~self._final(_ts(h), None))
+        return decided.select(*_outcome_cols()).select(
+            "id", KEY, TIME, "deadline",
+            F.lit(sequence.PENDING).alias("outcome"),
+            F.lit(None).cast("long").alias("next_id"),
+        )
+
     def output(self, name: str, schema: T.StructType) -> DataFrame:
         return self.ledger.output(name, schema)
 

@@ -133,6 +133,22 @@ def test_stream_return_matches(spark, swipe_case):
     assert set(must.items()) <= set(got) <= set(may.items())
 
 
+def test_stream_exit_outcomes(spark, swipe_case):
+    src, base = swipe_case
+    kept, _, m = drop_late(history_rows(src), D48)
+    h = m - D48
+    expected = []
+    for k, (o, n, deadline) in strict(kept, lambda r: (r["t"], r["id"]), h).items():
+        if o in ("matched", "interrupted") and n["t"] > h:
+            o = "pending"
+        next_id = n["id"] if o in ("matched", "interrupted") else None
+        expected.append((k, deadline, o, next_id))
+    got = [(r.id, r.deadline, r.outcome, r.next_id)
+           for r in jobs.stream_exit_outcomes(spark, base, max_files=1).collect()]
+    assert len(got) == len({g[0] for g in got})
+    assert sorted(got) == sorted(expected)
+
+
 def test_stream_late_rows(spark, swipe_case):
     src, base = swipe_case
     _, late, _ = drop_late(history_rows(src), dt.timedelta(minutes=10))
