@@ -149,6 +149,14 @@ def test_stream_exit_outcomes(spark, swipe_case):
     assert sorted(got) == sorted(expected)
 
 
+def test_stream_exit_outcomes_do_not_depend_on_batching(spark, swipe_case):
+    src, base = swipe_case
+    whole = deliver(src, "swipe_history", ["id"], 1)
+    split = sorted(tuple(r) for r in jobs.stream_exit_outcomes(spark, base, max_files=1).collect())
+    once = sorted(tuple(r) for r in jobs.stream_exit_outcomes(spark, whole, max_files=1).collect())
+    assert split == once
+
+
 def test_stream_late_rows(spark, swipe_case):
     src, base = swipe_case
     _, late, _ = drop_late(history_rows(src), dt.timedelta(minutes=10))
