@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -35,29 +36,27 @@ class Passages:
 
     def __init__(self, items: list[tuple[str, list[bytes]]], window: int):
         self.items = items
-        found = defaultdict(list)
+        vocabulary = list({word for _, words in items for word in words})
+        self.known = dict(zip(vocabulary, word_hashes(vocabulary).tolist(), strict=True))
+        self.places = defaultdict(lambda: defaultdict(list))
         for i, (_, words) in enumerate(items):
             size = min(window, len(words))
             for at, h in enumerate(window_hashes(word_hashes(words), size).tolist()):
-                found[size, h].append((i, at))
-        self.places = dict(found)
-        self.hashes = {
-            size: np.sort(np.array([h for s, h in found if s == size], np.uint64)) for size in {s for s, _ in found}
-        }
-        self.maybe = {}
-        for size, hashes in self.hashes.items():
-            self.maybe[size] = np.zeros(1 << 20, bool)
-            self.maybe[size][(hashes >> np.uint64(44)).astype(np.int64)] = True
-
-    def find(self, words: list[bytes], hashes: np.ndarray, hit: np.ndarray) -> set[str]:
+                self.places[size][h].append((i, at))
+
+    def find(self, words: list[bytes], hit: np.ndarray) -> set[str]:
         """Mark the words that lie in a window of an item; the ids of these items."""
+        hashes = np.fromiter(map(self.known.get, words, repeat(0)), np.uint64, len(words))
+        # Unknown words before each place: a window with one can't be the benchmark's.
+        unknown = np.concatenate([[0], np.cumsum(hashes == 0)])
         ids = set()
-        for size, known in self.hashes.items():
-            windows = window_hashes(hashes, size)
-            at = np.flatnonzero(self.maybe[size][(windows >> np.uint64(44)).astype(np.int64)])
-            at = at[np.isin(windows[at], known)]
-            for start, h in zip(at.tolist(), windows[at].tolist(), strict=True):
-                for i, place in self.places[size, h]:
+        for size, places in self.places.items():
+            starts = np.flatnonzero(unknown[size:] == unknown[:-size]) if size <= len(words) else ()
+            if not len(starts):
+                continue
+            windows = window_hashes(hashes, size)[starts]
+            for start, h in zip(starts.tolist(), windows.tolist(), strict=True):
+                for i, place in places.get(h, ()):
                     item, other = self.items[i]
                     if words[start : start + size] == other[place : place + size]:
                         hit[start : start + size] = True
@@ -102,12 +101,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
         def find(keys, texts):
             parts = [text.translate(ALNUM).split() for text in texts]
-            hashes = [word_hashes(words) for words in parts]
             hits = [np.zeros(len(words), bool) for words in parts]
             items = [set() for _ in parts]
             for passages in loaded or (Passages(block.value, window) for block in blocks):
                 for i, words in enumerate(parts):
-                    items[i] |= passages.find(words, hashes[i], hits[i])
+                    items[i] |= passages.find(words, hits[i])
             n_hit = [int(hit.sum()) for hit in hits]
             return {
                 "doc_id": keys,
