@@ -24,8 +24,10 @@ import numpy as np
 from seqwatch.llm.words import mix
 
 
-SMALL = 4
-SPREAD = 6
+#: Up to so many differing elements, signatures span two of three parts; above that, one part.
+SMALL = 12
+#: Parts for each element in which similar sets of a band can differ.
+SPREAD = 3
 
 
 @lru_cache(maxsize=None)
