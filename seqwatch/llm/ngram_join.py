@@ -44,42 +44,33 @@ def _bitmap(elements: np.ndarray) -> list[int]:
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
-def _nodes(docs: DataFrame, size: int) -> DataFrame:
+def _describe(docs: DataFrame, size: int) -> DataFrame:
+    """A row for each document, and some rows with nothing but ``slots``: how many n-grams fall into each."""
+    shift = np.uint64(64 - SLOTS.bit_length() + 1)
+
     def start():
         def describe(keys, texts):
             sets = [shingles(text, size) for text in texts]
+            slots = np.bincount((np.concatenate(sets) >> shift).astype(np.int64), minlength=SLOTS)
             return {
-                "doc_id": keys,
-                "node": [_node(s) if len(s) else None for s in sets],
-                "n_shingles": list(map(len, sets)),
-                "bits": [_bitmap(s) if len(s) else None for s in sets],
+                "doc_id": [*keys, None],
+                "node": [*(_node(s) if len(s) else None for s in sets), None],
+                "n_shingles": [*map(len, sets), None],
+                "bits": [*(_bitmap(s) if len(s) else None for s in sets), None],
+                "slots": [None] * len(sets) + [slots.astype(np.int32)],
             }
 
         return describe
 
-    return scan_texts(docs, start, "doc_id bigint, node bigint, n_shingles bigint, bits array<bigint>")
-
-
-def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
-    """How many n-grams of all texts fall into each slot."""
-    shift = np.uint64(64 - SLOTS.bit_length() + 1)
-
-    def start():
-        def count(_, texts):
-            found = np.concatenate([shingles(text, size) for text in texts])
-            counts = np.bincount((found >> shift).astype(np.int64), minlength=SLOTS)
-            return {"slot": np.arange(SLOTS), "n": counts}
-
-        return count
+    return scan_texts(docs, start, "doc_id bigint, node bigint, n_shingles bigint, bits array<bigint>, slots array<int>")
 
-    total = np.zeros(SLOTS, np.int64)
-    for slot, n in scan_texts(docs, start, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n")).collect():
-        total[slot] = n
-    return total
 
-
-def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, size))
+def _signatures(docs: DataFrame, described: DataFrame, size: int, percent: int) -> DataFrame:
+    frequency = np.zeros(SLOTS, np.int64)
+    slots = described.where("slots is not null").selectExpr("posexplode(slots) as (slot, n)")
+    for slot, n in slots.groupBy("slot").agg(F.sum("n")).collect():
+        frequency[slot] = n
+    shared = docs.sparkSession.sparkContext.broadcast(frequency)
 
     def start():
         frequency = shared.value
@@ -123,11 +114,9 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, per
 
     picked = docs.select("doc_id", "text").join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")
     sets = scan_texts(picked, start, "node bigint, elements array<bigint>").join(wanted, "node", "left_semi")
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("elements").alias("a_set")), "a").join(
-        sets.select(F.col("node").alias("b"), F.col("elements").alias("b_set")), "b"
-    )
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    joint = F.size("a_set") + F.size("b_set") - common
+    both = pairs.join(sets.alias("x"), F.col("a") == F.col("x.node")).join(sets.alias("y"), F.col("b") == F.col("y.node"))
+    common = F.size(F.array_intersect("x.elements", "y.elements"))
+    joint = F.size("x.elements") + F.size("y.elements") - common
     return both.where(common * 100 >= joint * percent).select("a", "b").distinct()
 
 
@@ -140,7 +129,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     nothing. Repeated rows are in one group, each with a row of its own; a row
     without a doc_id gets the id of its group, if that has any.
     """
-    described = materialize(_nodes(docs, size))
+    described = materialize(_describe(docs, size))
     nodes = described.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bits").alias("bits")
     )
@@ -148,8 +137,13 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 
     by_signature = Window.partitionBy("signature")
     held = materialize(
-        _signatures(docs, size, percent)
-        .select("*", F.min("node").over(by_signature).alias("hub"), F.max("node").over(by_signature).alias("last"))
+        _signatures(docs, described, size, percent)
+        .select(
+            "*",
+            F.min("node").over(by_signature).alias("hub"),
+            F.max("node").over(by_signature).alias("last"),
+            F.count("*").over(by_signature).alias("holders"),
+        )
         .where("hub < last")
         .drop("last")
     )
@@ -161,7 +155,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     group = components(links)
     before = F.lag("signature").over(Window.partitionBy("node").orderBy("signature"))
     grouped = (
-        held.select("*", F.coalesce(before, "node").alias("before"))
+        held.where("holders > 2")
+        .select("*", F.coalesce(before, "node").alias("before"))
         .join(group, "node", "left")
         .withColumn("group", F.coalesce("component", "node"))
         .drop("component")
@@ -185,7 +180,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 
     group = components(links)
     label = F.coalesce("component", "node")
-    grouped = described.join(group, "node", "left").withColumn("label", label)
+    grouped = described.where("slots is null").join(group, "node", "left").withColumn("label", label)
     lowest = grouped.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(lowest, "label", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")

@@ -28,6 +28,8 @@ from seqwatch.llm.words import mix
 SMALL = 12
 #: Parts for each element in which similar sets of a band can differ.
 SPREAD = 3
+#: Frequencies of this and above count as one.
+COMMONEST = (1 << 30) - 1
 
 
 @lru_cache(maxsize=None)
@@ -71,7 +73,7 @@ def signatures(elements: np.ndarray, frequency: np.ndarray, percent: int = 80) -
         place = (mix(elements + np.uint64(band)) % np.uint64(groups * parts)).astype(np.int64)
         held = np.zeros(groups * parts, np.uint64)
         np.add.at(held, place, mix(elements))
-        rare = np.full(groups * parts, np.iinfo(np.int64).max)
+        rare = np.full(groups * parts, COMMONEST)
         np.minimum.at(rare, place, common)
         if parts > 1:
             held, rare = held.reshape(groups, parts), rare.reshape(groups, parts)
@@ -79,5 +81,7 @@ def signatures(elements: np.ndarray, frequency: np.ndarray, percent: int = 80) -
             rare = np.stack([np.delete(rare, i, 1).min(1) for i in range(parts)], 1).ravel()
         value = mix(held + mix(np.arange(groups * parts, dtype=np.uint64) + np.uint64(band << 32)))
         keep = groups * parts - (groups - spoiled) + 1
-        found.append(value[np.lexsort((value, rare))[:keep]])
+        # Rarity in the upper bits, then the signature's own; equal ones stay together.
+        order = np.minimum(rare, COMMONEST).astype(np.uint64) << np.uint64(34) | value >> np.uint64(30)
+        found.append(value[order <= np.partition(order, keep - 1)[keep - 1]])
     return np.concatenate(found)
