@@ -39,9 +39,16 @@ def _node(elements: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(elements.tobytes())).astype(np.int64))
 
 
-def _bitmap(elements: np.ndarray) -> list[int]:
-    odd = np.bincount((elements % np.uint64(64 * BITMAP)).astype(np.int64), minlength=64 * BITMAP) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+def _bitmap(elements: np.ndarray) -> np.ndarray:
+    """Parity of the number of elements in each of two to four times as many bins, 64 bins to a number."""
+    width = max(BITMAP, 1 << (len(elements) // 32).bit_length())
+    odd = np.bincount((elements % np.uint64(64 * width)).astype(np.int64), minlength=64 * width) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _folded(bitmap: np.ndarray) -> np.ndarray:
+    """The bitmap of the same elements over the smallest number of bins."""
+    return np.bitwise_xor.reduce(bitmap.reshape(-1, BITMAP), 0)
 
 
 def _describe(docs: DataFrame, size: int) -> DataFrame:
@@ -51,18 +58,21 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
     def start():
         def describe(keys, texts):
             sets = [shingles(text, size) for text in texts]
+            bitmaps = [_bitmap(s) if len(s) else None for s in sets]
             slots = np.bincount((np.concatenate(sets) >> shift).astype(np.int64), minlength=SLOTS)
             return {
                 "doc_id": [*keys, None],
                 "node": [*(_node(s) if len(s) else None for s in sets), None],
                 "n_shingles": [*map(len, sets), None],
-                "bits": [*(_bitmap(s) if len(s) else None for s in sets), None],
+                "bits": [*(b if b is None else _folded(b) for b in bitmaps), None],
+                "fine": [*bitmaps, None],
                 "slots": [None] * len(sets) + [slots.astype(np.int32)],
             }
 
         return describe
 
-    return scan_texts(docs, start, "doc_id bigint, node bigint, n_shingles bigint, bits array<bigint>, slots array<int>")
+    schema = "doc_id bigint, node bigint, n_shingles bigint, bits array<bigint>, fine array<bigint>, slots array<int>"
+    return scan_texts(docs, start, schema)
 
 
 def _signatures(docs: DataFrame, described: DataFrame, size: int, percent: int) -> DataFrame:
@@ -88,9 +98,22 @@ def _signatures(docs: DataFrame, described: DataFrame, size: int, percent: int)
     return scan_texts(docs, start, "signature bigint, node bigint")
 
 
-def _may_match(percent: int) -> Column:
+def _differing(a: str, b: str) -> Column:
+    """At least so many elements are in one of two nodes only, by their fine bitmaps."""
+    width = F.least(F.size(a), F.size(b))
+
+    def folded(bitmap: str) -> Column:
+        halves = F.slice(bitmap, 1, width), F.slice(bitmap, width + 1, width)
+        return F.when(F.size(bitmap) > width, F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(bitmap))
+
+    odd = F.zip_with(folded(a), folded(b), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(odd, F.lit(0), add)
+
+
+def _may_match(percent: int, apart: Column | None = None) -> Column:
     """False only where the bitmaps prove that two nodes are too different."""
-    apart = reduce(add, (F.bit_count(F.col("a_bits")[i].bitwiseXOR(F.col("b_bits")[i])) for i in range(BITMAP)))
+    if apart is None:
+        apart = reduce(add, (F.bit_count(F.col("a_bits")[i].bitwiseXOR(F.col("b_bits")[i])) for i in range(BITMAP)))
     return apart * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)
 
 
@@ -100,7 +123,11 @@ def _side(nodes: DataFrame, side: str) -> DataFrame:
 
 def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets of n-grams are similar indeed."""
-    pairs = materialize(pairs)
+    fine = nodes.select("node", "size", "fine")
+    sides = [fine.select(F.col("node").alias(x), F.col("size").alias(f"{x}_size"), F.col("fine").alias(f"{x}_fine")) for x in "ab"]
+    near = F.col("a_size") * percent <= F.col("b_size") * 100, F.col("b_size") * percent <= F.col("a_size") * 100
+    pairs = pairs.join(sides[0], "a").join(sides[1], "b").where(near[0] & near[1])
+    pairs = materialize(pairs.where(_may_match(percent, _differing("a_fine", "b_fine"))).select("a", "b"))
     wanted = pairs.selectExpr("inline(array(struct(a as node), struct(b as node)))").distinct()
     slot = F.pmod(F.coalesce(F.col("doc_id"), F.lit(0)), F.lit(ID_SLOTS))
     slots = nodes.join(wanted, "node").select(slot.alias("_slot")).distinct()
@@ -131,7 +158,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     """
     described = materialize(_describe(docs, size))
     nodes = described.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bits").alias("bits")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bits").alias("bits"),
+        F.first("fine").alias("fine"),
     )
     a, b = _side(nodes, "a"), _side(nodes, "b")
 
