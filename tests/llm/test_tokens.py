@@ -14,7 +14,7 @@ ODD = [
     None, "", " ", "\n\n", "The cat's 12 hats,  and\tmore…", "don't DON'T we'll", "a<|endoftext|>b <|startoftext|>",
     "ÀÉÎ œuvre Œ ß ½ ²³ ª", "日本語 текст Σς ǅ é", "x\x1cy\x1f z\x85w\xa0v", "#" * 3000, "ab" * 5000,
     "word " * 2000, "é" * 1500, "1234567890" * 300,
-]
+]
 
 
 def _path(name):
