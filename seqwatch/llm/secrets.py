@@ -98,22 +98,24 @@ def train(found: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of characters: random strings against ordinary identifiers.
 
     Other long strings hold some secrets that no pattern knows. So training is
-    repeated without those that looked random the time before.
+    repeated without those that were nearer to the random ones the time before.
     """
     n = len(ALPHABET)
     samples = materialize(
         found.select(F.explode(F.concat("base", "long")).alias("s")).select("s.value", (F.col("s.kind") != "random").alias("random"))
     )
-    ratios = [0.0] * n * n
+    ratios, middle = [0.0] * n * n, 0.0
     for _ in range(ROUNDS):
         counts = {True: [0] * n * n, False: [0] * n * n}
-        pairs = samples.where(F.col("random") | (_ratio(F.col("value"), ratios) <= 0)).select(
+        pairs = samples.where(F.col("random") | (_ratio(F.col("value"), ratios) <= middle)).select(
             "random", F.explode(_pairs(F.col("value"))).alias("pair")
         )
         for random, pair, count in pairs.groupBy("random", "pair").count().collect():
             counts[random][pair] += count
         random, ordinary = _transitions(counts[True]), _transitions(counts[False])
         ratios = [math.log(a / b) for a, b in zip(random, ordinary, strict=True)]
+        means = samples.groupBy("random").agg(F.avg(_ratio(F.col("value"), ratios)).alias("mean")).collect()
+        middle = sum(row.mean for row in means) / max(1, len(means))
     return ratios
 
 
