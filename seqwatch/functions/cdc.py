@@ -12,23 +12,26 @@ from pyspark.sql import functions as F
 
 #: Header fields read from each message; every field is read as text, so a
 #: JSON ``false`` reads as ``"false"``. ``data`` stays raw JSON text.
-ENVELOPE_SCHEMA = (
-    "isDdl string, `table` string, type string, database string, data string, _corrupt string"
-)
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+ENVELOPE_SCHEMA = "isDdl: string, `table`: string, type: string, database: string, data: string"
 
 #: Integer text: optional spaces around an optional sign and digits.
 _INT_TEXT = r"^ *[+-]?[0-9]+ *$"
 
 
 def parse_envelope(value: Column) -> Column:
-    """Parse a message into the header struct (null for null or empty text)."""
-    return F.from_json(value, ENVELOPE_SCHEMA, _JSON_OPTIONS)
+    """Parse a message into the header struct; null unless the text is exactly one object.
+
+    As the only element of an array the text is read to its end, so anything
+    after the object makes it invalid.
+    """
+    elements = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{ENVELOPE_SCHEMA}>>")
+    only = F.transform(F.array(elements), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    return F.get(only, F.lit(0))
 
 
 def is_object(env: Column) -> Column:
     """True when the message text parsed as one JSON object."""
-    return F.coalesce(env.isNotNull() & env["_corrupt"].isNull(), F.lit(False))
+    return env.isNotNull()
 
 
 def data_elements(env: Column) -> Column:

@@ -111,7 +111,7 @@ def messages(
 def images(msgs: DataFrame, first_only: bool = False) -> DataFrame:
     """Non-null object images of kept messages, one row each.
 
-    Columns: log_offset, kafka_ts, op, row_index, image (map), keys, values.
+    Columns: log_offset, kafka_partition, kafka_ts, op, row_index, image (map), keys, values.
     With ``first_only`` only the first such image of each message is kept.
     """
     kept = msgs.filter(F.col("state") == "kept")
@@ -119,10 +119,11 @@ def images(msgs: DataFrame, first_only: bool = False) -> DataFrame:
     if first_only:
         objects = F.slice(objects, 1, 1)
     exploded = kept.select(
-        "log_offset", "kafka_ts", F.col("env.type").alias("op"), F.inline(objects)
+        "log_offset", "kafka_partition", "kafka_ts", F.col("env.type").alias("op"), F.inline(objects)
     )
     return exploded.select(
         "log_offset",
+        "kafka_partition",
         "kafka_ts",
         "op",
         F.col("row_index").cast("int").alias("row_index"),
@@ -207,12 +208,13 @@ def events_of(
     clock: str = "swipe",
     first_only: bool = False,
     dedupe: bool = True,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Accepted events from already parsed messages (see :func:`messages`)."""
+    """Accepted events from already parsed messages (see :func:`messages`), with the columns in ``keep``."""
     out = (
-        typed(images(msgs, first_only), by_name, clock)
+        typed(images(msgs, first_only), by_name, clock, keep)
         .filter(F.col("reason").isNull())
-        .select(*EVENT_COLUMNS)
+        .select(*EVENT_COLUMNS, *keep)
     )
     return out.dropDuplicates(["log_offset", "row_index"]) if dedupe else out
 

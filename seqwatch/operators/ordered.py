@@ -152,42 +152,38 @@ def with_next(
     )
 
 
-#: Read positions per block when computing running maxima in read order.
+#: Read positions per block in a block, and blocks in a block of the next level.
 POSITION_BLOCK = 1 << 16
 
 
+def _earlier_max(rows: DataFrame, order: list[str], value: str, block: int, levels: int) -> DataFrame:
+    """Add ``_before``: the greatest ``value`` of all rows earlier in ``order``."""
+    rows = rows.withColumn("_block", F.floor(F.col(order[0]) / block).cast("long") if levels else F.lit(0))
+    earlier = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = rows.withColumn("_before", F.max(value).over(earlier))
+    if not levels:
+        return inside.drop("_block")
+    blocks = rows.groupBy(F.col("_block").alias("_number")).agg(F.max(value).alias("_greatest"))
+    blocks = _earlier_max(blocks, ["_number"], "_greatest", block, levels - 1)
+    blocks = blocks.select(F.col("_number").alias("_block"), F.col("_before").alias("_above"))
+    joined = inside.join(blocks, "_block", "left")
+    return joined.withColumn("_before", F.greatest("_before", "_above")).drop("_block", "_above")
+
+
 def prior_max(
     df: DataFrame, position: Sequence[str], value: str, name: str, block: int = POSITION_BLOCK
 ) -> DataFrame:
     """Add ``name``: the greatest ``value`` (as UTC microseconds) over earlier rows.
 
     "Earlier" is the read order ``position`` (e.g. log_offset, row_index).
-    Instead of one global window (a single task), rows are cut into blocks of
-    ``block`` consecutive positions: a running max inside each block, plus the
-    max over all earlier blocks from a per-block summary (one row per block,
-    so the broadcast grows with positions / block only).
+    There is no global window: each block of ``block`` consecutive positions
+    has a running maximum of its own, and the blocks before it are summed up
+    the same way, over two levels. So one task sees ``block`` positions or
+    blocks, for positions up to ``block ** 3``.
     """
-    position = list(position)
-    v = F.unix_micros(F.col(value))
-    blocked = df.withColumn("_blk", F.floor(F.col(position[0]) / block).cast("long"))
-    per_block = blocked.groupBy("_blk").agg(F.max(v).alias("_bmax"))
-    earlier_blocks = per_block.select(
-        "_blk",
-        F.max("_bmax")
-        .over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_pmax"),
-    )
-    w_in = (
-        Window.partitionBy("_blk")
-        .orderBy(*[F.col(c) for c in position])
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    out = blocked.withColumn("_imax", F.max(v).over(w_in)).join(
-        F.broadcast(earlier_blocks), "_blk", "left"
-    )
-    return out.withColumn(name, F.greatest(F.col("_imax"), F.col("_pmax"))).drop(
-        "_blk", "_imax", "_pmax"
-    )
+    valued = df.withColumn("_value", F.unix_micros(F.col(value)))
+    found = _earlier_max(valued, list(position), "_value", block, 2)
+    return found.withColumnRenamed("_before", name).drop("_value")
 
 
 def with_following(

@@ -27,12 +27,12 @@ def merge_by_key(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[
     Returns the table's contents after the merge.
     """
     key = list(key)
+    new = rows
+    # An interrupted first write leaves a folder without rows; the given schema makes it readable.
     if storage.path_exists(spark, path):
-        present = spark.read.parquet(path).select(*key)
-        rows.join(present, key, "left_anti").write.mode("append").parquet(path)
-    else:
-        rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+        new = rows.join(spark.read.schema(rows.schema).parquet(path).select(*key), key, "left_anti")
+    new.select(*rows.columns).write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def routed_outputs(spark: SparkSession, base: str) -> DataFrame:
@@ -41,9 +41,7 @@ def routed_outputs(spark: SparkSession, base: str) -> DataFrame:
     rows = swipes.routed_rows(swipes.strict(spark, base))
     # One write, split by route into the two output folders.
     rows.write.mode("overwrite").partitionBy("route").parquet(path)
-    alert = spark.read.parquet(f"{path}/route=alert").withColumn("route", F.lit("alert"))
-    match = spark.read.parquet(f"{path}/route=match").withColumn("route", F.lit("match"))
-    return alert.unionByName(match)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def alert_id(kind: str, *parts) -> F.Column:

@@ -392,8 +392,9 @@ def door_alert_rates(spark: SparkSession, base: str) -> DataFrame:
 def time_outside_daily(spark: SparkSession, base: str) -> DataFrame:
     """Per person and UTC day of the exit: trips out, total and longest time outside.
 
-    A trip runs from an exit to the person's first later entry, whatever lies
-    between; exits never followed by an entry are not counted.
+    A trip runs from the first exit after an entry to the person's next entry.
+    Further exits in between belong to the same absence. Exits never followed
+    by an entry are not counted.
     """
     from seqwatch.functions.time import utc_day
 
@@ -401,7 +402,9 @@ def time_outside_daily(spark: SparkSession, base: str) -> DataFrame:
     trips = (
         access.next_entries(_swipes(spark, base), fields=["id"])
         .filter(fu.isNotNull())
-        .select(KEY, utc_day(F.col(TIME)).alias("day"), seconds_between(F.col(TIME), fu[TIME]).alias("gap"))
+        .groupBy(KEY, fu["id"].alias("entry_id"), fu[TIME].alias("back"))
+        .agg(F.min(TIME).alias("left"))
+        .select(KEY, utc_day(F.col("left")).alias("day"), seconds_between(F.col("left"), F.col("back")).alias("gap"))
     )
     return trips.groupBy(KEY, "day").agg(
         F.count(F.lit(1)).alias("trips"),

@@ -10,18 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Partitions that a topic can have at most.
+MAX_PARTITIONS = 4096
+
+
 def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the parquet files of table ``name`` in ``base``, oldest file first.
 
-    The table is ``<name>.parquet``; deliveries that land later beside it as
-    ``<name>*.parquet`` files are picked up by the same stream.
+    The table is ``<name>.parquet``, a file or a folder of part files.
+    Deliveries that land later, as part files or beside it as
+    ``<name>*.parquet``, are picked up by the same stream.
     """
-    base = base.rstrip("/")
-    schema = spark.read.parquet(f"{base}/{name}*.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(base)
+    path = f"{base.rstrip('/')}/{name}*.parquet"
+    return folder_stream(spark, path, spark.read.parquet(path).schema, max_files)
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, max_files: int | None = None) -> DataFrame:
@@ -48,7 +49,6 @@ def kafka_options(
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting,
-        "failOnDataLoss": "false",
     }
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
@@ -58,11 +58,13 @@ def kafka_options(
 def kafka_change_log(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     """The change-log topic as log_offset, kafka_partition, kafka_ts, value.
 
-    Needs the Spark Kafka connector on the classpath.
+    Kafka counts offsets in each partition by itself. ``log_offset`` therefore
+    holds ``offset * MAX_PARTITIONS + partition``, which names a message
+    within the whole topic. Needs the Spark Kafka connector on the classpath.
     """
     raw = spark.readStream.format("kafka").options(**options).load()
     return raw.select(
-        F.col("offset").alias("log_offset"),
+        (F.col("offset") * MAX_PARTITIONS + F.col("partition")).alias("log_offset"),
         F.col("partition").alias("kafka_partition"),
         F.col("timestamp").alias("kafka_ts"),
         F.col("value").cast("string").alias("value"),

@@ -10,11 +10,13 @@ so a rerun resumes instead of starting over and never emits a row twice.
 
 from __future__ import annotations
 
+import sys
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from seqwatch import storage
 from seqwatch.functions import render
@@ -25,11 +27,14 @@ from seqwatch.plans import changelog as cl
 from seqwatch.plans.outputs import alert_id
 from seqwatch.sources import tables
 from seqwatch.sources.stream import table_stream
-from seqwatch.streaming.matcher import OUTCOME_SCHEMA, IncrementalMatcher, MatchSpec, run_stream
+from seqwatch.streaming.ledger import Ledger
+from seqwatch.streaming.matcher import OUTCOME_SCHEMA, IncrementalMatcher, MatchSpec, run_stream, start_stream
 
 #: Lateness allowance of the continuous alert jobs (48 hours) and of the late-row report.
 STREAM_DELAY_SECONDS = 48 * 3600
 LATE_REPORT_DELAY_SECONDS = 600
+#: What names a message of the change log.
+LOG_KEY = ("kafka_partition", "log_offset")
 
 _TS = T.TimestampType()
 _SWIPE_ALERT = T.StructType(
@@ -76,8 +81,8 @@ def _swipe_matcher(spark, base, job, outputs, delay=STREAM_DELAY_SECONDS, max_fi
     matcher = IncrementalMatcher(spark, f"{root}/ledger", spec)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        swipes = access.swipes_from_history(batch)
-        matcher.step(matcher.unread(swipes, batch_id), batch_id)
+        unread = matcher.ledger.unread(batch, batch_id, ["id"])
+        matcher.step(access.swipes_from_history(unread), batch_id)
 
     run_stream(table_stream(spark, base, "swipe_history", max_files), process, f"{root}/checkpoint")
     return matcher
@@ -163,11 +168,9 @@ def alert_stream(spark: SparkSession, source: DataFrame, root: str, doors: DataF
     matcher = IncrementalMatcher(spark, f"{root}/ledger", _log_spec())
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        pos = matcher.previous_meta(batch_id).get("pos")
-        unread = batch if pos is None else batch.filter(F.col("log_offset") > F.lit(pos))
         # Parse the batch once; events and quarantine both read the parsed messages.
-        msgs = decode.messages(unread).persist()
-        events = matcher.unread(decode.events_of(msgs, dedupe=False), batch_id)
+        msgs = decode.messages(matcher.ledger.unread(batch, batch_id, LOG_KEY)).persist()
+        events = decode.events_of(msgs, dedupe=False)
         matcher.ledger.emit("quarantine", batch_id, decode.rejects_of(msgs))
 
         def extra(decided: DataFrame) -> dict[str, DataFrame]:
@@ -234,21 +237,14 @@ def stream_alert_outbox(spark: SparkSession, base: str) -> DataFrame:
 def stream_decoded_events(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Continuously decode the change log into an events table and a quarantine table."""
     root = _root(spark, "stream_decoded_events", base)
-    spec = MatchSpec(order=[TIME], position=["log_offset", "row_index"], fields=[], delay=None, outputs=())
-    matcher = IncrementalMatcher(spark, f"{root}/ledger", spec)
-    ledger = matcher.ledger
+    ledger = Ledger(spark, f"{root}/ledger")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        meta = matcher.previous_meta(batch_id)
-        pos = meta.get("pos")
-        unread = batch if pos is None else batch.filter(F.col("log_offset") > F.lit(pos))
-        msgs = decode.messages(unread).persist()
+        msgs = decode.messages(ledger.unread(batch, batch_id, LOG_KEY)).persist()
         ledger.emit("events", batch_id, decode.events_of(msgs))
         ledger.emit("quarantine", batch_id, decode.rejects_of(msgs))
-        top = msgs.agg(F.max("log_offset")).first()[0]
         msgs.unpersist()
-        new_pos = max([v for v in (pos, top) if v is not None], default=None)
-        ledger.commit(batch_id, {"m": meta.get("m"), "h": meta.get("h"), "pos": new_pos})
+        ledger.commit(batch_id, {})
 
     run_stream(table_stream(spark, base, "change_log", max_files), process, f"{root}/checkpoint")
     schema = decode.decode_events(_log_shape(spark, base)).schema
@@ -258,61 +254,34 @@ def stream_decoded_events(spark: SparkSession, base: str, max_files: int | None
 def stream_reject_counts(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Messages and images per decode state for each hour of arrival, kept up to date.
 
-    A streaming aggregation: redelivered messages are dropped with
-    ``dropDuplicatesWithinWatermark`` on the log position (arrival time never
-    decreases along the log, so a copy is either still in the dedup state or
-    already behind the watermark), states are counted per one-hour arrival
-    window in update mode, and each micro-batch's updated counts land in the
-    ledger. The result is the latest count of every (hour, state).
+    Every micro-batch adds its own counts; a message counts in the batch that
+    first reads it, however late it comes. The result is the sum over batches.
     """
     root = _root(spark, "stream_reject_counts", base)
-    ledger = IncrementalMatcher(spark, f"{root}/ledger", MatchSpec([TIME], ["log_offset"], [])).ledger
-    source = table_stream(spark, base, "change_log", max_files)
-    once = source.withWatermark("kafka_ts", "1 hour").dropDuplicatesWithinWatermark(["log_offset"])
-    counts = (
-        decode.outcomes_of(decode.messages(once))
-        .groupBy(F.window("kafka_ts", "1 hour"), "state")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("window.start").alias("hour"), "state", "n")
-    )
+    ledger = Ledger(spark, f"{root}/ledger")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        ledger.emit("counts", batch_id, batch)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        msgs = decode.messages(ledger.unread(batch, batch_id, LOG_KEY))
+        once = decode.outcomes_of(msgs).dropDuplicates(["log_offset", "row_index", "state"])
+        hour = F.date_trunc("hour", "kafka_ts").alias("hour")
+        ledger.emit("counts", batch_id, once.groupBy(hour, "state").agg(F.count("*").alias("n")))
         ledger.commit(batch_id, {})
 
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    if not query.awaitTermination(1800):
-        query.stop()
-        raise TimeoutError("stream did not finish")
+    run_stream(table_stream(spark, base, "change_log", max_files), process, f"{root}/checkpoint")
     schema = T.StructType(
-        [T.StructField("hour", _TS), T.StructField("state", T.StringType()),
-         T.StructField("n", T.LongType()), T.StructField("batch", T.IntegerType())]
+        [T.StructField("hour", _TS), T.StructField("state", T.StringType()), T.StructField("n", T.LongType())]
     )
-    latest = ledger.output("counts", schema, keep_batch=True)
-    return latest.groupBy("hour", "state").agg(F.max_by("n", "batch").alias("n"))
+    return ledger.output("counts", schema).groupBy("hour", "state").agg(F.sum("n").alias("n"))
 
 
 def stream_swipe_table_mirror(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Keep the swipe table current from the change-log stream (each position once)."""
     root = _root(spark, "stream_swipe_table_mirror", base)
-    spec = MatchSpec(order=[TIME], position=["log_offset"], fields=[], delay=None, outputs=())
-    matcher = IncrementalMatcher(spark, f"{root}/ledger", spec)
-    ledger = matcher.ledger
+    ledger = Ledger(spark, f"{root}/ledger")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        meta = matcher.previous_meta(batch_id)
-        pos = meta.get("pos")
-        unread = batch if pos is None else batch.filter(F.col("log_offset") > F.lit(pos))
-        ledger.emit("changes", batch_id, cl.swipe_changes(unread))
-        top = unread.agg(F.max("log_offset")).first()[0]
-        new_pos = max([v for v in (pos, top) if v is not None], default=None)
-        ledger.commit(batch_id, {"m": meta.get("m"), "h": meta.get("h"), "pos": new_pos})
+        ledger.emit("changes", batch_id, cl.swipe_changes(ledger.unread(batch, batch_id, LOG_KEY)))
+        ledger.commit(batch_id, {})
 
     run_stream(table_stream(spark, base, "change_log", max_files), process, f"{root}/checkpoint")
     schema = cl.swipe_changes(_log_shape(spark, base)).schema
@@ -335,109 +304,161 @@ def stream_history_and_log_timeouts(spark: SparkSession, base: str, max_files: i
     if matcher.ledger.latest() is None:
         seed = history.select(
             "id", "door_id", "door_status", KEY, TIME, F.lit("history").alias("source"),
-            F.lit(-1).cast("long").alias("log_offset"), F.lit(-1).alias("row_index"),
+            (-1 - F.col("id")).cast("long").alias("log_offset"), F.lit(-1).alias("row_index"),
         )
         matcher.step(seed, 0, check_late=False)
     known_ids = tables.swipe_history(spark, base).select("id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         step_id = batch_id + 1
-        events = matcher.unread(decode.decode_events(batch, dedupe=False), step_id)
+        events = decode.decode_events(matcher.ledger.unread(batch, step_id, LOG_KEY), dedupe=False)
         first = events.groupBy(F.col("id").cast("long").alias("id")).agg(
             F.min(F.struct("log_offset", "row_index", "door_id", "door_status", KEY, TIME)).alias("e")
-        )
-        seen = matcher.output("log_ids", T.StructType([T.StructField("id", T.LongType())]))
-        new = first.join(known_ids, "id", "left_anti").join(seen, "id", "left_anti")
+        ).persist()
+        # Ids rise with insertion: only files that hold ids of the batch's range are read.
+        low, high = first.agg(F.min("id"), F.max("id")).first()
+        near = F.col("id").between(F.lit(low), F.lit(high))
+        seen = matcher.ledger.output("log_ids", T.StructType([T.StructField("id", T.LongType())]), before=step_id)
+        new = first.join(known_ids.where(near), "id", "left_anti").join(seen.where(near), "id", "left_anti")
         rows = new.select(
             "id", "e.door_id", "e.door_status", F.col(f"e.{KEY}").alias(KEY), F.col(f"e.{TIME}").alias(TIME),
             F.lit("log").alias("source"), "e.log_offset", "e.row_index",
         ).persist()
-        matcher.ledger.emit("log_ids", step_id, rows.select("id"))
+        matcher.ledger.emit("log_ids", step_id, rows.select("id").sortWithinPartitions("id"))
         matcher.step(rows, step_id)
         rows.unpersist()
+        first.unpersist()
 
     run_stream(table_stream(spark, base, "change_log", max_files), process, f"{root}/checkpoint")
     schema = T.StructType(_SWIPE_ALERT.fields + [T.StructField("source", T.StringType())])
     return matcher.output("alerts", schema)
 
 
-def arrival_console_job(spark: SparkSession, base: str) -> DataFrame:
-    """Console alert job: change-log stream, arrival clock, 10-second strict pattern.
+#: Steps between two micro-batches that are left for ticks of the clock.
+TICKS = 1 << 20
+#: Seconds that a message may be under way before the quiet clock passes it.
+TRANSIT_SECONDS = 10
+
+
+class ArrivalAlerts:
+    """Strict alerts on the arrival clock, printed as they come.
 
-    Only the first row image of a message is decoded; alerts and matches are
-    both emitted, and their console lines land in ``printed``.
+    The clock is the latest arrival time of all messages read, refused ones
+    too. While no messages arrive it is the wall clock, so that exits still
+    time out. Nothing that was emitted is ever taken back: micro-batches and
+    ticks have steps of their own.
     """
-    root = _root(spark, "arrival_console_job", base)
-    spec = _log_spec(
-        outputs=("alerts",), delay=None, within=access.SHORT_BOUND_SECONDS,
-        order=[TIME, "log_offset", "row_index"],
-    )
-    matcher = IncrementalMatcher(spark, f"{root}/ledger", spec)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        pos = matcher.previous_meta(batch_id).get("pos")
-        unread = batch if pos is None else batch.filter(F.col("log_offset") > F.lit(pos))
-        events = matcher.unread(
-            decode.decode_events(unread, clock="arrival", first_only=True, dedupe=False), batch_id
+    def __init__(self, spark: SparkSession, root: str, within: float, first_only: bool = False):
+        spec = _log_spec(outputs=(), delay=None, within=within, order=[TIME, "log_offset", "row_index"])
+        spec.fields = [*spec.fields, "kafka_partition", "step"]
+        self.spark, self.root, self.first_only = spark, root, first_only
+        self.matcher = IncrementalMatcher(spark, f"{root}/ledger", spec)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in a micro-batch; one without messages is a tick of the clock."""
+        self._step(batch.where("log_offset is not null"), (batch_id + 1) * TICKS)
+
+    def tick(self, empty: DataFrame) -> None:
+        """Move the clock while the log is quiet."""
+        self._step(empty, (self.matcher.ledger.latest() or 0) + 1)
+
+    def _step(self, batch: DataFrame, step: int) -> None:
+        unread = self.matcher.ledger.unread(batch, step, LOG_KEY)
+        newest = batch.agg(F.max(F.unix_micros("kafka_ts"))).first()[0]
+        if newest is None:
+            newest = int((time.time() - TRANSIT_SECONDS) * 1_000_000)
+        events = decode.events_of(
+            decode.messages(unread), clock="arrival", first_only=self.first_only, dedupe=False, keep=("kafka_partition",)
         )
-        h_prev = matcher.previous_meta(batch_id).get("h")
 
         def extra(decided: DataFrame) -> dict[str, DataFrame]:
-            n = F.col("next")
-            fresh_match = (F.col("outcome") == "matched") & (
-                F.lit(True) if h_prev is None else n[TIME] > F.timestamp_micros(F.lit(h_prev))
-            )
-            emitted = decided.filter((F.col("outcome") == "timed_out") | fresh_match)
-            exit_line = render.event_line(
-                F.col("id"), F.col("door_id"), F.col("door_status"), F.col("event_type"),
-                F.col(KEY), F.col("datetime"),
-            )
-            entry_line = render.event_line(
-                n["id"], n["door_id"], n["door_status"], n["event_type"], n[KEY], n["datetime"]
-            )
-            lines = F.when(
-                F.col("outcome") == "timed_out",
-                F.array(render.timeout_message(F.col(KEY)), exit_line, F.lit(render.TIMEOUT_END)),
-            ).otherwise(
-                F.array(F.concat(F.lit(render.MATCH_PREFIX), entry_line, F.lit(render.MATCH_SUFFIX)), entry_line)
-            )
+            # A match is new in the step that reads the later one of its two swipes.
+            new_match = (F.col("outcome") == "matched") & (F.greatest("step", "next.step") == step)
+            emitted = decided.filter((F.col("outcome") == "timed_out") | new_match)
+            lines = F.posexplode(_console_lines()).alias("seq", "line")
             return {
-                "emitted": emitted.select("log_offset", "row_index", "id", KEY, TIME, "deadline", "outcome"),
-                "printed": emitted.select("log_offset", "row_index", F.posexplode(lines).alias("seq", "line")),
+                "emitted": emitted.select(*_ARRIVAL_OUTCOME.fieldNames()),
+                "printed": emitted.select("log_offset", "row_index", lines),
             }
 
-        matcher.step(events, batch_id, extra=extra)
+        self.matcher.step(events.withColumn("step", F.lit(step).cast("long")), step, extra=extra, now_us=newest)
+        printed = self.spark.read.schema("line string").parquet(f"{self.root}/ledger/out/printed/batch={step}")
+        for row in printed.toLocalIterator():
+            print(row.line, file=sys.stderr)
 
-    run_stream(table_stream(spark, base, "change_log"), process, f"{root}/checkpoint")
-    schema = T.StructType(
-        [T.StructField("log_offset", T.LongType()), T.StructField("row_index", T.IntegerType()),
-         T.StructField("id", T.IntegerType()), T.StructField(KEY, T.StringType()),
-         T.StructField(TIME, _TS), T.StructField("deadline", _TS), T.StructField("outcome", T.StringType())]
-    )
-    return matcher.output("emitted", schema)
+    def outcomes(self) -> DataFrame:
+        """Every exit that timed out or was matched, once."""
+        return self.matcher.output("emitted", _ARRIVAL_OUTCOME)
 
 
-def idle_stream_timeouts(spark: SparkSession, base: str) -> DataFrame:
-    """Arrival-clock alerts that keep firing on the wall clock while the log is quiet.
+_ARRIVAL_OUTCOME = T.StructType(
+    [T.StructField("kafka_partition", T.IntegerType()), *_LOG_ALERT.fields[:-1], T.StructField("outcome", T.StringType())]
+)
+
+
+def _console_lines() -> F.Column:
+    """What the console shows of a timed-out or matched exit."""
+    names = ("id", "door_id", "door_status", "event_type", KEY, "datetime")
+    exit_line = render.event_line(*(F.col(c) for c in names))
+    entry_line = render.event_line(*(F.col("next")[c] for c in names))
+    return F.when(
+        F.col("outcome") == "timed_out",
+        F.array(render.timeout_message(F.col(KEY)), exit_line, F.lit(render.TIMEOUT_END)),
+    ).otherwise(F.array(F.concat(F.lit(render.MATCH_PREFIX), entry_line, F.lit(render.MATCH_SUFFIX)), entry_line))
+
+
+def arrival_console_job(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
+    """Console alert job: change-log stream, arrival clock, 10-second strict pattern.
+
+    Only the first row image of a message is decoded. Alerts and matches are
+    printed to standard error and returned.
+    """
+    root = _root(spark, "arrival_console_job", base)
+    job = ArrivalAlerts(spark, root, access.SHORT_BOUND_SECONDS, first_only=True)
+    run_stream(table_stream(spark, base, "change_log", max_files), job.process, f"{root}/checkpoint")
+    return job.outcomes().drop("kafka_partition")
+
 
-    After the available messages are processed, an idle tick moves the
-    horizon to the current wall-clock time, so every exit whose 10 seconds
-    have passed alerts even though no later message arrived.
+def idle_stream_timeouts(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
+    """Arrival-clock alerts after 10 seconds that keep firing while the log is quiet.
+
+    After the available messages the clock moves on to the current time, so
+    every exit whose 10 seconds have passed alerts without a later message.
     """
     root = _root(spark, "idle_stream_timeouts", base)
-    spec = _log_spec(outputs=("alerts",), delay=None, within=access.SHORT_BOUND_SECONDS,
-                     order=[TIME, "log_offset", "row_index"])
-    matcher = IncrementalMatcher(spark, f"{root}/ledger", spec)
+    job = ArrivalAlerts(spark, root, access.SHORT_BOUND_SECONDS)
+    run_stream(table_stream(spark, base, "change_log", max_files), job.process, f"{root}/checkpoint")
+    job.tick(_log_shape(spark, base))
+    return job.outcomes().where("outcome = 'timed_out'").drop("kafka_partition")
+
+
+def start_live_alerts(
+    spark: SparkSession, topic: DataFrame, root: str, every: str = "10 seconds"
+) -> tuple[ArrivalAlerts, StreamingQuery]:
+    """Start the alert service on a live topic; it runs until the query is stopped.
+
+    ``topic`` has the columns of ``kafka_change_log``. A clock stream beside it
+    wakes the job while no messages arrive. A restart with the same ``root``
+    resumes every partition where it stopped.
+    """
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in topic.schema]
+    clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load().select(*nothing)
+    job = ArrivalAlerts(spark, root, access.REQUIRED_BOUND_SECONDS)
+    return job, start_stream(topic.unionByName(clock), job.process, f"{root}/checkpoint", processingTime=every)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        events = decode.decode_events(batch, clock="arrival", dedupe=False)
-        matcher.step(matcher.unread(events, batch_id), batch_id + 1)
 
-    run_stream(table_stream(spark, base, "change_log"), process, f"{root}/checkpoint")
-    last = matcher.ledger.latest() or 0
-    empty = decode.decode_events(tables.change_log(spark, base).limit(0), clock="arrival")
-    matcher.step(empty, last + 1, now_us=int(time.time() * 1_000_000))
-    return alert_rows(matcher)
+def live_alert_job(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
+    """The alert service run over a stored log and the quiet time after it.
+
+    Every exit ends as timed out or matched within 90 minutes of arrival time,
+    or is dropped when another swipe comes between.
+    """
+    root = _root(spark, "live_alert_job", base)
+    job = ArrivalAlerts(spark, root, access.REQUIRED_BOUND_SECONDS)
+    run_stream(table_stream(spark, base, "change_log", max_files), job.process, f"{root}/checkpoint")
+    job.tick(_log_shape(spark, base))
+    return job.outcomes()
 
 
 # --------------------------------------------------------------------------
@@ -470,8 +491,7 @@ def incremental_alert_run(spark: SparkSession, base: str, root: str, upto_offset
     pos = matcher.previous_meta(run_id).get("pos")
     unread = log if pos is None else log.filter(F.col("log_offset") > F.lit(pos))
     if pos is None or unread.limit(1).count() > 0:
-        events = matcher.unread(decode.decode_events(unread, dedupe=False), run_id)
-        matcher.step(events, run_id)
+        matcher.step(decode.decode_events(unread, dedupe=False), run_id)
     return matcher.output("alerts", _MERGED)
 
 
@@ -482,28 +502,23 @@ def incremental_alert_merge(spark: SparkSession, base: str) -> DataFrame:
 
 
 def topic_tail_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Tail the change log: start at its newest message, later resume from the saved position.
+    """Tail the change log: start at its newest messages, later resume where the last call ended.
 
-    Each call is one read: the first starts at the newest message present;
-    later ones read what came after the saved position. Returns every
-    message ingested so far, each log position once.
+    Each partition has a position of its own. Each call is one read; the
+    result is every message ingested so far, each one once.
     """
     root = _root(spark, "topic_tail_ingest", base)
-    spec = MatchSpec(order=[TIME], position=["log_offset"], fields=[], delay=None, outputs=())
-    matcher = IncrementalMatcher(spark, f"{root}/ledger", spec)
-    ledger = matcher.ledger
+    ledger = Ledger(spark, f"{root}/ledger")
     last = ledger.latest()
     run_id = 0 if last is None else last + 1
     log = tables.change_log(spark, base)
-    pos = ledger.meta(last).get("pos")
-    if pos is None:
-        start = log.agg(F.max("log_offset")).first()[0]
-        fresh = log.filter(F.col("log_offset") >= F.lit(start))
+    if last is None:
+        read = log.groupBy("kafka_partition").agg((F.max("log_offset") - 1).alias("read"))
     else:
-        fresh = log.filter(F.col("log_offset") > F.lit(pos))
-    fresh = fresh.dropDuplicates(["log_offset"])
-    top = fresh.agg(F.max("log_offset")).first()[0]
-    ledger.emit("ingested", run_id, fresh)
-    new_pos = max([v for v in (pos, top) if v is not None], default=None)
-    ledger.commit(run_id, {"m": None, "h": None, "pos": new_pos})
+        ingested = ledger.output("ingested", log.schema)
+        read = ingested.groupBy("kafka_partition").agg(F.max("log_offset").alias("read"))
+    # One row for each partition of the topic.
+    fresh = log.join(F.broadcast(read), "kafka_partition", "left").where("log_offset > coalesce(read, -1)")
+    ledger.emit("ingested", run_id, fresh.dropDuplicates(["log_offset"]).select(*log.columns))
+    ledger.commit(run_id, {})
     return ledger.output("ingested", log.schema)

@@ -12,14 +12,21 @@ Everything a batch writes is keyed by its batch number and overwritten when
 the batch runs again, so a batch retried after a lost executor or a restart
 replaces its own earlier attempt: outputs stay exactly-once. Folders live
 under the session's shared checkpoint folder.
+
+``out/read`` holds the keys of all rows read so far. Redelivered rows are
+recognised by it, in whatever order files and partitions arrive.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class Ledger:
@@ -28,6 +35,7 @@ class Ledger:
         self.root = root.rstrip("/")
         self._committed: list[int] | None = None
         self._meta: dict[int, dict] = {}
+        self._written: dict[str, int] = {}
 
     # -- file system -------------------------------------------------------
     def _fs(self, path: str):
@@ -85,7 +93,9 @@ class Ledger:
         return self.spark.read.parquet(path) if self.exists(path) else None
 
     def write_state(self, batch_id: int, name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/state/v={batch_id}/{name}")
+        path = f"{self.root}/state/v={batch_id}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        self._written[path] = batch_id
 
     def commit(self, batch_id: int, meta: dict) -> None:
         """Mark the batch complete by writing its scalars (write, then rename)."""
@@ -103,23 +113,55 @@ class Ledger:
         self._meta[batch_id] = json.loads(body)
         if self._committed is not None and batch_id not in self._committed:
             self._committed = sorted(self._committed + [batch_id])
+        self._drop_superseded(batch_id)
+
+    def _drop_superseded(self, batch_id: int) -> None:
+        """Remove state tables that this run wrote and no later batch or retry reads."""
+        previous = self.previous(batch_id)
+        for path, version in list(self._written.items()):
+            if previous is not None and version < previous:
+                jpath, fs = self._fs(path)
+                fs.delete(jpath, True)
+                del self._written[path]
+
+    # -- input -------------------------------------------------------------
+    def unread(self, rows: DataFrame, batch_id: int, key: Sequence[str]) -> DataFrame:
+        """The rows whose ``key`` no earlier batch has read; later batches will know them.
+
+        The last column of ``key`` is a number that mostly rises, the others
+        have few values (a topic's partitions). Only keys within the number
+        range of ``rows`` are looked up, so the work follows the batch and not
+        the history. Copies within the batch stay.
+        """
+        *groups, number = key
+        keys = rows.select(*key)
+        if self.previous(batch_id) is not None:
+            spans = keys.groupBy(*groups).agg(F.min(number).alias("low"), F.max(number).alias("high")).collect()
+            within = [
+                reduce(lambda a, g: a & F.col(g).eqNullSafe(F.lit(s[g])), groups, F.col(number).between(s["low"], s["high"]))
+                for s in spans
+                if s["low"] is not None
+            ]
+            if within:
+                known = self.output("read", keys.schema, before=batch_id).where(reduce(or_, within))
+                rows = rows.join(known, list(key), "left_anti").select(*rows.columns)
+                keys = rows.select(*key)
+        self.emit("read", batch_id, keys.distinct().sortWithinPartitions(*key))
+        return rows
 
     # -- outputs -----------------------------------------------------------
     def emit(self, name: str, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/out/{name}/batch={batch_id}")
 
-    def output(self, name: str, schema, keep_batch: bool = False) -> DataFrame:
-        """All rows emitted under ``name`` by committed batches.
+    def output(self, name: str, schema, before: int | None = None) -> DataFrame:
+        """All rows emitted under ``name`` by committed batches, or by those before a given one.
 
-        With ``keep_batch`` the ``batch`` column (the emitting batch number)
-        is part of ``schema`` and kept.
+        Batches are committed in order, so only rows after the latest commit are left out.
         """
-        committed = self._versions()
+        last = self.latest() if before is None else self.previous(before)
         path = f"{self.root}/out/{name}"
-        if not committed or not self.exists(path):
+        if last is None or not self.exists(path):
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.option("basePath", path).parquet(path)
-        df = df.filter(F.col("batch").isin(committed))
-        if keep_batch:
-            df = df.withColumn("batch", F.col("batch").cast("int"))
-        return df.select(*schema.fieldNames())
+        stored = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+        df = self.spark.read.schema(stored).option("basePath", path).parquet(path)
+        return df.filter(F.col("batch") <= last).drop("batch")

@@ -2,14 +2,14 @@
 
 State between steps is small and bounded by time, not by history:
 
-* ``m``   the greatest swipe time read so far, ``pos`` the read position,
+* ``m``   the greatest swipe time read so far, ``pos`` the greatest position,
   ``h``   the horizon (``m`` minus the lateness allowance);
 * ``buffer`` the swipes with ``event_time > h - within``: every candidate
   still undecided, and every swipe that can still be its next one.
 
-A step drops rows already read (position at or before ``pos``) and late
-rows, matches ``buffer`` plus the new rows with the library's batch matcher
-at the new horizon, and emits only what became final in this step:
+A step drops late rows, matches ``buffer`` plus the new rows with the
+library's batch matcher at the new horizon, and emits only what became final
+in this step:
 
 * alerts: timed-out exits (their deadline passed the horizon in this step);
 * matches: matched exits whose entry is at or before the new horizon and
@@ -30,6 +30,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from seqwatch.functions.time import seconds_between
 from seqwatch.operators import access, sequence
@@ -91,13 +92,6 @@ class IncrementalMatcher:
     def previous_meta(self, batch_id: int) -> dict:
         return self.ledger.meta(self.ledger.previous(batch_id))
 
-    def unread(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Rows after the saved read position, each position once."""
-        pos = self.previous_meta(batch_id).get("pos")
-        if pos is not None:
-            rows = rows.filter(F.col(self.spec.position[0]) > F.lit(pos))
-        return rows.dropDuplicates(list(self.spec.position))
-
     def step(
         self,
         rows: DataFrame,
@@ -106,18 +100,18 @@ class IncrementalMatcher:
         extra: Callable[[DataFrame], dict[str, DataFrame]] | None = None,
         now_us: int | None = None,
     ) -> None:
-        """Process new ``rows`` (already after the read position) as step ``batch_id``.
+        """Process new ``rows``, each position once, as step ``batch_id``.
 
         ``extra`` receives the matched candidates and returns more outputs to
-        emit. ``now_us`` moves the horizon to a wall-clock time when no rows
-        arrive (an idle tick).
+        emit. ``now_us`` is a time that the clock has reached whatever ``rows``
+        hold: that of a refused message, or the wall clock while none arrive.
         """
         spec = self.spec
         prev = self.ledger.previous(batch_id)
         meta = self.ledger.meta(prev)
         m_prev, h_prev, pos_prev = meta.get("m"), meta.get("h"), meta.get("pos")
         cols = list(dict.fromkeys(list(spec.order) + list(spec.position) + list(spec.fields)))
-        rows = rows.select(*cols).persist()
+        rows = rows.select(*cols).dropDuplicates(list(spec.position)).persist()
         try:
             agg = rows.agg(
                 F.max(F.unix_micros(F.col(TIME))).alias("m"),
@@ -262,22 +256,17 @@ class IncrementalMatcher:
         return self.ledger.output(name, schema)
 
 
-def run_stream(source: DataFrame, process, checkpoint: str, timeout_s: float = 1800) -> None:
+def run_stream(source: DataFrame, process, checkpoint: str) -> None:
     """Run ``process`` over every micro-batch available now, then stop.
 
     The checkpoint holds the source offsets; a restart resumes after the
     last committed batch and replays an unfinished one with the same id.
     """
-    query = (
-        source.writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream did not finish within {timeout_s} s")
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    start_stream(source, process, checkpoint, availableNow=True).awaitTermination()
+
+
+def start_stream(source: DataFrame, process, checkpoint: str, **trigger) -> StreamingQuery:
+    """Start ``process`` on every micro-batch; it goes on in the background."""
+    stream = source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return stream.trigger(**trigger).start()
 

@@ -42,6 +42,9 @@ CASES = [
     ("M09", json.dumps({"table": "mj_event_report", "type": "INSERT", "data": [BASE_ROW]}), ("missing_header",)),
     ("M10a", message()[:60], ("malformed_json",)),
     ("M10b", "", ("malformed_json",)),
+    ("M10c", message() + " trailing", ("malformed_json",)),
+    ("M10d", message() + "," + message(), ("malformed_json",)),
+    ("M10e", "[" + message() + "]", ("malformed_json",)),
     ("M11", message(rows=[row(c5="a,b")]), ("accepted",)),
     ("M12", message(rows=[row(employee_sys_no=None)]), ("null_key",)),
     ("M13a", message(rows=[row(door_id=None)]), ("bad_int",)),

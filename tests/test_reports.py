@@ -30,12 +30,13 @@ def test_door_alert_rates_and_time_outside(spark, sample):
     trips = {}
     for emp, seq in by.items():
         seq.sort(key=lambda r: (r["t"], r["id"]))
-        for i, e in enumerate(seq):
-            if e["status"] != "2":
-                continue
-            back = next((x for x in seq[i + 1:] if x["status"] == "1"), None)
-            if back is not None:
-                trips.setdefault((emp, e["t"].date()), []).append(int((back["t"] - e["t"]).total_seconds()))
+        left = None
+        for e in seq:
+            if e["status"] == "2":
+                left = left or e["t"]
+            elif e["status"] == "1" and left:
+                trips.setdefault((emp, left.date()), []).append(int((e["t"] - left).total_seconds()))
+                left = None
     expect2 = {k: (len(v), sum(v), max(v)) for k, v in trips.items()}
     got2 = {(r.employee_sys_no, r.day): (r.trips, r.outside_seconds, r.longest_seconds)
             for r in sw.time_outside_daily(spark, sample).collect()}
