@@ -40,8 +40,6 @@ def _hashes(texts: list[bytes]) -> list[np.ndarray]:
 
 def _repeated(docs: DataFrame) -> np.ndarray:
     """Marks of all anchors that stand in two places or more, as bits."""
-    shift = np.uint64(64 - MARKS.bit_length() + 1)
-
     def start():
         def find(_, texts):
             found = [np.zeros(0, np.uint64)]
@@ -49,12 +47,12 @@ def _repeated(docs: DataFrame) -> np.ndarray:
                 anchor, place = _anchors(hashes)
                 found.append(anchor[np.diff(place, prepend=-1) > 0])
             anchor, n = np.unique(np.concatenate(found), return_counts=True)
-            return {"anchor": anchor.view(np.int64), "mark": (anchor >> shift).astype(np.int64), "n": n}
+            return {"anchor": anchor.view(np.int64), "n": n}
 
         return find
 
-    anchors = scan_texts(docs, start, "anchor bigint, mark bigint, n bigint").groupBy("anchor")
-    marks = anchors.agg(F.sum("n").alias("n"), F.first("mark").alias("mark")).where("n > 1")
+    anchors = scan_texts(docs, start, "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n"))
+    marks = anchors.where("n > 1").select(F.shiftrightunsigned("anchor", 64 - MARKS.bit_length() + 1).alias("mark"))
     words = marks.groupBy(F.shiftright("mark", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(mark % 64 as int))")).alias("bits")
     )
@@ -97,23 +95,27 @@ def _later(docs: DataFrame) -> DataFrame:
             head[1:] = (copy_row[1:] != copy_row[:-1]) | (copy_at[1:] != copy_at[:-1] + 1)
             tail = np.append(head[1:], True)[: len(head)]
             name = mix(texts_of[copy_row[head]].view(np.uint64) + copy_at[head].astype(np.uint64))
+            # In the texts' order neighbouring rows are alike, and shuffle files stay small.
+            order = np.flatnonzero(~known)[np.lexsort((at[~known], row[~known]))]
+            windows, row, at = windows[order], row[order], at[order]
             both = lambda a, b: np.concatenate([a, b])
             return {
-                "window": both(windows[~known], name).view(np.int64),
-                "doc": both(ids[row[~known]], ids[copy_row[head]]),
-                "text_key": both(texts_of[row[~known]], texts_of[copy_row[head]]),
-                "first": both(at[~known], copy_at[head]),
-                "last": both(at[~known], copy_at[tail]),
-                "known": both(np.zeros((~known).sum(), bool), np.ones(head.sum(), bool)),
+                "window": both(windows, name).view(np.int64),
+                "doc": both(ids[row], ids[copy_row[head]]),
+                "text_key": both(texts_of[row], texts_of[copy_row[head]]),
+                "first": both(at, copy_at[head]),
+                "more": both(np.zeros_like(at), copy_at[tail] - copy_at[head]),
+                "known": both(np.zeros(len(at), bool), np.ones(head.sum(), bool)),
             }
 
         return place
 
-    schema = "window bigint, doc bigint, text_key bigint, first int, last int, known boolean"
+    schema = "window bigint, doc bigint, text_key bigint, first int, more int, known boolean"
     places = scan_texts(docs.withColumn("key", F.struct("doc_id", "text_key")), start, schema, key="key")
     spot = F.struct("doc", "first")
     earliest = F.min(F.when(~F.col("known"), spot)).over(Window.partitionBy("window"))
-    return places.withColumn("earliest", earliest).where(F.col("known") | (spot > F.col("earliest")))
+    later = places.withColumn("earliest", earliest).where(F.col("known") | (spot > F.col("earliest")))
+    return later.withColumn("last", F.col("first") + F.col("more"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
