@@ -209,7 +209,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     group = components(links)
     label = F.coalesce("component", "node")
     grouped = described.where("slots is null").join(group, "node", "left").withColumn("label", label)
-    lowest = grouped.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    # Stored first, so that Spark can split the join of a very large group.
+    lowest = materialize(grouped.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id")))
     return grouped.join(lowest, "label", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
