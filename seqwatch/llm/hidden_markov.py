@@ -30,8 +30,9 @@ TABLE = 1 << 18
 SAMPLE, SAMPLE_ROUNDS, ROUNDS = 1500, 25, 2
 #: Counted for each word beside what is seen, also for one unknown word.
 PRIOR = 0.1
-#: Tokens that are worked on side by side in a round.
+#: Tokens in a stretch that a round works on by itself, and in all stretches side by side, which bounds the memory.
 STRETCH = 128
+BLOCK = STRETCH * 2048
 END = int(word_hashes([b"\n"]).view(np.int64)[0])
 
 
@@ -101,6 +102,14 @@ class Model:
 
     def expected(self, symbols: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Expected counts of starts, moves and emissions over texts that stand one after the other."""
+        blocks = (symbols[i : i + BLOCK] for i in range(0, max(1, len(symbols)), BLOCK))
+        start, move, emit = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros_like(self.emit)
+        for part in (self._expected(block, end) for block in blocks):
+            for total, found in zip((start, move, emit), part, strict=True):
+                total += found
+        return start, move, emit
+
+    def _expected(self, symbols: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         steps = min(STRETCH, max(1, len(symbols)))
         rows = -(-len(symbols) // steps)
         grid = np.full(rows * steps, -1)
