@@ -19,7 +19,7 @@ candidates and nothing is interrupted.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,6 +109,25 @@ def classify(candidates: DataFrame, time_col: str, within, horizon: Column) -> D
     )
 
 
+def handle_outcomes(
+    outcomes: DataFrame,
+    on_match: Callable[[Column, Column], Column],
+    on_timeout: Callable[[Column], Column],
+) -> DataFrame:
+    """The rows that the caller's handlers make of matches and timed-out candidates.
+
+    ``on_match`` gets the candidate and the event that completed it,
+    ``on_timeout`` the candidate alone, all as structs. Each returns an array
+    of structs with the same fields, one for each output row; an empty or null
+    array gives none. Interrupted and pending candidates give no rows.
+    """
+    first = F.struct(*[c for c in outcomes.columns if c != "next"])
+    rows = F.when(F.col("outcome") == MATCHED, on_match(first, F.col("next"))).when(
+        F.col("outcome") == TIMED_OUT, on_timeout(first)
+    )
+    return outcomes.select(F.inline(rows))
+
+
 def first_follow_ups(
     events: DataFrame,
     keys: Sequence[str],

@@ -6,7 +6,7 @@ from ``base``. Redelivered messages (same ``log_offset``) count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqwatch.functions import cdc, render
@@ -287,14 +287,14 @@ SWIPE_COLUMNS = [
 ]
 
 
-def changes(change_log: DataFrame, table: str, ops, key: str) -> DataFrame:
-    """Row changes of ``table`` bound by name: key (int), position, op and image.
+def changes(change_log: DataFrame, table: str, ops, key: str, keep=()) -> DataFrame:
+    """Row changes of ``table`` bound by name: key (int), position, op, image and the columns in ``keep``.
 
     Images whose key is not integer text are skipped.
     """
     imgs = decode.images(decode.messages(change_log, table, ops))
     return imgs.select(
-        cdc.parse_int(F.col("image")[key]).alias(key), "log_offset", "row_index", "op", "image"
+        cdc.parse_int(F.col("image")[key]).alias(key), "log_offset", "row_index", "op", "image", *keep
     ).filter(F.col(key).isNotNull())
 
 
@@ -315,28 +315,21 @@ def swipe_changes(change_log: DataFrame) -> DataFrame:
     )
 
 
+def swipe_values(image: Column) -> list[Column]:
+    """The columns of a swipe row after its id, typed, from a row image."""
+    typed = {
+        "door_id": cdc.parse_int(image["door_id"]),
+        "event_type": cdc.parse_int(image["event_type"]),
+        "event_date": parse_utc_seconds(image["event_date"]),
+    }
+    return [typed.get(c, image[c]).alias(c) for c in SWIPE_COLUMNS[1:]]
+
+
 def apply_swipe_changes(history: DataFrame, changed: DataFrame) -> DataFrame:
     """The snapshot with every change applied; the last change per id wins."""
-    last = last_changes(changed, "id")
-    image = F.col("image")
-
-    def as_int(k: str):
-        return cdc.parse_int(image[k])
-
-    upserts = last.filter(F.col("op") != "DELETE").select(
-        F.col("id").cast("long").alias("id"),
-        as_int("door_id").alias("door_id"),
-        image["door_status"].alias("door_status"),
-        as_int("event_type").alias("event_type"),
-        image["employee_sys_no"].alias("employee_sys_no"),
-        image["card_no"].alias("card_no"),
-        image["reader_sn"].alias("reader_sn"),
-        image["verify_mode"].alias("verify_mode"),
-        image["remark"].alias("remark"),
-        parse_utc_seconds(image["event_date"]).alias("event_date"),
-    )
-    touched = last.select(F.col("id").cast("long").alias("id"))
-    return history.select(*SWIPE_COLUMNS).join(touched, "id", "left_anti").unionByName(upserts)
+    last = last_changes(changed, "id").withColumn("id", F.col("id").cast("long"))
+    upserts = last.filter(F.col("op") != "DELETE").select("id", *swipe_values(F.col("image")))
+    return history.select(*SWIPE_COLUMNS).join(last.select("id"), "id", "left_anti").unionByName(upserts)
 
 
 def swipe_table_mirror(spark: SparkSession, base: str) -> DataFrame:
