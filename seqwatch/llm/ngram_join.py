@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from seqwatch.llm.components import components
 from seqwatch.llm.partenum import signatures
+from seqwatch.llm.rows import row_key
 from seqwatch.llm.scan import scan_texts
 from seqwatch.llm.words import shingles
 from seqwatch.sources.tables import read_table
@@ -219,12 +220,17 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 def without_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group, that with the smallest doc_id, with all its columns.
 
-    Of rows that repeat a doc_id one stays. Rows without a doc_id stay.
+    Of repeated rows one stays. Texts that share a doc_id and aren't alike all
+    stay, and so do rows without a doc_id.
     """
-    kept = similar_groups(docs, size, percent).where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    chosen = docs.join(kept.distinct(), F.col("doc_id") == F.col("_kept"), "left_semi")
-    return chosen.withColumn("_row", first).where("_row = 1").drop("_row").union(docs.where("doc_id is null"))
+    keyed = docs.withColumn("_key", row_key(docs))
+    groups = similar_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), size, percent)
+    groups = groups.select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    named = keyed.where("doc_id is not null").select("doc_id", "_key").distinct().join(groups, "_key")
+    kept = named.groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key")
+    row = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    chosen = keyed.join(kept, "_key", "left_semi").withColumn("_row", row).where("_row = 1")
+    return chosen.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seqwatch.llm.rows import row_key
 from seqwatch.sources.tables import read_table
 from seqwatch.storage import materialize
 
@@ -54,11 +55,13 @@ def _repeated_words(texts: DataFrame) -> DataFrame:
 def measure(docs: DataFrame) -> DataFrame:
     """Counts over each text, and the measures in whole percent."""
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("stratum"), text.alias("text"))
+    stratum = F.coalesce("lang", F.lit("")).alias("stratum")
+    texts = docs.select("doc_id", row_key(docs).alias("row_key"), stratum, text.alias("text"))
     texts = texts.withColumn("words", F.array_remove(F.split("text", SPACE), ""))
     texts = texts.withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^ \t-\r]")))
     texts = _repeated_words(texts).select(
         "doc_id",
+        "row_key",
         "stratum",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -124,6 +127,16 @@ def cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK, error: f
     )
 
 
+def _verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Everything measured about each document, and ``kept``."""
+    measured = materialize(measure(docs))
+    refused = [F.coalesce(F.col(m) >= F.col(f"{m}_from"), F.lit(False)) for m in MEASURES]
+    kept = ~F.col("base_failed")
+    for r in refused:
+        kept = kept & ~r
+    return measured.join(cutoffs(measured, labels), "stratum", "left").withColumn("kept", kept)
+
+
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Measures of each document and whether it is kept.
 
@@ -132,21 +145,14 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     so do null and empty texts. Repeated rows are judged alike. Strata are
     the values of ``lang``, null being one of them.
     """
-    measured = materialize(measure(docs))
-    refused = [F.coalesce(F.col(m) >= F.col(f"{m}_from"), F.lit(False)) for m in MEASURES]
-    kept = ~F.col("base_failed")
-    for r in refused:
-        kept = kept & ~r
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return measured.join(cutoffs(measured, labels), "stratum", "left").select(
-        "doc_id", *counts, "base_failed", kept.alias("kept")
-    )
+    return _verdicts(docs, labels).select("doc_id", *counts, "base_failed", "kept")
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are kept, with all their columns; of a repeated doc_id, all rows or none."""
-    refused = judge(docs, labels).where("not kept").select(F.col("doc_id").alias("_refused")).distinct()
-    return docs.join(refused, F.col("doc_id").eqNullSafe(F.col("_refused")), "left_anti")
+    """The documents that are kept, with all their columns; rows are judged each by its own text."""
+    refused = _verdicts(docs, labels).where("not kept").select(F.col("row_key").alias("_key")).distinct()
+    return docs.withColumn("_key", row_key(docs)).join(refused, "_key", "left_anti").select(docs.columns)
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:

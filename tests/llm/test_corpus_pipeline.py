@@ -1,6 +1,7 @@
 """Each stage of the corpus pipeline takes effect, and the last sees what the others left."""
 
 import corpus_pipeline
+from seqwatch.llm import decontaminate, ngram_join, quality
 
 
 def test_stages_take_effect(spark, tmp_path):
@@ -27,3 +28,18 @@ def test_stages_take_effect(spark, tmp_path):
 
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     assert sorted(r.doc_id for r in encoded.collect()) == [1, 2, 6, 8]
+
+
+def test_verdicts_strike_rows_and_not_ids(spark):
+    """Documents without an id, or with an id that another text has too, are judged each by its own text."""
+    clean = lambda k: " ".join(f"t{k}word{i}" for i in range(60))
+    passage = " ".join(f"question{i}" for i in range(20))
+    rows = [(None, clean(1)), (None, "too short"), (None, None), (None, passage), (7, clean(2)), (7, clean(3)), (7, ""), (7, passage), (8, clean(2))]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
+    benchmark = spark.createDataFrame([("b1", passage)], "item_id string, text string")
+    found = lambda left: sorted(((r.doc_id, r.text) for r in left.collect()), key=repr)
+    expected = lambda *places: sorted((rows[i] for i in places), key=repr)
+    assert found(quality.good_documents(docs, labels)) == expected(0, 3, 4, 5, 7, 8)
+    assert found(decontaminate.clean_documents(docs, benchmark)) == expected(0, 1, 2, 4, 5, 6, 8)
+    assert found(ngram_join.without_near_copies(docs)) == expected(0, 1, 2, 3, 4, 5, 6, 7)
