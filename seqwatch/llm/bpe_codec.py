@@ -10,19 +10,19 @@ within one of the three correct sequences.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from itertools import accumulate, chain
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from seqwatch.llm.pretokens import WITHOUT_SPACE, is_plain
 from seqwatch.llm.scan import scan_texts
 from seqwatch.sources.tables import read_table
 
-SCHEMA = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+ENCODED = "doc_id bigint, n_tokens bigint, ids array<int>"
 #: Characters in a leaf of the tree, and to either side of a cut at first.
 LEAF, REACH = 512, 32
 #: Encoded pre-tokens that a task keeps before it starts afresh.
@@ -103,31 +103,44 @@ def _placed(tokens: Tokens, first: int) -> list[tuple[int, tuple[int, int]]]:
     return list(zip(accumulate((n for _, n in tokens), initial=first), tokens, strict=False))
 
 
-def encode_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Token ids of each text and the text decoded from them, as counts and SHA-256 digests.
-
-    Null and empty texts have no tokens; repeated rows are each encoded.
-    """
+def _encoded(docs: DataFrame, tokenizer_file: str, decode: bool) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def start():
         codec = Codec(shared.value)
-        decimal = list(map(str, range(len(codec.names))))
 
-        def digest(keys, texts):
-            n_tokens, of_ids, of_text = [], [], []
-            for raw in texts:
-                ids = codec.encode(raw.decode())
-                n_tokens.append(len(ids))
-                of_ids.append(hashlib.sha256(" ".join(map(decimal.__getitem__, ids)).encode()).hexdigest())
-                of_text.append(hashlib.sha256(codec.decode(ids).encode()).hexdigest())
-            return {"doc_id": keys, "n_tokens": n_tokens, "ids_sha256": of_ids, "decoded_sha256": of_text}
+        def encode(keys, texts):
+            ids = [codec.encode(raw.decode()) for raw in texts]
+            found = {"doc_id": keys, "n_tokens": list(map(len, ids)), "ids": ids}
+            return found | {"decoded": list(map(codec.decode, ids))} if decode else found
+
+        return encode
+
+    return scan_texts(docs, start, f"{ENCODED}, decoded string" if decode else ENCODED)
+
+
+def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Token ids of each text, and their number.
+
+    Null and empty texts have no tokens; repeated rows are each encoded.
+    """
+    return _encoded(docs, tokenizer_file, decode=False)
+
+
+def encode_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """As ``encode``, with the text that the ids decode to."""
+    return _encoded(docs, tokenizer_file, decode=True)
 
-        return digest
 
-    return scan_texts(docs, start, SCHEMA)
+def digests(encoded: DataFrame) -> DataFrame:
+    """SHA-256 of the token ids, in decimal with a space between, and of the decoded text."""
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return encoded.select(
+        "doc_id", "n_tokens", F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
 
 
 def document_round_trip(spark: SparkSession, base: str) -> DataFrame:
-    """Encode and decode every document with the 49k word vocabulary in TOKENIZER_DIR."""
-    return encode_decode(read_table(spark, base, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Encode and decode every document with the 49k word vocabulary in TOKENIZER_DIR, as digests."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return digests(encode_decode(read_table(spark, base, "documents"), vocabulary))

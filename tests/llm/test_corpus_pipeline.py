@@ -1,5 +1,9 @@
 """Each stage of the corpus pipeline takes effect, and the last sees what the others left."""
 
+import os
+
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from seqwatch.llm import decontaminate, ngram_join, quality
 
@@ -26,8 +30,13 @@ def test_stages_take_effect(spark, tmp_path):
     assert left == [[1, 2, 3, 5, 6, 8, 8], [1, 2, 5, 6, 8], [1, 2, 6, 8], [1, 2, 6, 8]]
     assert [r.text for r in docs.where("doc_id = 6").collect()] == [clean(6) + " [secret]\""]
 
-    encoded = corpus_pipeline.run(spark, str(tmp_path))
-    assert sorted(r.doc_id for r in encoded.collect()) == [1, 2, 6, 8]
+    encoded = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in encoded) == [1, 2, 6, 8]
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    library.no_truncation()
+    library.no_padding()
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    assert all(r.ids == library.encode(texts[r.doc_id], add_special_tokens=False).ids for r in encoded)
 
 
 def test_verdicts_strike_rows_and_not_ids(spark):

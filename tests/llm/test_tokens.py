@@ -7,7 +7,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from seqwatch.llm.bpe_codec import LEAF, Codec, encode_decode
+from seqwatch.llm.bpe_codec import LEAF, Codec, digests, encode_decode
 from seqwatch.llm.token_counts import count_tokens
 
 ODD = [
@@ -51,7 +51,9 @@ def test_counts_equal_the_library(spark, sample):
 def test_ids_and_decoded_text_equal_the_library(spark, sample):
     texts = _texts(sample)
     library = _library("word_bpe_49k.json")
-    rows = encode_decode(_docs(spark, texts), _path("word_bpe_49k.json")).collect()
+    encoded = encode_decode(_docs(spark, texts), _path("word_bpe_49k.json")).cache()
+    real = {r.doc_id: r for r in encoded.collect()}
+    rows = digests(encoded).collect()
     assert len(rows) == len(texts) + 1
     sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
     got = {r.doc_id: r for r in rows}
@@ -60,6 +62,7 @@ def test_ids_and_decoded_text_equal_the_library(spark, sample):
         decoded = library.decode(ids, skip_special_tokens=False)
         assert (got[i].n_tokens, got[i].ids_sha256) == (len(ids), sha(" ".join(map(str, ids))))
         assert got[i].decoded_sha256 == sha(decoded)
+        assert (real[i].ids, real[i].decoded) == (ids, decoded)
 
 
 @pytest.mark.parametrize("letters", ["ab", "aeinrst", "abcdefghijklmnopqrstuvwxyz", "#*%&", "éàñbc", "a"])
