@@ -135,17 +135,19 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, per
 
     def start():
         def describe(_, texts):
-            sets = [s for s in (shingles(text, size) for text in texts) if len(s)]
-            return {"node": list(map(_node, sets)), "elements": [s.view(np.int64) for s in sets]}
+            sets = {_node(s): s.view(np.int64) for s in (shingles(text, size) for text in texts) if len(s)}
+            return {"node": list(sets), "elements": list(sets.values())}
 
         return describe
 
     picked = docs.select("doc_id", "text").join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")
     sets = scan_texts(picked, start, "node bigint, elements array<bigint>").join(wanted, "node", "left_semi")
+    # Exact copies are one node: with a row for each, a pair would be compared once for every two copies.
+    sets = sets.groupBy("node").agg(F.first("elements").alias("elements"))
     both = pairs.join(sets.alias("x"), F.col("a") == F.col("x.node")).join(sets.alias("y"), F.col("b") == F.col("y.node"))
     common = F.size(F.array_intersect("x.elements", "y.elements"))
     joint = F.size("x.elements") + F.size("y.elements") - common
-    return both.where(common * 100 >= joint * percent).select("a", "b").distinct()
+    return both.where(common * 100 >= joint * percent).select("a", "b")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -165,9 +167,10 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     a, b = _side(nodes, "a"), _side(nodes, "b")
 
     by_signature = Window.partitionBy("signature")
+    # Each task signs its texts, so copies of one repeat a node's rows; dealt by signature, these go without a further shuffle.
+    signed = _signatures(docs, described, size, percent).repartition("signature").distinct()
     held = materialize(
-        _signatures(docs, described, size, percent)
-        .select(
+        signed.select(
             "*",
             F.min("node").over(by_signature).alias("hub"),
             F.max("node").over(by_signature).alias("last"),

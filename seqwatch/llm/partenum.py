@@ -13,6 +13,12 @@ depends on the signature alone: the shared signature that comes first in that
 order has all the other shared ones behind it. The order used here puts
 signatures with rare elements first, which keeps passages that many texts
 quote out of the join.
+
+A short set can leave all parts of a signature empty, and then so do many
+unlike sets. Such a signature is never given out. A set that would need one
+gets the signatures of another deal of its elements as well; as similar sets
+lack the same elements there, both go on to that deal, which has a signature
+for them too.
 """
 
 from __future__ import annotations
@@ -28,6 +34,8 @@ from seqwatch.llm.words import mix
 SMALL = 12
 #: Parts for each element in which similar sets of a band can differ.
 SPREAD = 3
+#: What is added to a band's number for each further deal.
+DEAL = 1 << 12
 #: Frequencies of this and above count as one.
 COMMONEST = (1 << 30) - 1
 
@@ -47,6 +55,27 @@ def _differing(percent: int, total_size: int) -> int:
     return (100 - percent) * total_size // (100 + percent)
 
 
+def _deal(elements: np.ndarray, common: np.ndarray, salt: int, most: int, differing: int) -> tuple[np.ndarray, bool]:
+    """Signatures of one deal into parts, and whether an empty one was left out."""
+    parts, spoiled = (3, differing // 2) if most <= SMALL else (1, differing)
+    groups = most * SPREAD // parts + 1
+    place = (mix(elements + np.uint64(salt)) % np.uint64(groups * parts)).astype(np.int64)
+    held = np.zeros(groups * parts, np.uint64)
+    np.add.at(held, place, mix(elements))
+    rare = np.full(groups * parts, COMMONEST)
+    np.minimum.at(rare, place, common)
+    if parts > 1:
+        held, rare = held.reshape(groups, parts), rare.reshape(groups, parts)
+        held = (held.sum(1, keepdims=True, dtype=np.uint64) - held).ravel()
+        rare = np.stack([np.delete(rare, i, 1).min(1) for i in range(parts)], 1).ravel()
+    value = mix(held + mix(np.arange(groups * parts, dtype=np.uint64) + np.uint64(salt << 32)))
+    keep = groups * parts - (groups - spoiled) + 1
+    # Rarity in the upper bits, then the signature's own; equal ones stay together.
+    order = np.minimum(rare, COMMONEST).astype(np.uint64) << np.uint64(34) | value >> np.uint64(30)
+    kept = order <= np.partition(order, keep - 1)[keep - 1]
+    return value[kept & (held != 0)], bool((held[kept] == 0).any())
+
+
 def signatures(elements: np.ndarray, frequency: np.ndarray, percent: int = 80) -> np.ndarray:
     """Signatures of one set of distinct 64-bit hashes; similar sets share at least one.
 
@@ -68,20 +97,13 @@ def signatures(elements: np.ndarray, frequency: np.ndarray, percent: int = 80) -
             continue
         most = _differing(percent, 2 * int(ends[band]))
         differing = _differing(percent, size + partner)
-        parts, spoiled = (3, differing // 2) if most <= SMALL else (1, differing)
-        groups = most * SPREAD // parts + 1
-        place = (mix(elements + np.uint64(band)) % np.uint64(groups * parts)).astype(np.int64)
-        held = np.zeros(groups * parts, np.uint64)
-        np.add.at(held, place, mix(elements))
-        rare = np.full(groups * parts, COMMONEST)
-        np.minimum.at(rare, place, common)
-        if parts > 1:
-            held, rare = held.reshape(groups, parts), rare.reshape(groups, parts)
-            held = (held.sum(1, keepdims=True, dtype=np.uint64) - held).ravel()
-            rare = np.stack([np.delete(rare, i, 1).min(1) for i in range(parts)], 1).ravel()
-        value = mix(held + mix(np.arange(groups * parts, dtype=np.uint64) + np.uint64(band << 32)))
-        keep = groups * parts - (groups - spoiled) + 1
-        # Rarity in the upper bits, then the signature's own; equal ones stay together.
-        order = np.minimum(rare, COMMONEST).astype(np.uint64) << np.uint64(34) | value >> np.uint64(30)
-        found.append(value[order <= np.partition(order, keep - 1)[keep - 1]])
+        if not differing:
+            # Only an equal set is similar, so the whole set is the signature.
+            found.append(mix(mix(elements).sum(keepdims=True, dtype=np.uint64) + np.uint64(band)))
+            continue
+        salt, again = band, True
+        while again:
+            values, again = _deal(elements, common, salt, most, differing)
+            found.append(values)
+            salt += DEAL
     return np.concatenate(found)

@@ -4,7 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from seqwatch.llm import ngram_join
 from seqwatch.llm.components import components
 from seqwatch.llm.ngram_join import similar_groups, without_near_copies
 from seqwatch.llm.partenum import signatures
@@ -73,6 +75,28 @@ def test_similar_sets_always_share_a_signature():
                 assert np.intersect1d(signatures(a, frequency), signatures(b, frequency)).size, (len(a), len(b))
 
 
+def test_unlike_short_sets_share_no_signature():
+    rng = np.random.default_rng(5)
+    for size in [1, 2, 3, 4, 5, 7, 8, 10, 13, 20]:
+        found = [np.unique(signatures(rng.integers(0, 2**64, size, np.uint64), np.ones(1 << 10, np.int64))) for _ in range(300)]
+        assert np.unique(np.concatenate(found), return_counts=True)[1].max() == 1, size
+
+
+def test_copies_of_a_linked_pair_are_compared_once(spark):
+    """Each text has many exact copies in files of their own; the pair's n-grams are joined as one row."""
+    words = [f"v{i}" for i in range(100)]
+    texts = [" ".join(words), " ".join([*words, "end"])]
+    docs = spark.createDataFrame([(i, texts[i % 2]) for i in range(40)], "doc_id bigint, text string").repartition(8)
+    described = ngram_join._describe(docs, 5).where("node is not null")
+    nodes = described.groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("fine").alias("fine")
+    )
+    pair = nodes.agg(F.min("node").alias("a"), F.max("node").alias("b"))
+    # All ids in one slot, as in a table with many more documents than slots.
+    one_slot = lambda table: table.withColumn("doc_id", F.lit(0).cast("long"))
+    assert ngram_join._similar(pair, one_slot(nodes), one_slot(docs), 5, 80).count() == 1
+
+
 def test_one_of_each_group_stays(spark):
     text = " ".join(f"v{i}" for i in range(100))
     rows = [(5, text, "a"), (3, text + " end", "b"), (3, text + " end", "b"), (9, "other words", None), (None, text, "c"), (8, None, "d")]
