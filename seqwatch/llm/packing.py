@@ -10,6 +10,7 @@ for its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -44,9 +45,12 @@ class TokenBytes(dict):
 
     def learn(self, pieces: set[str]) -> None:
         """Encode new pre-tokens together, which takes a third of the time of one by one."""
-        if len(self) >= KEPT:
-            self.clear()
         new = [p for p in pieces if p not in self]
+        if len(self) + len(new) > KEPT:
+            # Common words stand in these texts too; they stay.
+            known = {p: self[p] for p in pieces if p in self}
+            self.clear()
+            self.update(known)
         short = [p for p in new if len(p) <= LEAF]
         if short:
             [found] = self.codec.tokenizer.encode_batch([" ".join(short)], add_special_tokens=False)
@@ -66,6 +70,12 @@ class TokenBytes(dict):
         ]
 
 
+@lru_cache(maxsize=1)
+def _tokens(model: str) -> TokenBytes:
+    """Kept by the Python worker from task to task."""
+    return TokenBytes(model)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, limit: int = LIMIT, end: int = END) -> DataFrame:
     """The texts as token ids (``ids``, little-endian 32-bit), cut where they exceed ``limit``.
 
@@ -78,7 +88,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, limit: int = LIMIT, end:
     last = np.array([end], "<u4").tobytes()
 
     def start():
-        tokens = TokenBytes(shared.value)
+        tokens = _tokens(shared.value)
 
         def cut(keys, texts):
             found = {"doc_id": [], "piece": [], "start": [], "length": [], "ids": []}
