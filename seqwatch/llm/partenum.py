@@ -30,10 +30,11 @@ import numpy as np
 from seqwatch.llm.words import mix
 
 
-#: Up to so many differing elements, signatures span two of three parts; above that, one part.
+#: Parts of a group; a signature spans all but one.
+PARTS = 3
+#: Up to so many differing elements there is a group for each. Above that there are half as many, so that a
+#: signature of a large set still holds several elements, and texts don't meet over one common n-gram.
 SMALL = 12
-#: Parts for each element in which similar sets of a band can differ.
-SPREAD = 3
 #: What is added to a band's number for each further deal.
 DEAL = 1 << 12
 #: Frequencies of this and above count as one.
@@ -57,19 +58,19 @@ def _differing(percent: int, total_size: int) -> int:
 
 def _deal(elements: np.ndarray, common: np.ndarray, salt: int, most: int, differing: int) -> tuple[np.ndarray, bool]:
     """Signatures of one deal into parts, and whether an empty one was left out."""
-    parts, spoiled = (3, differing // 2) if most <= SMALL else (1, differing)
-    groups = most * SPREAD // parts + 1
-    place = (mix(elements + np.uint64(salt)) % np.uint64(groups * parts)).astype(np.int64)
-    held = np.zeros(groups * parts, np.uint64)
+    groups = (most if most <= SMALL else most // 2) + 1
+    total = groups * PARTS
+    place = (mix(elements + np.uint64(salt)) % np.uint64(total)).astype(np.int64)
+    held = np.zeros(total, np.uint64)
     np.add.at(held, place, mix(elements))
-    rare = np.full(groups * parts, COMMONEST)
+    rare = np.full(total, COMMONEST)
     np.minimum.at(rare, place, common)
-    if parts > 1:
-        held, rare = held.reshape(groups, parts), rare.reshape(groups, parts)
-        held = (held.sum(1, keepdims=True, dtype=np.uint64) - held).ravel()
-        rare = np.stack([np.delete(rare, i, 1).min(1) for i in range(parts)], 1).ravel()
-    value = mix(held + mix(np.arange(groups * parts, dtype=np.uint64) + np.uint64(salt << 32)))
-    keep = groups * parts - (groups - spoiled) + 1
+    held, rare = held.reshape(groups, PARTS), rare.reshape(groups, PARTS)
+    held = (held.sum(1, keepdims=True, dtype=np.uint64) - held).ravel()
+    rare = np.stack([np.delete(rare, i, 1).min(1) for i in range(PARTS)], 1).ravel()
+    value = mix(held + mix(np.arange(total, dtype=np.uint64) + np.uint64(salt << 32)))
+    # Two differing elements spoil a group at most; every other one has a signature in common.
+    keep = total - (groups - differing // 2) + 1
     # Rarity in the upper bits, then the signature's own; equal ones stay together.
     order = np.minimum(rare, COMMONEST).astype(np.uint64) << np.uint64(34) | value >> np.uint64(30)
     kept = order <= np.partition(order, keep - 1)[keep - 1]

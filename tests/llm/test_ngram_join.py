@@ -28,6 +28,10 @@ def _texts(rng):
                     words[rng.randrange(len(words))] = rng.choice(vocabulary)
                 texts.append(" ".join(words[: len(words) - rng.randrange(0, 2 + size // 12)]))
     texts += [" ".join(quoted + rng.choices(vocabulary, k=rng.randrange(8, 40))) for _ in range(60)]
+    # Long texts with long passages in common, near enough to be similar or not quite.
+    passages = [rng.choices(vocabulary, k=600) for _ in range(5)]
+    for own in [100, 300, 400, 450, 500, 700, 1200]:
+        texts += [" ".join(sum(rng.sample(passages, 4), rng.choices(vocabulary, k=own))) for _ in range(3)]
     return texts
 
 
