@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from tokenizers import Tokenizer, pre_tokenizers
 
 from seqwatch.llm.bpe_codec import KEPT, LEAF, Codec
 from seqwatch.llm.pretokens import WITHOUT_SPACE, is_plain
@@ -26,6 +27,8 @@ from seqwatch.sources.tables import read_table
 from seqwatch.storage import materialize
 
 LIMIT = 2048
+#: Mark of the tokens that end a word.
+WORD_END = "</w>"
 #: Token that ends every text.
 END = 0
 #: Ranks are counted in slices of about so many tokens, so that no length is sorted in one task.
@@ -42,6 +45,14 @@ class TokenBytes(dict):
     def __init__(self, model: str):
         super().__init__()
         self.codec = Codec(model)
+        # For lists of pre-tokens: these are in lower case and need no splitting but at the spaces between them.
+        self.words = Tokenizer.from_str(model)
+        self.words.no_truncation()
+        self.words.no_padding()
+        self.words.normalizer = None
+        bytes_as_signs = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.words.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), bytes_as_signs])
+        self.closes_word = np.array([name.endswith(WORD_END) for name in self.codec.names])
 
     def learn(self, pieces: set[str]) -> None:
         """Encode new pre-tokens together, which takes a third of the time of one by one."""
@@ -53,10 +64,11 @@ class TokenBytes(dict):
             self.update(known)
         short = [p for p in new if len(p) <= LEAF]
         if short:
-            [found] = self.codec.tokenizer.encode_batch([" ".join(short)], add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            ends = np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(short))) * 4
-            self.update(zip(short, (ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())), strict=True))
+            [found] = self.words.encode_batch_fast([" ".join(short)], add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
+            ends = (np.flatnonzero(self.closes_word[ids]) * 4 + 4).tolist()
+            ids = ids.tobytes()
+            self.update(zip(short, (ids[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
         for piece in new:
             if len(piece) > LEAF:
                 self[piece] = np.array([i for i, _ in self.codec.tree(piece)], "<u4").tobytes()
