@@ -30,10 +30,9 @@ import numpy as np
 from seqwatch.llm.words import mix
 
 
-#: Parts of a group; a signature spans all but one.
-PARTS = 3
-#: Up to so many differing elements there is a group for each. Above that there are half as many, so that a
-#: signature of a large set still holds several elements, and texts don't meet over one common n-gram.
+#: Up to so many differing elements there is a group of three parts for each. Above that there are half as many
+#: groups, of two parts: a signature of a large set still holds several elements, so that texts don't meet over
+#: one common n-gram, and its signatures stay few. Some groups more make up for empty parts.
 SMALL = 12
 #: What is added to a band's number for each further deal.
 DEAL = 1 << 12
@@ -58,18 +57,18 @@ def _differing(percent: int, total_size: int) -> int:
 
 def _deal(elements: np.ndarray, common: np.ndarray, salt: int, most: int, differing: int) -> tuple[np.ndarray, bool]:
     """Signatures of one deal into parts, and whether an empty one was left out."""
-    groups = (most if most <= SMALL else most // 2) + 1
-    total = groups * PARTS
+    groups, parts = (most + 1, 3) if most <= SMALL else (most // 2 + most // 16 + 4, 2)
+    total = groups * parts
     place = (mix(elements + np.uint64(salt)) % np.uint64(total)).astype(np.int64)
     held = np.zeros(total, np.uint64)
     np.add.at(held, place, mix(elements))
     rare = np.full(total, COMMONEST)
     np.minimum.at(rare, place, common)
-    held, rare = held.reshape(groups, PARTS), rare.reshape(groups, PARTS)
+    held, rare = held.reshape(groups, parts), rare.reshape(groups, parts)
     held = (held.sum(1, keepdims=True, dtype=np.uint64) - held).ravel()
-    rare = np.stack([np.delete(rare, i, 1).min(1) for i in range(PARTS)], 1).ravel()
+    rare = np.stack([np.delete(rare, i, 1).min(1) for i in range(parts)], 1).ravel()
     value = mix(held + mix(np.arange(total, dtype=np.uint64) + np.uint64(salt << 32)))
-    # Two differing elements spoil a group at most; every other one has a signature in common.
+    # Two differing elements spoil a group at most; every other one has a signature in common. Empty ones come last.
     keep = total - (groups - differing // 2) + 1
     # Rarity in the upper bits, then the signature's own; equal ones stay together.
     order = np.minimum(rare, COMMONEST).astype(np.uint64) << np.uint64(34) | value >> np.uint64(30)
