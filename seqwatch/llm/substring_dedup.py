@@ -3,8 +3,9 @@
 A passage counts from 20 words. Each window of so many words is named by its
 smallest 8-word fingerprint, its anchor. Equal windows have equal anchors, so
 windows whose anchor stands only once in the corpus are left aside, which
-spares most of the shuffle. For the others the first place is found by a
-minimum over the whole corpus.
+spares most of the shuffle. The others are dealt out by anchor, all windows
+around one place of an anchor in one row, and there the first place of each
+is found by a minimum.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +23,9 @@ from seqwatch.sources.tables import read_table
 from seqwatch.storage import materialize
 
 WINDOW, ANCHOR = 20, 8
-#: Repeated anchors are marked in a table of so many bits. Collisions only let more windows through.
-MARKS = 1 << 26
+#: Repeated anchors are marked in a table of so many bits for each, within these bounds. Collisions only let
+#: more windows through.
+MARKS_EACH, FEWEST_MARKS, MOST_MARKS = 16, 1 << 16, 1 << 29
 LAST = np.iinfo(np.int64).max
 
 
@@ -52,11 +55,13 @@ def _repeated(docs: DataFrame) -> np.ndarray:
         return find
 
     anchors = scan_texts(docs, start, "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n"))
-    marks = anchors.where("n > 1").select(F.shiftrightunsigned("anchor", 64 - MARKS.bit_length() + 1).alias("mark"))
+    anchors = materialize(anchors.where("n > 1").select("anchor"))
+    size = min(max(anchors.count() * MARKS_EACH, FEWEST_MARKS), MOST_MARKS).bit_length()
+    marks = anchors.select(F.shiftrightunsigned("anchor", 64 - size).alias("mark"))
     words = marks.groupBy(F.shiftright("mark", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(mark % 64 as int))")).alias("bits")
     )
-    table = np.zeros(MARKS // 64, np.int64)
+    table = np.zeros((1 << size) // 64, np.int64)
     for batch in words.select("word", "bits").toArrow().to_batches():
         table[batch.column(0).to_numpy()] = batch.column(1).to_numpy()
     return table
@@ -64,58 +69,64 @@ def _repeated(docs: DataFrame) -> np.ndarray:
 
 def _later(docs: DataFrame) -> DataFrame:
     """Runs of windows, from ``first`` to ``last``, that stand earlier in the corpus."""
-    shift = np.uint64(64 - MARKS.bit_length() + 1)
     shared = docs.sparkSession.sparkContext.broadcast(_repeated(docs))
 
     def start():
         table = shared.value
+        shift = np.uint64(64 - (64 * len(table)).bit_length() + 1)
 
         def place(keys, texts):
-            windows, row, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            parts = []
             for i, hashes in enumerate(_hashes(texts)):
                 if len(hashes):
-                    mark = (_anchors(hashes)[0] >> shift).astype(np.int64)
+                    anchor, spot = _anchors(hashes)
+                    mark = (anchor >> shift).astype(np.int64)
                     found = np.flatnonzero(table[mark >> 6] >> (mark & 63) & 1)
-                    windows.append(window_hashes(hashes, WINDOW)[found])
-                    row.append(np.full(len(found), i))
-                    at.append(found)
-            windows, row, at = map(np.concatenate, (windows, row, at))
+                    window = window_hashes(hashes, WINDOW)[found]
+                    parts.append((window, anchor[found], spot[found], np.full(len(found), i), found))
+            empty = np.zeros(0, np.uint64), np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
+            windows, anchor, spot, row, at = map(np.concatenate, zip(empty, *parts, strict=True))
             ids = np.array([LAST if k["doc_id"] is None else k["doc_id"] for k in keys], np.int64)
             texts_of = np.array([k["text_key"] for k in keys], np.int64)
             # Of equal windows in this batch only the first can be the first of all.
             order = np.lexsort((at, ids[row], windows))
-            windows, row, at = windows[order], row[order], at[order]
-            new = np.concatenate([[True], windows[1:] != windows[:-1]])[: len(windows)]
-            first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-            known = (ids[row] != ids[row][first]) | (at != at[first])
-            # Known copies go on as runs, under names that spread them evenly.
-            order = np.lexsort((at[known], row[known]))
-            copy_row, copy_at = row[known][order], at[known][order]
-            head = np.ones(len(copy_at), bool)
-            head[1:] = (copy_row[1:] != copy_row[:-1]) | (copy_at[1:] != copy_at[:-1] + 1)
-            tail = np.append(head[1:], True)[: len(head)]
-            name = mix(texts_of[copy_row[head]].view(np.uint64) + copy_at[head].astype(np.uint64))
-            # In the texts' order neighbouring rows are alike, and shuffle files stay small.
-            order = np.flatnonzero(~known)[np.lexsort((at[~known], row[~known]))]
-            windows, row, at = windows[order], row[order], at[order]
-            both = lambda a, b: np.concatenate([a, b])
+            alike = np.zeros(len(order), bool)
+            alike[1:] = windows[order[1:]] == windows[order[:-1]]
+            first = order[np.maximum.accumulate(np.where(alike, 0, np.arange(len(order))))]
+            known = np.zeros(len(order), bool)
+            known[order] = (ids[row[order]] != ids[row[first]]) | (at[order] != at[first])
+            # Neighbouring windows go on as one row: known copies, and the others around one place of an anchor.
+            spot = np.where(known, -1, spot)
+            head = np.ones(len(row), bool)
+            head[1:] = (row[1:] != row[:-1]) | (at[1:] != at[:-1] + 1) | (spot[1:] != spot[:-1])
+            head = np.flatnonzero(head)
+            tail = np.append(head[1:], len(row))[: len(head)]
+            # Known copies get names that spread them evenly.
+            name = np.where(known[head], mix(texts_of[row[head]].view(np.uint64) + at[head].astype(np.uint64)), anchor[head])
+            kept = np.append(0, np.cumsum(~known))
             return {
-                "window": both(windows, name).view(np.int64),
-                "doc": both(ids[row], ids[copy_row[head]]),
-                "text_key": both(texts_of[row], texts_of[copy_row[head]]),
-                "first": both(at, copy_at[head]),
-                "more": both(np.zeros_like(at), copy_at[tail] - copy_at[head]),
-                "known": both(np.zeros(len(at), bool), np.ones(head.sum(), bool)),
+                "anchor": name.view(np.int64),
+                "doc": ids[row[head]],
+                "text_key": texts_of[row[head]],
+                "first": at[head],
+                "more": np.where(known[head], tail - head - 1, 0),
+                "windows": pa.ListArray.from_arrays(
+                    pa.array(kept[np.append(head, len(row))], pa.int32()), pa.array(windows[~known].view(np.int64))
+                ),
             }
 
         return place
 
-    schema = "window bigint, doc bigint, text_key bigint, first int, more int, known boolean"
+    schema = "anchor bigint, doc bigint, text_key bigint, first int, more int, windows array<bigint>"
     places = scan_texts(docs.withColumn("key", F.struct("doc_id", "text_key")), start, schema, key="key")
-    spot = F.struct("doc", "first")
-    earliest = F.min(F.when(~F.col("known"), spot)).over(Window.partitionBy("window"))
-    later = places.withColumn("earliest", earliest).where(F.col("known") | (spot > F.col("earliest")))
-    return later.withColumn("last", F.col("first") + F.col("more"))
+    windows = places.repartition("anchor").select(
+        "anchor", "doc", "text_key", "first", "more", F.posexplode_outer("windows").alias("nth", "window")
+    )
+    windows = windows.withColumn("first", F.col("first") + F.coalesce("nth", F.lit(0)))
+    spot, known = F.struct("doc", "first"), F.isnull("window")
+    earliest = F.min(F.when(~known, spot)).over(Window.partitionBy("anchor", "window"))
+    later = windows.withColumn("earliest", earliest).where(known | (spot > F.col("earliest")))
+    return later.select("text_key", "first", (F.col("first") + F.col("more")).alias("last"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -129,8 +140,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     each other.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_key"))
-    runs = materialize(_later(keyed).select("text_key", "first", "last"))
-    runs = runs.groupBy("text_key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    both = F.shiftleft(F.col("first").cast("bigint"), 32) + F.col("last")
+    runs = _later(keyed).groupBy("text_key").agg(F.collect_set(both).alias("runs"))
 
     def start():
         def cut(keys, texts):
@@ -139,9 +150,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 words = text.split()
                 n_words.append(len(words))
                 if key["runs"]:
-                    edges = np.zeros(len(words) + 1, np.int64)
-                    np.add.at(edges, [r["first"] for r in key["runs"]], 1)
-                    np.add.at(edges, [r["last"] + WINDOW for r in key["runs"]], -1)
+                    runs, edges = np.array(key["runs"], np.int64), np.zeros(len(words) + 1, np.int64)
+                    np.add.at(edges, runs >> 32, 1)
+                    np.add.at(edges, (runs & 0xFFFFFFFF) + WINDOW, -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0).tolist()]
                 n_removed.append(n_words[-1] - len(words))
                 kept.append(b" ".join(words).decode())
