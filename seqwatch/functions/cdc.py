@@ -11,11 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Header fields read from each message; every field is read as text, so a
-#: JSON ``false`` reads as ``"false"``. ``data`` stays raw JSON text.
-ENVELOPE_SCHEMA = "isDdl: string, `table`: string, type: string, database: string, data: string"
+#: JSON ``false`` reads as ``"false"``. ``data`` is null unless it is an array;
+#: its elements stay raw JSON text.
+ENVELOPE_SCHEMA = "isDdl: string, `table`: string, type: string, database: string, data: array<string>"
 
 #: Integer text: optional spaces around an optional sign and digits.
-_INT_TEXT = r"^ *[+-]?[0-9]+ *$"
+_INT_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 
 def parse_envelope(value: Column) -> Column:
@@ -34,21 +35,29 @@ def is_object(env: Column) -> Column:
     return env.isNotNull()
 
 
-def data_elements(env: Column) -> Column:
-    """``data`` as an array of raw element texts (null when not an array)."""
-    return F.from_json(env["data"], "array<string>")
+def object_elements(value: Column) -> Column:
+    """For each element of a message's ``data`` whether it is an object; null where that can't be read.
+
+    Raw text doesn't tell an object from text that spells one. A variant keeps
+    the JSON types; it refuses messages that repeat a key.
+    """
+    elements = F.try_variant_get(F.from_json(value, "data variant")["data"], "$", "array<variant>")
+    return F.transform(elements, lambda x: F.try_variant_get(x, "$", "map<string,variant>").isNotNull())
 
 
-def row_images(elements: Column) -> Column:
-    """Array of ``struct(row_index, image)``: each element parsed as a map.
+def row_images(elements: Column, objects: Column) -> Column:
+    """Array of ``struct(row_index, given, image)``: each element parsed as a map.
 
-    ``row_index`` counts every element, nulls included; ``image`` keeps the
-    object's keys in document order and is null for non-object elements.
+    ``row_index`` counts every element, nulls included; ``given`` is false for
+    nulls; ``image`` keeps the object's keys in document order and is null for
+    elements that are no objects.
     """
     return F.transform(
         elements,
         lambda x, i: F.struct(
-            i.alias("row_index"), F.from_json(x, "map<string,string>").alias("image")
+            i.alias("row_index"),
+            x.isNotNull().alias("given"),
+            F.when(F.coalesce(F.get(objects, i), F.lit(True)), F.from_json(x, "map<string,string>")).alias("image"),
         ),
     )
 

@@ -45,7 +45,7 @@ def parse_utc_seconds(text: Column) -> Column:
 
     Anything else (other layouts, zones, padding, impossible dates) is null.
     """
-    exact = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    exact = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
     parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
     return F.when(exact, parsed)
 

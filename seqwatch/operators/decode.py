@@ -73,7 +73,7 @@ def messages(
     """One row per change-log row with its parsed header and message state.
 
     Columns: log_offset, kafka_partition, kafka_ts, env (header struct),
-    parsed, state, images (array of struct(row_index, image)), n_images.
+    parsed, state, images (array of struct(row_index, given, image)), n_images.
     """
     # Parse once: the generator keeps Catalyst from copying from_json into
     # every filter that is pushed below this projection.
@@ -81,11 +81,17 @@ def messages(
         "log_offset",
         "kafka_partition",
         "kafka_ts",
-        F.inline(F.array(F.struct(cdc.parse_envelope(F.col("value")).alias("env")))),
+        F.inline(
+            F.array(
+                F.struct(
+                    cdc.parse_envelope(F.col("value")).alias("env"), cdc.object_elements(F.col("value")).alias("objects")
+                )
+            )
+        ),
     )
     env = F.col("env")
     ok = cdc.is_object(env)
-    elements = cdc.data_elements(env)
+    elements = env["data"]
     headers_present = env["isDdl"].isNotNull() & env["table"].isNotNull() & env["type"].isNotNull()
     state = (
         F.when(~ok, F.lit("malformed_json"))
@@ -103,7 +109,7 @@ def messages(
         F.when(ok, env).alias("env"),
         ok.alias("parsed"),
         state.alias("state"),
-        cdc.row_images(elements).alias("images"),
+        cdc.row_images(elements, F.col("objects")).alias("images"),
         F.coalesce(F.size(elements), F.lit(0)).cast("int").alias("n_images"),
     )
 
@@ -112,12 +118,13 @@ def images(msgs: DataFrame, first_only: bool = False) -> DataFrame:
     """Non-null object images of kept messages, one row each.
 
     Columns: log_offset, kafka_partition, kafka_ts, op, row_index, image (map), keys, values.
-    With ``first_only`` only the first such image of each message is kept.
+    With ``first_only`` only the first non-null element of each message counts, if it is an object.
     """
     kept = msgs.filter(F.col("state") == "kept")
-    objects = F.filter(F.col("images"), lambda x: x["image"].isNotNull())
+    elements = F.col("images")
     if first_only:
-        objects = F.slice(objects, 1, 1)
+        elements = F.slice(F.filter(elements, lambda x: x["given"]), 1, 1)
+    objects = F.filter(elements, lambda x: x["image"].isNotNull())
     exploded = kept.select(
         "log_offset", "kafka_partition", "kafka_ts", F.col("env.type").alias("op"), F.inline(objects)
     )

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from seqwatch.functions import cdc, render
 from seqwatch.functions.time import fractional_seconds_between, parse_utc_seconds
+from seqwatch.keyed_table import KeyedTable
 from seqwatch.operators import access, decode, sequence
 from seqwatch.operators.access import KEY, TIME
 from seqwatch.plans.swipes import quantile_rows
 from seqwatch.sources import tables
-from seqwatch.storage import materialize
+from seqwatch.storage import job_dir, materialize
 
 #: Per-employee order of decoded swipes: swipe time, then id, then log position.
 LOG_ORDER = [TIME, "id", "log_offset", "row_index"]
@@ -332,27 +333,45 @@ def apply_swipe_changes(history: DataFrame, changed: DataFrame) -> DataFrame:
     return history.select(*SWIPE_COLUMNS).join(last.select("id"), "id", "left_anti").unionByName(upserts)
 
 
+SWIPE_ROW = (
+    "id bigint, door_id int, door_status string, event_type int, employee_sys_no string, "
+    "card_no string, reader_sn string, verify_mode string, remark string, event_date timestamp"
+)
+DOOR_ROW = "door_id int, door_name string, site_code string, is_perimeter boolean, created_at timestamp"
+POSITION = "struct(log_offset, row_index) as position"
+
+
+def swipe_merges(change_log: DataFrame) -> DataFrame:
+    """The log's inserts, updates and deletes of swipe rows, as a keyed table takes them."""
+    changed = changes(change_log, decode.SWIPE_TABLE, MIRRORED_OPS, "id")
+    deleted = (F.col("op") == "DELETE").alias("deleted")
+    return changed.select(F.col("id").cast("long").alias("id"), F.expr(POSITION), deleted, *swipe_values(F.col("image")))
+
+
+def door_merges(change_log: DataFrame) -> DataFrame:
+    """The log's door names, as a keyed table takes them."""
+    changed = changes(change_log, decode.DOOR_TABLE, ["INSERT", "UPDATE"], "door_id")
+    return changed.select("door_id", F.expr(POSITION), F.lit(False).alias("deleted"), F.col("image")["door_name"].alias("door_name"))
+
+
+def _mirror(spark: SparkSession, base: str, job: str, row: str, key: str, snapshot: DataFrame, merges) -> DataFrame:
+    """Merge what the log holds beyond the last run into the table of ``job``, which starts as ``snapshot``."""
+    table = KeyedTable(spark, job_dir(spark, job, base), key, row)
+    if not table.state()["version"]:
+        table.load(snapshot.select(*table.schema.names))
+    log, read = _log(spark, base), table.state()["notes"].get("read", -1)
+    newest = log.agg(F.max("log_offset")).first()[0]
+    if newest is not None and newest > read:
+        table.merge(merges(log.where(F.col("log_offset") > read)), {"read": newest})
+    return table.rows()
+
+
 def swipe_table_mirror(spark: SparkSession, base: str) -> DataFrame:
-    """The swipe snapshot brought up to date with the log's inserts, updates and deletes."""
-    return apply_swipe_changes(
-        tables.swipe_history(spark, base), swipe_changes(_log(spark, base))
-    )
+    """The swipe table, kept from run to run, after the log's inserts, updates and deletes."""
+    history = tables.swipe_history(spark, base)
+    return _mirror(spark, base, "swipe_table_mirror", SWIPE_ROW, "id", history, swipe_merges)
 
 
 def door_table_mirror(spark: SparkSession, base: str) -> DataFrame:
-    """The door table with the log's door inserts and updates applied."""
-    doors = tables.doors(spark, base)
-    latest = last_changes(
-        changes(_log(spark, base), decode.DOOR_TABLE, ["INSERT", "UPDATE"], "door_id"), "door_id"
-    )
-    names = latest.select(
-        "door_id", F.col("image")["door_name"].alias("_new_name"), F.lit(True).alias("_changed")
-    )
-    merged = doors.join(names, "door_id", "full_outer")
-    return merged.select(
-        "door_id",
-        F.when(F.col("_changed"), F.col("_new_name")).otherwise(F.col("door_name")).alias("door_name"),
-        "site_code",
-        "is_perimeter",
-        "created_at",
-    )
+    """The door table, kept from run to run, with the names that the log gives doors."""
+    return _mirror(spark, base, "door_table_mirror", DOOR_ROW, "door_id", tables.doors(spark, base), door_merges)

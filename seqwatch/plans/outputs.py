@@ -9,6 +9,8 @@ a notification or an event.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,10 @@ def merge_by_key(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[
     new = rows
     # An interrupted first write leaves a folder without rows; the given schema makes it readable.
     if storage.path_exists(spark, path):
-        new = rows.join(spark.read.schema(rows.schema).parquet(path).select(*key), key, "left_anti")
+        stored = spark.read.schema(rows.schema).parquet(path).select(*(F.col(k).alias(f"stored_{k}") for k in key))
+        # A null in the key, as in a refused message's row number, is a value like others.
+        same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"stored_{k}")) for k in key))
+        new = rows.join(stored, same, "left_anti")
     new.select(*rows.columns).write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -32,7 +32,7 @@ def shared_root(spark: SparkSession) -> str:
 #: Layout version of job folders. A stream checkpoint only resumes the plan
 #: that wrote it, so a release that changes a job's plan bumps this and its
 #: jobs start new folders instead of failing on the old checkpoints.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
@@ -41,14 +41,53 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{shared_root(spark)}/seqwatch/v{LAYOUT_VERSION}/{job}/{tag}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """``path`` as a Hadoop path, and its file system (local, HDFS or object store)."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """True when ``path`` exists on its file system."""
+    jpath, fs = file_system(spark, path)
     return fs.exists(jpath)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if it doesn't exist."""
+    jpath, fs = file_system(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    jpath, fs = file_system(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears complete or not at all."""
+    folder, name = path.rsplit("/", 1)
+    draft, fs = file_system(spark, f"{folder}/.{name}.draft")
+    stream = fs.create(draft, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    final, _ = file_system(spark, path)
+    if not fs.rename(draft, final):
+        raise RuntimeError(f"{path} exists already: another job writes here")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller made itself."""
+    jpath, fs = file_system(spark, path)
+    fs.delete(jpath, True)
+
+
 def materialize(df):
     """Write ``df`` once to the shared checkpoint folder and read it back.
 

@@ -19,7 +19,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from seqwatch import storage
+from seqwatch.keyed_table import KeyedTable
 from seqwatch.functions import render
+from seqwatch.functions.time import utc_hour
 from seqwatch.operators import access, decode
 from seqwatch.operators.access import KEY, TIME
 from seqwatch.operators.lookup import with_doors
@@ -263,7 +265,7 @@ def stream_reject_counts(spark: SparkSession, base: str, max_files: int | None =
     def process(batch: DataFrame, batch_id: int) -> None:
         msgs = decode.messages(ledger.unread(batch, batch_id, LOG_KEY))
         once = decode.outcomes_of(msgs).dropDuplicates(["log_offset", "row_index", "state"])
-        hour = F.date_trunc("hour", "kafka_ts").alias("hour")
+        hour = utc_hour(F.col("kafka_ts")).alias("hour")
         ledger.emit("counts", batch_id, once.groupBy(hour, "state").agg(F.count("*").alias("n")))
         ledger.commit(batch_id, {})
 
@@ -275,18 +277,19 @@ def stream_reject_counts(spark: SparkSession, base: str, max_files: int | None =
 
 
 def stream_swipe_table_mirror(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
-    """Keep the swipe table current from the change-log stream (each position once)."""
+    """Keep the swipe table current: each micro-batch of the change log is merged into it."""
     root = _root(spark, "stream_swipe_table_mirror", base)
-    ledger = Ledger(spark, f"{root}/ledger")
+    table = KeyedTable(spark, f"{root}/table", "id", cl.SWIPE_ROW)
+    if not table.state()["version"]:
+        table.load(tables.swipe_history(spark, base).select(*table.schema.names))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ledger.emit("changes", batch_id, cl.swipe_changes(ledger.unread(batch, batch_id, LOG_KEY)))
-        ledger.commit(batch_id, {})
+        # A batch that was merged before the stream stopped comes again with its number.
+        if table.state()["notes"].get("batch", -1) < batch_id:
+            table.merge(cl.swipe_merges(batch), {"batch": batch_id})
 
     run_stream(table_stream(spark, base, "change_log", max_files), process, f"{root}/checkpoint")
-    schema = cl.swipe_changes(_log_shape(spark, base)).schema
-    changes = ledger.output("changes", schema)
-    return cl.apply_swipe_changes(tables.swipe_history(spark, base), changes)
+    return table.rows()
 
 
 def stream_history_and_log_timeouts(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
@@ -334,6 +337,8 @@ def stream_history_and_log_timeouts(spark: SparkSession, base: str, max_files: i
     return matcher.output("alerts", schema)
 
 
+#: Lines of a micro-batch that the console shows; all of them are stored.
+SHOWN_LINES = 1000
 #: Steps between two micro-batches that are left for ticks of the clock.
 TICKS = 1 << 20
 #: Seconds that a message may be under way before the quiet clock passes it.
@@ -350,8 +355,10 @@ class ArrivalAlerts:
     """
 
     def __init__(self, spark: SparkSession, root: str, within: float, first_only: bool = False):
-        spec = _log_spec(outputs=(), delay=None, within=within, order=[TIME, "log_offset", "row_index"])
-        spec.fields = [*spec.fields, "kafka_partition", "step"]
+        spec = _log_spec(outputs=(), delay=None, within=within, order=[TIME, "log_offset", "row_index", "kafka_partition"])
+        # Every partition of a topic counts its messages by itself.
+        spec.position = [*spec.position, "kafka_partition"]
+        spec.fields = [*spec.fields, "step"]
         self.spark, self.root, self.first_only = spark, root, first_only
         self.matcher = IncrementalMatcher(spark, f"{root}/ledger", spec)
 
@@ -379,13 +386,16 @@ class ArrivalAlerts:
             lines = F.posexplode(_console_lines()).alias("seq", "line")
             return {
                 "emitted": emitted.select(*_ARRIVAL_OUTCOME.fieldNames()),
-                "printed": emitted.select("log_offset", "row_index", lines),
+                "printed": emitted.select(*LOG_KEY, "row_index", lines),
             }
 
         self.matcher.step(events.withColumn("step", F.lit(step).cast("long")), step, extra=extra, now_us=newest)
         printed = self.spark.read.schema("line string").parquet(f"{self.root}/ledger/out/printed/batch={step}")
-        for row in printed.toLocalIterator():
+        lines = printed.take(SHOWN_LINES + 1)
+        for row in lines[:SHOWN_LINES]:
             print(row.line, file=sys.stderr)
+        if len(lines) > SHOWN_LINES:
+            print(f"... {printed.count()} lines in all", file=sys.stderr)
 
     def outcomes(self) -> DataFrame:
         """Every exit that timed out or was matched, once."""
@@ -519,6 +529,6 @@ def topic_tail_ingest(spark: SparkSession, base: str) -> DataFrame:
         read = ingested.groupBy("kafka_partition").agg(F.max("log_offset").alias("read"))
     # One row for each partition of the topic.
     fresh = log.join(F.broadcast(read), "kafka_partition", "left").where("log_offset > coalesce(read, -1)")
-    ledger.emit("ingested", run_id, fresh.dropDuplicates(["log_offset"]).select(*log.columns))
+    ledger.emit("ingested", run_id, fresh.dropDuplicates(list(LOG_KEY)).select(*log.columns))
     ledger.commit(run_id, {})
     return ledger.output("ingested", log.schema)

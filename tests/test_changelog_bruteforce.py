@@ -10,8 +10,8 @@ import pytest
 from seqwatch.plans import changelog
 from tests.helpers import rows_of
 
-INT_TEXT = re.compile(r"^ *[+-]?[0-9]+ *$")
-TIME_TEXT = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+INT_TEXT = re.compile(r" *[+-]?[0-9]+ *\Z")
+TIME_TEXT = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\Z")
 POS = {"id": 0, "door_id": 1, "door_status": 2, "event_type": 3, "employee_sys_no": 4, "datetime": 9}
 
 

@@ -54,6 +54,11 @@ CASES = [
     ("M16", message(rows=[row(event_date="garbage")]), ("bad_time",)),
     ("M17", message(rows=[row(event_date="")]), ("bad_time",)),
     ("M18", message(rows=[row(door_id=" 7")]), ("accepted",)),
+    ("M18b", message(rows=[row(door_id="7\n")]), ("bad_int",)),
+    ("M20", message(data=json.dumps([BASE_ROW])), ("no_rows",)),
+    ("M21", message(rows=[json.dumps(BASE_ROW), row()]), ("accepted",)),
+    ("M22", message(rows=[[BASE_ROW], 5, row()]), ("accepted",)),
+    ("M23", message()[:-1] + ', "type": "INSERT"}', ("accepted",)),
     ("M19", message(rows=[row(door_status=None)]), ("accepted",)),
 ]
 
@@ -108,3 +113,11 @@ def test_first_row_only(spark):
     )
     assert decode.decode_events(log, first_only=True).count() == 0
     assert [r.id for r in decode.decode_events(log).collect()] == [3]
+
+
+def test_first_element_that_is_no_object(spark):
+    log = spark.createDataFrame(
+        [(0, 0, None, message(rows=[5, row()])), (1, 0, None, message(rows=[None, row(id="3")]))],
+        "log_offset long, kafka_partition int, kafka_ts timestamp, value string",
+    )
+    assert [r.id for r in decode.decode_events(log, first_only=True).collect()] == [3]

@@ -11,7 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from seqwatch.plans import outputs
+from seqwatch import storage
+from seqwatch.plans import changelog, outputs
 from seqwatch.plans import swipes as sw
 from seqwatch.sources.stream import folder_stream
 from seqwatch.streaming import jobs
@@ -98,6 +99,15 @@ def test_idle_alerts_are_not_withdrawn(spark, tmp_path):
         assert sorted(r.id for r in jobs.idle_stream_timeouts(spark, str(tmp_path)).collect()) == [1, 3]
 
 
+def test_partitions_that_count_alike(spark, tmp_path):
+    """Two messages with one offset, in two partitions, are two messages."""
+    land(f"{tmp_path}/change_log.parquet", [(4, 0, 0, swipe(1, "2")), (4, 1, 0, swipe(2, "2", "E02"))], 0)
+    found = jobs.live_alert_job(spark, str(tmp_path)).collect()
+    assert sorted((r.kafka_partition, r.log_offset, r.id, r.outcome) for r in found) == [
+        (0, 4, 1, "timed_out"), (1, 4, 2, "timed_out")
+    ]
+
+
 def test_live_service_alerts_on_a_quiet_topic(spark, tmp_path):
     inbox = f"{tmp_path}/inbox"
     land(f"{inbox}/0.parquet", [(1, 0, 0, swipe(1, "2"))], 0)
@@ -153,3 +163,10 @@ def test_each_absence_counts_once(spark, tmp_path):
     write_swipes(tmp_path, [("E01", s, m) for s, m in times])
     [found] = sw.time_outside_daily(spark, str(tmp_path)).collect()
     assert (found.trips, found.outside_seconds, found.longest_seconds) == (2, 40 * 60, 30 * 60)
+
+
+def test_reruns_add_nothing_to_the_quarantine(spark, sample):
+    for _ in range(3):
+        outputs.decoded_events_table(spark, sample)
+    stored = spark.read.parquet(f"{storage.job_dir(spark, 'decoded_events', sample)}/quarantine")
+    assert rows_of(stored.select("log_offset", "row_index", "reason")) == rows_of(changelog.cdc_rejects(spark, sample))
