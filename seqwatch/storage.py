@@ -82,6 +82,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise RuntimeError(f"{path} exists already: another job writes here")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless it exists."""
+    jpath, fs = file_system(spark, path)
+    fs.mkdirs(jpath)
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a file or folder that the caller made itself."""
     jpath, fs = file_system(spark, path)

@@ -16,7 +16,6 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from seqwatch import storage
 from seqwatch.keyed_table import KeyedTable
@@ -30,7 +29,8 @@ from seqwatch.plans.outputs import alert_id
 from seqwatch.sources import tables
 from seqwatch.sources.stream import table_stream
 from seqwatch.streaming.ledger import Ledger
-from seqwatch.streaming.matcher import OUTCOME_SCHEMA, IncrementalMatcher, MatchSpec, run_stream, start_stream
+from seqwatch.streaming.live import SHOWN_LINES, TRANSIT_SECONDS, LiveAlerts
+from seqwatch.streaming.matcher import OUTCOME_SCHEMA, IncrementalMatcher, MatchSpec, run_stream
 
 #: Lateness allowance of the continuous alert jobs (48 hours) and of the late-row report.
 STREAM_DELAY_SECONDS = 48 * 3600
@@ -337,12 +337,8 @@ def stream_history_and_log_timeouts(spark: SparkSession, base: str, max_files: i
     return matcher.output("alerts", schema)
 
 
-#: Lines of a micro-batch that the console shows; all of them are stored.
-SHOWN_LINES = 1000
 #: Steps between two micro-batches that are left for ticks of the clock.
 TICKS = 1 << 20
-#: Seconds that a message may be under way before the quiet clock passes it.
-TRANSIT_SECONDS = 10
 
 
 class ArrivalAlerts:
@@ -443,31 +439,14 @@ def idle_stream_timeouts(spark: SparkSession, base: str, max_files: int | None =
     return job.outcomes().where("outcome = 'timed_out'").drop("kafka_partition")
 
 
-def start_live_alerts(
-    spark: SparkSession, topic: DataFrame, root: str, every: str = "10 seconds"
-) -> tuple[ArrivalAlerts, StreamingQuery]:
-    """Start the alert service on a live topic; it runs until the query is stopped.
-
-    ``topic`` has the columns of ``kafka_change_log``. A clock stream beside it
-    wakes the job while no messages arrive. A restart with the same ``root``
-    resumes every partition where it stopped.
-    """
-    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in topic.schema]
-    clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load().select(*nothing)
-    job = ArrivalAlerts(spark, root, access.REQUIRED_BOUND_SECONDS)
-    return job, start_stream(topic.unionByName(clock), job.process, f"{root}/checkpoint", processingTime=every)
-
-
 def live_alert_job(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """The alert service run over a stored log and the quiet time after it.
 
     Every exit ends as timed out or matched within 90 minutes of arrival time,
     or is dropped when another swipe comes between.
     """
-    root = _root(spark, "live_alert_job", base)
-    job = ArrivalAlerts(spark, root, access.REQUIRED_BOUND_SECONDS)
-    run_stream(table_stream(spark, base, "change_log", max_files), job.process, f"{root}/checkpoint")
-    job.tick(_log_shape(spark, base))
+    job = LiveAlerts(spark, table_stream(spark, base, "change_log", max_files), _root(spark, "live_alert_job", base))
+    job.run_available()
     return job.outcomes()
 
 

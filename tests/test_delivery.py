@@ -15,7 +15,7 @@ from seqwatch import storage
 from seqwatch.plans import changelog, outputs
 from seqwatch.plans import swipes as sw
 from seqwatch.sources.stream import folder_stream
-from seqwatch.streaming import jobs
+from seqwatch.streaming import jobs, live
 from tests.helpers import rows_of
 from tests.test_decode_cases import message, row
 
@@ -112,7 +112,7 @@ def test_live_service_alerts_on_a_quiet_topic(spark, tmp_path):
     inbox = f"{tmp_path}/inbox"
     land(f"{inbox}/0.parquet", [(1, 0, 0, swipe(1, "2"))], 0)
     topic = folder_stream(spark, inbox, spark.read.parquet(inbox).schema)
-    job, query = jobs.start_live_alerts(spark, topic, f"{tmp_path}/job", every="1 second")
+    job, query = live.start_live_alerts(spark, topic, f"{tmp_path}/job", every="1 second")
     try:
         until = time.time() + 120
         while not job.outcomes().count() and time.time() < until and query.isActive:
@@ -123,6 +123,29 @@ def test_live_service_alerts_on_a_quiet_topic(spark, tmp_path):
         query.stop()
 
 
+def test_live_alerts_in_one_batch_or_many(spark, tmp_path):
+    """Ties in arrival time, redelivered messages and a restart between deliveries change nothing."""
+    first = [
+        (1, 0, 0, swipe(1, "2")),
+        (1, 1, 0, swipe(2, "2", "E02")),
+        (2, 0, 60, swipe(3, "1")),
+        (2, 1, 60, swipe(4, "0", "E02")),
+        (3, 0, 60, swipe(5, "2")),
+        (4, 0, 60, "{broken"),
+        (3, 1, 5460, swipe(6, "1")),  # exactly at the deadline of swipe 5
+        (4, 1, 5470, swipe(7, "2", "E03")),
+    ]
+    later = [(5, 0, 5470, swipe(8, "1", "E03")), first[0], first[4], (6, 0, 5480, swipe(9, "2", "E03"))]
+    land(f"{tmp_path}/once/change_log.parquet", first + later, 0)
+    for k, m in enumerate(first + later):
+        land(f"{tmp_path}/many/change_log-{k:02d}.parquet", [m], k)
+    expected = [(1, "matched"), (5, "timed_out"), (7, "matched"), (9, "timed_out")]
+    for folder in ("once", "many"):
+        for _ in range(2):
+            found = jobs.live_alert_job(spark, f"{tmp_path}/{folder}", max_files=1).collect()
+            assert sorted((r.id, r.outcome) for r in found) == expected
+
+
 def test_topic_tail_keeps_a_position_for_each_partition(spark, tmp_path):
     path = f"{tmp_path}/change_log.parquet"
     first = [(5, 0, 0, "a"), (6, 0, 0, "b"), (1, 1, 0, "c"), (2, 1, 0, "d")]
