@@ -16,7 +16,7 @@ from seqwatch.operators.ordered import SLICE_ROWS, with_next
 from seqwatch.operators.sequence import TIMED_OUT
 from seqwatch.plans import changelog, swipes
 from seqwatch.sources import tables
-from seqwatch.storage import materialize
+from seqwatch.storage import materialize, spread
 
 LEAST_EXITS = 3
 ESCALATION_ALERTS, ESCALATION_SECONDS = 3, 7 * 86_400
@@ -81,52 +81,51 @@ def alerts_with_past_doors(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def _is_object(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
+
+
 def _json_type(value: Column) -> Column:
     """JSON type of a variant."""
-    kind = F.schema_of_variant(value)
+    scalar = F.schema_of_variant(value)
     return (
-        F.when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind == "VOID", "null")
+        F.when(_is_object(value), "object")
+        .when(F.try_variant_get(value, "$", "array<variant>").isNotNull(), "array")
+        .when(scalar == "STRING", "string")
+        .when(scalar == "BOOLEAN", "boolean")
+        .when(scalar == "VOID", "null")
         .otherwise("number")
     )
 
 
-def _keys(level: str, text: Column, value: Column) -> Column:
-    """Keys of one object with their types and places; text gives the order, the variant the types."""
-    fields = F.try_variant_get(value, "$", "map<string,variant>")
-    return F.transform(
-        F.json_object_keys(text),
-        lambda key, at: F.struct(F.lit(level).alias("level"), key.alias("key"), _json_type(fields[key]).alias("json_type"), at.alias("at")),
-    )
+def _once(**columns: Column) -> Column:
+    """Columns that Spark computes here and doesn't repeat in each later expression."""
+    return F.inline(F.array(F.struct(*(c.alias(name) for name, c in columns.items()))))
 
 
 def message_schema_report(spark: SparkSession, base: str) -> DataFrame:
     """Keys, JSON types and key positions in each table's messages per day.
 
+    The text of an object gives the order of its keys, a variant their types.
     Messages in which an object repeats a key are left out.
     """
-    log = tables.change_log(spark, base)
-    parsed = log.select(
-        "log_offset", "kafka_ts", "value",
-        F.inline(F.array(F.struct(cdc.parse_envelope(F.col("value")).alias("env"), F.try_parse_json("value").alias("message")))),
-    ).where(cdc.is_object(F.col("env")) & F.col("message").isNotNull())
-    elements = F.try_variant_get("message", "$.data", "array<variant>")
-    objects = F.filter(
-        F.arrays_zip(F.col("env")["data"].alias("text"), elements.alias("value")),
-        lambda e: F.try_variant_get(e["value"], "$", "map<string,variant>").isNotNull(),
+    log = spread(tables.change_log(spark, base)).withColumn("day", utc_day(F.col("kafka_ts")))
+    parsed = log.select("log_offset", "day", "value", _once(env=cdc.parse_envelope(F.col("value")), message=F.try_parse_json("value")))
+    parsed = parsed.where(cdc.is_object(F.col("env")) & F.col("message").isNotNull())
+    whole = F.array(F.struct(F.lit("message").alias("level"), F.col("value").alias("text"), F.col("message").alias("object")))
+    elements = F.coalesce(F.try_variant_get("message", "$.data", "array<variant>"), F.array())
+    texts = F.coalesce(F.col("env")["data"], F.array())
+    rows = F.zip_with(texts, elements, lambda text, e: F.struct(F.lit("row").alias("level"), text.alias("text"), e.alias("object")))
+    objects = parsed.select("log_offset", "day", F.col("env.table").alias("table_name"), F.posexplode(F.concat(whole, rows)).alias("nth", "found"))
+    objects = objects.where(_is_object(F.col("found.object"))).select(
+        "log_offset", "day", "table_name", "nth", "found.level",
+        _once(keys=F.json_object_keys("found.text"), fields=F.try_variant_get("found.object", "$", "map<string,variant>")),
     )
-    rows = F.flatten(F.transform(objects, lambda e: _keys("row", e["text"], e["value"])))
-    found = F.concat(_keys("message", F.col("value"), F.col("message")), F.coalesce(rows, F.array()))
+    kinds = F.transform("keys", lambda key, at: F.struct(key.alias("key"), _json_type(F.col("fields")[key]).alias("json_type"), at.alias("at")))
     # Redelivered messages are dropped once they are reduced to their keys.
-    keys = parsed.select("log_offset", utc_day(F.col("kafka_ts")).alias("day"), F.col("env.table").alias("table_name"), found.alias("keys"))
-    return (
-        keys.dropDuplicates(["log_offset"])
-        .select("day", "table_name", F.inline("keys"))
-        .groupBy("day", "table_name", "level", "key", "json_type")
-        .agg(F.count("*").alias("n"), F.min("at").alias("first_position"), F.max("at").alias("last_position"))
+    kinds = objects.select("log_offset", "nth", "day", "table_name", "level", kinds.alias("kinds")).dropDuplicates(["log_offset", "nth"])
+    return kinds.select("day", "table_name", "level", F.inline("kinds")).groupBy("day", "table_name", "level", "key", "json_type").agg(
+        F.count("*").alias("n"), F.min("at").alias("first_position"), F.max("at").alias("last_position")
     )
 
 
