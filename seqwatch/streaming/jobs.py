@@ -10,6 +10,7 @@ so a rerun resumes instead of starting over and never emits a row twice.
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 import time
 
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 from seqwatch import storage
 from seqwatch.keyed_table import KeyedTable
 from seqwatch.functions import render
-from seqwatch.functions.time import utc_hour
+from seqwatch.functions.time import utc_day, utc_hour
 from seqwatch.operators import access, decode
 from seqwatch.operators.access import KEY, TIME
 from seqwatch.operators.lookup import with_doors
@@ -35,6 +36,7 @@ from seqwatch.streaming.matcher import OUTCOME_SCHEMA, IncrementalMatcher, Match
 #: Lateness allowance of the continuous alert jobs (48 hours) and of the late-row report.
 STREAM_DELAY_SECONDS = 48 * 3600
 LATE_REPORT_DELAY_SECONDS = 600
+_DAY_US = 86_400_000_000
 #: What names a message of the change log.
 LOG_KEY = ("kafka_partition", "log_offset")
 
@@ -490,6 +492,39 @@ def incremental_alert_merge(spark: SparkSession, base: str) -> DataFrame:
     return incremental_alert_run(spark, base, root)
 
 
+#: A day's swipes may come in so much later than its newest one.
+REPORT_DELAY_SECONDS = 24 * 3600
+_REPORT = "day date, messages bigint, refused bigint, swipes bigint, late bigint, alerts bigint, matches bigint"
+
+
+def alert_service_report(spark: SparkSession, base: str) -> DataFrame:
+    """What each day's messages brought: refusals, late swipes, alerts and matches.
+
+    Every call handles the days that the log has beyond the last one handled.
+    A day is a batch, which counts its rows while it writes them.
+    """
+    spec = _log_spec(outputs=("alerts", "matches", "late"), delay=REPORT_DELAY_SECONDS)
+    spec.late_by = "run"
+    matcher = IncrementalMatcher(spark, _root(spark, "alert_service_report", base), spec)
+    log, last = tables.change_log(spark, base), matcher.ledger.latest()
+    number = F.unix_date(utc_day(F.col("kafka_ts")))
+    days = [r.day for r in log.select(number.alias("day")).distinct().collect()]
+    for day in sorted(d for d in days if last is None or d > last):
+        within = F.unix_micros("kafka_ts").between(day * _DAY_US, (day + 1) * _DAY_US - 1)
+        msgs = decode.messages(log.where(within)).persist()
+        messages = msgs.select("log_offset").distinct().count()
+        refused = matcher.ledger.emit("quarantine", day, decode.rejects_of(msgs))
+
+        def report(counts: dict[str, int], day=day, messages=messages, refused=refused) -> DataFrame:
+            date = dt.date(1970, 1, 1) + dt.timedelta(days=day)
+            found = [counts.get(c, 0) for c in ("swipes", "late", "alerts", "matches")]
+            return spark.createDataFrame([(date, messages, refused, *found)], _REPORT)
+
+        matcher.step(decode.events_of(msgs, dedupe=False), day, report=report)
+        msgs.unpersist()
+    return matcher.output("report", T.StructType.fromDDL(_REPORT))
+
+
 def topic_tail_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Tail the change log: start at its newest messages, later resume where the last call ended.
 

@@ -13,6 +13,11 @@ the batch runs again, so a batch retried after a lost executor or a restart
 replaces its own earlier attempt: outputs stay exactly-once. Folders live
 under the session's shared checkpoint folder.
 
+Every ``FAN`` output folders are merged into one pack, and so are every ``FAN``
+packs of a size. A reader thus opens few folders however many batches ran. A
+pack counts once it is complete; until then, and if the merge breaks off, the
+folders it was to replace do.
+
 ``out/read`` holds the keys of all rows read so far. Redelivered rows are
 recognised by it, in whatever order files and partitions arrive.
 """
@@ -24,9 +29,14 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from seqwatch import storage
+
+
+#: Folders that are merged into one.
+FAN = 32
 
 
 class Ledger:
@@ -36,6 +46,8 @@ class Ledger:
         self._committed: list[int] | None = None
         self._meta: dict[int, dict] = {}
         self._written: dict[str, int] = {}
+        self._emitted: dict[str, set[str]] = {}  # output folders that this run wrote, by output
+        self._replaced: dict[str, list[str]] = {}  # those of them that a pack stands for
 
     # -- file system -------------------------------------------------------
     def _fs(self, path: str):
@@ -114,6 +126,8 @@ class Ledger:
         if self._committed is not None and batch_id not in self._committed:
             self._committed = sorted(self._committed + [batch_id])
         self._drop_superseded(batch_id)
+        for name in self._emitted:
+            self._pack(name, batch_id)
 
     def _drop_superseded(self, batch_id: int) -> None:
         """Remove state tables that this run wrote and no later batch or retry reads."""
@@ -150,8 +164,51 @@ class Ledger:
         return rows
 
     # -- outputs -----------------------------------------------------------
-    def emit(self, name: str, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/out/{name}/batch={batch_id}")
+    def emit(self, name: str, batch_id: int, df: DataFrame) -> int:
+        """Write a batch's rows and return how many there are."""
+        counted = Observation()
+        folder = f"batch={batch_id}"
+        df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{self.root}/out/{name}/{folder}")
+        self._emitted.setdefault(name, set()).add(folder)
+        return counted.get["rows"]
+
+    def _folders(self, name: str, last: int) -> list[tuple[int, int, int, str]]:
+        """Folders that together hold the rows of all batches up to ``last``: first and last batch, level, name."""
+        found = []
+        for folder in storage.names_in(self.spark, f"{self.root}/out/{name}"):
+            kind, _, numbers = folder.partition("=")
+            if kind == "batch":
+                found.append((int(numbers), int(numbers), 0, folder))
+            elif kind == "pack" and self.exists(f"{self.root}/out/{name}/{folder}/_SUCCESS"):
+                level, first, until = map(int, numbers.split("_"))
+                found.append((first, until, level, folder))
+        valid, covered = [], -1
+        for first, until, level, folder in sorted(found, key=lambda f: (f[0], -f[1], -f[2])):
+            if covered < first and until <= last:
+                valid.append((first, until, level, folder))
+                covered = until
+        return valid
+
+    def _pack(self, name: str, batch_id: int) -> None:
+        """Merge the oldest folders of a level if there are enough; the batch at hand may still run again."""
+        last = self.previous(batch_id)
+        if last is None:
+            return
+        valid = self._folders(name, last)
+        for level in sorted({f[2] for f in valid}):
+            alike = [f for f in valid if f[2] == level][:FAN]
+            if len(alike) < FAN:
+                continue
+            root = f"{self.root}/out/{name}"
+            pack = f"pack={level + 1}_{alike[0][0]}_{alike[-1][1]}"
+            rows = self.spark.read.parquet(*(f"{root}/{f[3]}" for f in alike))
+            rows.hint("rebalance").write.mode("overwrite").parquet(f"{root}/{pack}")
+            # What the pack before replaced goes now, so that readers had time to finish.
+            for folder in self._replaced.pop(name, ()):
+                storage.remove(self.spark, f"{root}/{folder}")
+            self._replaced[name] = [f[3] for f in alike if f[3] in self._emitted[name]]
+            self._emitted[name] = self._emitted[name].difference(self._replaced[name]) | {pack}
+            break
 
     def output(self, name: str, schema, before: int | None = None) -> DataFrame:
         """All rows emitted under ``name`` by committed batches, or by those before a given one.
@@ -159,9 +216,7 @@ class Ledger:
         Batches are committed in order, so only rows after the latest commit are left out.
         """
         last = self.latest() if before is None else self.previous(before)
-        path = f"{self.root}/out/{name}"
-        if last is None or not self.exists(path):
+        folders = [] if last is None else self._folders(name, last)
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        stored = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-        df = self.spark.read.schema(stored).option("basePath", path).parquet(path)
-        return df.filter(F.col("batch") <= last).drop("batch")
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/out/{name}/{f[3]}" for f in folders))

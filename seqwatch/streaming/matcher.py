@@ -99,12 +99,15 @@ class IncrementalMatcher:
         check_late: bool = True,
         extra: Callable[[DataFrame], dict[str, DataFrame]] | None = None,
         now_us: int | None = None,
+        report: Callable[[dict[str, int]], DataFrame] | None = None,
     ) -> None:
         """Process new ``rows``, each position once, as step ``batch_id``.
 
         ``extra`` receives the matched candidates and returns more outputs to
         emit. ``now_us`` is a time that the clock has reached whatever ``rows``
         hold: that of a refused message, or the wall clock while none arrive.
+        ``report`` makes a row of the step's counts: those of its outputs and
+        of the ``swipes`` read.
         """
         spec = self.spec
         prev = self.ledger.previous(batch_id)
@@ -116,6 +119,7 @@ class IncrementalMatcher:
             agg = rows.agg(
                 F.max(F.unix_micros(F.col(TIME))).alias("m"),
                 F.max(F.col(spec.position[0])).alias("pos"),
+                F.count("*").alias("swipes"),
             ).first()
             m_new = max([v for v in (m_prev, agg["m"], now_us) if v is not None], default=None)
             pos_new = max([v for v in (pos_prev, agg["pos"]) if v is not None], default=None)
@@ -134,8 +138,9 @@ class IncrementalMatcher:
                 new_buffer = combined
             if "late" in spec.outputs and late is not None:
                 outs["late"] = late
-            for name, df in outs.items():
-                self.ledger.emit(name, batch_id, df)
+            counts = {"swipes": agg["swipes"]} | {name: self.ledger.emit(name, batch_id, df) for name, df in outs.items()}
+            if report:
+                self.ledger.emit("report", batch_id, report(counts))
             for held in self._held:
                 held.unpersist()
             self._held.clear()
@@ -154,7 +159,7 @@ class IncrementalMatcher:
             if h_prev is None:
                 return rows, None
             is_late = t_us <= F.lit(h_prev)
-            return rows.filter(~is_late), None
+            return rows.filter(~is_late), rows.filter(is_late)
         ranked = prior_max(rows, spec.position, TIME, "_m_before")
         m_before = F.greatest(F.col("_m_before"), F.lit(m_prev).cast("long"))
         flagged = ranked.withColumn("_m_before", m_before)

@@ -15,7 +15,7 @@ import pytest
 
 from seqwatch.plans import changelog
 from seqwatch.streaming import jobs
-from tests.helpers import rows_of
+from tests.helpers import norm, rows_of
 
 W = dt.timedelta(minutes=90)
 D48 = dt.timedelta(hours=48)
@@ -268,3 +268,41 @@ def test_stream_history_and_log_timeouts(spark, sample):
     got = sorted((r.id, r.source) for r in jobs.stream_history_and_log_timeouts(spark, base, max_files=1).collect())
     assert got == expected
 
+
+
+def _daily_report(events, rejects, messages):
+    """The service's report by going through the days one after the other."""
+    second, known, state = dt.timedelta(seconds=1), [], {}
+    found, newest, horizon = [], None, None
+    for day in sorted({norm(r.kafka_ts).date() for r in messages.values()}):
+        offsets = {o for o, r in messages.items() if norm(r.kafka_ts).date() == day}
+        rows = [e for e in events if e.log_offset in offsets]
+        late = [e for e in rows if horizon is not None and norm(e.event_time) <= horizon]
+        known += [e for e in rows if e not in late]
+        newest = max([norm(e.event_time) for e in rows] + ([newest] if newest else []), default=None)
+        horizon = newest - 86400 * second if newest else None
+        persons, alerts, matches = {}, 0, 0
+        for e in known:
+            persons.setdefault(e.employee_sys_no, []).append((norm(e.event_time), e.id, e.log_offset, e.row_index, e.door_status))
+        for person in persons.values():
+            person.sort(key=lambda s: s[:4])
+            for swipe, after in zip(person, [*person[1:], None]):
+                due = swipe[0] + 5400 * second
+                if swipe[4] != "2" or swipe[2:4] in state:
+                    continue
+                if after and after[0] < due:
+                    if after[4] == "1" and after[0] <= horizon:
+                        state[swipe[2:4]] = True
+                        matches += 1
+                elif due <= horizon:
+                    state[swipe[2:4]] = True
+                    alerts += 1
+        found.append((day, len(offsets), sum(r.log_offset in offsets for r in rejects), len(rows), len(late), alerts, matches))
+    return found
+
+
+def test_alert_service_report(spark, sample):
+    messages = {r.log_offset: r for r in spark.read.parquet(f"{sample}/change_log.parquet").collect()}
+    expected = _daily_report(changelog.cdc_events(spark, sample).collect(), changelog.cdc_rejects(spark, sample).collect(), messages)
+    for _ in range(2):
+        assert rows_of(jobs.alert_service_report(spark, sample)) == sorted(expected, key=repr)
