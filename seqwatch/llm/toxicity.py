@@ -5,6 +5,9 @@ sentence gets a probability from its words; a document is toxic unless all its
 sentences are clean (noisy-or). The words' weights are learned from document
 labels through that rule, so that the blame falls on the sentences which
 toxic documents have and clean ones lack.
+
+A sentence without evidence counts the less the more sentences its document
+has. Neutral texts thus score alike at every length.
 """
 
 from __future__ import annotations
@@ -19,8 +22,8 @@ from seqwatch.llm.scan import scan_texts
 from seqwatch.llm.words import ALNUM, word_hashes
 from seqwatch.sources.tables import read_table
 
-#: The weights are learned from so many labelled documents at most, chosen by a hash of their id, none with more characters than this.
-SAMPLE, LONGEST = 4_000, 20_000
+#: The weights are learned from so many labelled documents at most, chosen by a hash of their id.
+SAMPLE = 3_000
 #: Lengths of the beginnings of a word, in bytes, that count beside the word itself.
 STEMS = (4, 5, 6)
 #: Weights of words that a task keeps before it starts afresh.
@@ -45,9 +48,9 @@ def _features(words: list[bytes]) -> np.ndarray:
     return (hashes >> np.uint64(64 - BITS)).astype(np.int32)
 
 
-def _log_clean(words: np.ndarray, sentence: np.ndarray, weights: np.ndarray, bias: float, n: int) -> np.ndarray:
+def _log_clean(words: np.ndarray, sentence: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
     """Log-probability that each sentence is clean."""
-    return -np.logaddexp(0, np.bincount(sentence, weights[words], n) + bias)
+    return -np.logaddexp(0, np.bincount(sentence, weights[words], len(bias)) + bias)
 
 
 class Examples:
@@ -86,11 +89,12 @@ def learn(texts: list[bytes], toxic: list[int]) -> tuple[np.ndarray, float]:
     if not sum(toxic) or sum(toxic) == len(toxic):
         return weights, float(np.log(share / (1 - share)))
     data = Examples(texts, toxic)
-    n_sentences, n_documents = len(data.documents), len(texts)
-    bias = float(np.log(-np.expm1(np.log1p(-share) * n_documents / n_sentences)))
+    n_documents = len(texts)
+    bias = float(np.log(share))
+    others = np.log(np.bincount(data.documents, minlength=n_documents))[data.documents]
     speed, bias_speed = np.full(1 << BITS, 1e-8), 1e-8
     for _ in range(ROUNDS):
-        clean = _log_clean(data.words, data.sentences, weights, bias, n_sentences)
+        clean = _log_clean(data.words, data.sentences, weights, bias - others)
         whole = np.minimum(np.bincount(data.documents, clean, n_documents), -1e-9)
         # Derivative of the log-likelihood by each document's log-probability of being clean.
         slope = np.where(data.toxic > 0, -np.exp(whole) / -np.expm1(whole), 1.0)
@@ -123,7 +127,7 @@ class Weights(dict):
 def probabilities(text: bytes, weights: Weights, bias: float) -> np.ndarray:
     """Probability that each sentence is toxic."""
     evidence = np.array([sum(map(weights.__getitem__, words)) for words in _sentences(text)])
-    return 1 / (1 + np.exp(-evidence - bias))
+    return 1 / (1 + np.exp(np.log(len(evidence)) - evidence - bias))
 
 
 def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -138,7 +142,7 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).where(~held_out)
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    rows = docs.select("doc_id", "text").where(F.length("text") <= LONGEST).join(F.broadcast(chosen), "doc_id")
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
     rows = rows.dropDuplicates(["doc_id"]).select("text", "toxic").collect()
     texts, toxic = [row.text.encode() for row in rows], [row.toxic for row in rows]
     model = docs.sparkSession.sparkContext.broadcast(learn(texts, toxic))

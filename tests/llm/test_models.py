@@ -97,3 +97,18 @@ def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
     assert toxicity.toxicity(docs, labels).collect() == []
     assert hidden_markov.likelihoods(docs).collect() == []
+
+
+def test_toxicity_of_long_texts(spark):
+    """Neutral sentences add nothing however many there are, and one toxic sentence is found among them."""
+    rng = random.Random(11)
+    plain = [f"word{i}" for i in range(60)]
+    neutral = lambda n: ". ".join(" ".join(rng.choices(plain, k=8)) for _ in range(n)) + ". "
+    texts = [neutral(rng.choice([1, 4, 20, 300])) + ("You vile scum go away. " if i % 3 == 0 else "") for i in range(600)]
+    texts += [neutral(30000), neutral(400) + "you vile scum go away. " + neutral(400), ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(600)], "doc_id bigint, toxic int")
+    scores = {r.doc_id: r for r in toxicity.toxicity(docs, labels).collect()}
+    assert scores[600].score < 0.5 and scores[602].score < 0.5
+    assert (scores[601].predicted, scores[601].sentence) == (1, 400)
+    assert all(r.predicted == (i % 3 == 0) for i, r in scores.items() if i < 600)
