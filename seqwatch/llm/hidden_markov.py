@@ -26,8 +26,8 @@ STATES = 8
 SYMBOLS = 8191
 #: Words whose counts every task knows; the counts of rarer ones are joined.
 TABLE = 1 << 18
-#: Rounds over the sample of so many texts, and over all texts.
-SAMPLE, SAMPLE_ROUNDS, ROUNDS = 1500, 25, 2
+#: Rounds of training, each over all texts.
+ROUNDS = 6
 #: Counted for each word beside what is seen, also for one unknown word.
 PRIOR = 0.1
 #: Tokens in a stretch that a round works on by itself, and in all stretches side by side, which bounds the memory.
@@ -160,15 +160,30 @@ class Model:
         return found
 
 
-def _first_model(texts: list[np.ndarray], end: int) -> Model:
-    """A model fitted to a few texts, from states that differ by chance and seldom change."""
-    rng = np.random.default_rng(1)
-    flat = np.concatenate([np.zeros(0, np.int64), *texts])
-    counts = np.bincount(flat, minlength=SYMBOLS + 1)[:, None] * rng.uniform(0.5, 1.5, (SYMBOLS + 1, STATES))
-    model = Model(np.ones(STATES), np.eye(STATES) * 100 + 1, counts)
-    for _ in range(SAMPLE_ROUNDS if len(flat) else 0):
-        model = Model(*model.expected(flat, end))
-    return model
+def _first_model(counts: np.ndarray) -> Model:
+    """States that seldom change; their words are those of all texts and differ by chance."""
+    spread = np.random.default_rng(1).uniform(0.5, 1.5, (SYMBOLS + 1, STATES))
+    return Model(np.ones(STATES), np.eye(STATES) * 100 + 1, counts[:, None] * spread)
+
+
+def _commonest(counts: DataFrame) -> list[tuple[str, int]]:
+    """Up to ``TABLE`` of the commonest words and their numbers; all words if there aren't more.
+
+    How many words there are of about each frequency tells where to cut, so
+    that no partition sends words which are not among them.
+    """
+    level = F.floor(F.log2("n") * 8)
+    left, lowest, share = TABLE, None, 0.0
+    levels = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level"))
+    for row in levels.collect():  # eight for each doubling of the frequency
+        lowest, share = row["level"], min(1.0, 0.95 * left / row["count"] if row["count"] > left else 1.0)
+        left -= row["count"]
+        if left <= 0:
+            break
+    # Of the last level a share, chosen by hash.
+    chosen = (level > lowest) | ((level == lowest) & (F.pmod(F.xxhash64("word"), F.lit(1 << 20)) < share * (1 << 20)))
+    found = [tuple(row) for row in counts.where(chosen).collect()] if lowest is not None else []
+    return sorted(found, key=lambda word: (-word[1], word[0]))
 
 
 def _round(encoded: DataFrame, model: Model, end: int) -> Model:
@@ -206,14 +221,14 @@ def likelihoods(docs: DataFrame) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
     counts = materialize(_count(docs.where(~held_out)))
     n, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = [tuple(row) for row in counts.orderBy(F.desc("n"), "word").limit(TABLE).collect()]
+    common = _commonest(counts)
     end = next((i for i, (word, _) in enumerate(common[:SYMBOLS]) if word == END), SYMBOLS)
 
     row = F.monotonically_increasing_id()
     encoded = materialize(_encoded(docs, common)).withColumns({"row": row, "held_out": held_out})
     training = encoded.where("not held_out")
-    sample = training.select("symbols").limit(SAMPLE).collect()
-    model = _first_model([np.frombuffer(x.symbols, np.uint16)[:2000].astype(np.int64) for x in sample], end)
+    of_symbols = [c for _, c in common[:SYMBOLS]]
+    model = _first_model(np.array([*of_symbols, *[0] * (SYMBOLS - len(of_symbols)), n - sum(of_symbols)], float))
     for _ in range(ROUNDS if n else 0):
         model = _round(training, model, end)
     shared = docs.sparkSession.sparkContext.broadcast(model)
