@@ -137,8 +137,8 @@ def test_live_alerts_in_one_batch_or_many(spark, tmp_path):
     ]
     later = [(5, 0, 5470, swipe(8, "1", "E03")), first[0], first[4], (6, 0, 5480, swipe(9, "2", "E03"))]
     land(f"{tmp_path}/once/change_log.parquet", first + later, 0)
-    for k, m in enumerate(first + later):
-        land(f"{tmp_path}/many/change_log-{k:02d}.parquet", [m], k)
+    for k in range(0, 12, 3):
+        land(f"{tmp_path}/many/change_log-{k:02d}.parquet", (first + later)[k : k + 3], k)
     expected = [(1, "matched"), (5, "timed_out"), (7, "matched"), (9, "timed_out")]
     for folder in ("once", "many"):
         for _ in range(2):
