@@ -122,3 +122,25 @@ def next_entries(
         slice_rows,
         max_slices,
     )
+
+
+def answered_exits(
+    swipes: DataFrame,
+    within: int | float = REQUIRED_BOUND_SECONDS,
+    order: list[str] | None = None,
+    fields: list[str] | None = None,
+    slice_rows: int = SLICE_ROWS,
+    max_slices: int = MAX_SLICES,
+) -> DataFrame:
+    """Exits with ``n_follow_ups``, the person's entries before the deadline, and the first as ``follow_up``."""
+    return sequence.answered(
+        swipes,
+        [KEY],
+        order or [TIME, "id"],
+        is_exit(),
+        is_entry(),
+        within,
+        fields if fields is not None else SWIPE_FIELDS,
+        slice_rows,
+        max_slices,
+    )

@@ -156,7 +156,7 @@ def _bind(by_name: bool) -> tuple[dict[str, Column], Column]:
 
 
 def typed(
-    imgs: DataFrame, by_name: bool = False, clock: str = "swipe", keep: Sequence[str] = ()
+    imgs: DataFrame, by_name: bool = False, clock: str = "swipe", keep: Sequence[str | Column] = ()
 ) -> DataFrame:
     """Type every image and name the first failed check in ``reason``.
 
@@ -246,15 +246,27 @@ def outcomes_of(msgs: DataFrame, by_name: bool = False, clock: str = "swipe") ->
     non-null image of a kept message. Built as a single pass over ``msgs``
     (no union of two branches), so a stream is read once per micro-batch.
     """
-    objects = F.filter(F.col("images"), lambda x: x["image"].isNotNull())
     kept = F.col("msg_state") == "kept"
+    return typed(_images_and_messages(msgs), by_name, clock, keep=("msg_state",)).select(
+        "log_offset",
+        "kafka_ts",
+        F.when(kept, F.col("row_index")).alias("row_index"),
+        F.when(kept, F.coalesce(F.col("reason"), F.lit("accepted")))
+        .otherwise(F.col("msg_state"))
+        .alias("state"),
+    )
+
+
+def _images_and_messages(msgs: DataFrame) -> DataFrame:
+    """Each image of a kept message, and each other message as a row without an image."""
+    objects = F.filter(F.col("images"), lambda x: x["image"].isNotNull())
     rows = msgs.select(
         "log_offset",
         "kafka_ts",
         F.col("state").alias("msg_state"),
         F.explode_outer(F.when(F.col("state") == "kept", objects)).alias("img"),
-    ).filter(~kept | F.col("img").isNotNull())
-    imgs = rows.select(
+    ).filter((F.col("msg_state") != "kept") | F.col("img").isNotNull())
+    return rows.select(
         "log_offset",
         "kafka_ts",
         "msg_state",
@@ -262,13 +274,14 @@ def outcomes_of(msgs: DataFrame, by_name: bool = False, clock: str = "swipe") ->
         F.col("img.image").alias("image"),
         F.map_values("img.image").alias("values"),
     )
-    return typed(imgs, by_name, clock, keep=("msg_state",)).select(
-        "log_offset",
-        "kafka_ts",
-        F.when(kept, F.col("row_index")).alias("row_index"),
-        F.when(kept, F.coalesce(F.col("reason"), F.lit("accepted")))
-        .otherwise(F.col("msg_state"))
-        .alias("state"),
+
+
+def judged(msgs: DataFrame, by_name: bool = False) -> DataFrame:
+    """Events and refusals in one pass: ``reason`` is null for events, ``image`` is kept for refused images."""
+    rows = typed(_images_and_messages(msgs.filter(F.col("state") != "filtered")), by_name, keep=("msg_state", "image"))
+    reason = F.when(F.col("msg_state") == "kept", F.col("reason")).otherwise(F.col("msg_state"))
+    return rows.withColumn("reason", reason).select(
+        *EVENT_COLUMNS, "reason", F.when(F.col("reason").isNotNull(), F.col("image")).alias("image")
     )
 
 

@@ -93,6 +93,7 @@ def with_next(
     slice_rows: int = SLICE_ROWS,
     max_slices: int = MAX_SLICES,
     distinct_on: Sequence[str] = (),
+    count: str | None = None,
 ) -> DataFrame:
     """Add struct column ``name``: the key's next row after this one.
 
@@ -102,6 +103,9 @@ def with_next(
     ``where`` is true ("next entry after this exit"); otherwise it is the
     immediately following row. Null when there is none.
 
+    ``count`` names one more column, for ``where`` only: how many later rows
+    of the key meet it.
+
     ``distinct_on`` names columns that identify a row when the input holds
     exact copies (redelivered messages). Copies sort next to each other, so
     they are dropped right after the window's own shuffle and sort, instead
@@ -135,18 +139,26 @@ def with_next(
         in_slice = F.min(F.when(where, payload)).over(w)
         head = F.min(F.when(where, payload))
     windowed = sliced.withColumn("_in_slice", in_slice)
+    if count:
+        windowed = windowed.withColumn("_n_in_slice", F.count(F.when(where, 1)).over(w))
 
     # Every hot slice gets a row, also those without a qualifying row, so
     # each can look past itself to the later slices.
-    heads = summary_rows.filter(F.col(_WIDTH).isNotNull()).groupBy(*part).agg(head.alias("_head"))
+    heads = summary_rows.filter(F.col(_WIDTH).isNotNull()).groupBy(*part).agg(
+        head.alias("_head"), *([F.count(F.when(where, 1)).alias("_n_head")] if count else [])
+    )
     later_w = (
         Window.partitionBy(*keys)
         .orderBy(F.col(_SLICE).desc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    later = heads.select(*part, F.min("_head").over(later_w).alias("_later"))
+    sums = [F.sum("_n_head").over(later_w).alias("_n_later")] if count else []
+    later = heads.select(*part, F.min("_head").over(later_w).alias("_later"), *sums)
     # One row per hot slice: bounded by max_slices plus the hot-key count.
     out = windowed.join(F.broadcast(later), part, "left")
+    if count:
+        total = F.col("_n_in_slice") + F.coalesce(F.col("_n_later"), F.lit(0))
+        out = out.withColumn(count, total).drop("_n_in_slice", "_n_later")
     return out.withColumn(name, F.coalesce(F.col("_in_slice"), F.col("_later"))).drop(
         "_in_slice", "_later", _SLICE, _WIDTH
     )

@@ -173,6 +173,44 @@ def overdue(
     return fu.filter(~closed & (F.col("deadline") <= h))
 
 
+def answered(
+    events: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    first: Column,
+    then: Column,
+    within: int | float,
+    fields: Sequence[str] = (),
+    slice_rows: int = SLICE_ROWS,
+    max_slices: int = MAX_SLICES,
+) -> DataFrame:
+    """First-step events with the second-step events that follow before their ``deadline``.
+
+    Adds ``n_follow_ups`` and the first of them as ``follow_up`` (``order`` +
+    ``fields``), null when there is none. ``order`` must tell a key's events
+    apart. No pairs are formed: every candidate sets a mark at its deadline,
+    and the follow-ups after the candidate less those after its mark lie between.
+    """
+    keys, order = list(keys), list(order)
+    flagged = events.withColumns(
+        {"_first": _flag(first), "_then": _flag(then), "deadline": plus_seconds(F.col(order[0]), within)}
+    )
+    # A mark stands before the events of its moment, as an event at the deadline comes too late.
+    marks = F.when(F.col("_first"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    placed = flagged.withColumn("_event", F.explode(marks))
+    placed = placed.withColumn("_at", F.when(F.col("_event"), F.col(order[0])).otherwise(F.col("deadline")))
+    counted = with_next(
+        placed, keys, ["_at", "_event", *order], list(fields), "follow_up", F.col("_event") & F.col("_then"),
+        slice_rows, max_slices, count="_after",
+    ).filter(F.col("_first"))
+    rest = [c for c in events.columns if c not in (*keys, *order)] + ["deadline"]
+    n = F.max("_after") - F.min("_after")
+    found = counted.groupBy(*dict.fromkeys([*keys, *order])).agg(
+        *(F.first(c).alias(c) for c in rest), n.alias("n_follow_ups"), F.min("follow_up").alias("follow_up")
+    )
+    return found.withColumn("follow_up", F.when(F.col("n_follow_ups") > 0, F.col("follow_up").dropFields("_at", "_event")))
+
+
 def strict_chain(
     events: DataFrame,
     keys: Sequence[str],

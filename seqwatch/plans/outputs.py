@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from seqwatch import storage
 from seqwatch.functions import render
+from seqwatch.intake import Intake
 from seqwatch.operators import decode
 from seqwatch.operators.access import KEY
 from seqwatch.plans import swipes
@@ -79,3 +80,11 @@ def decoded_events_table(spark: SparkSession, base: str) -> DataFrame:
     out = merge_by_key(spark, decode.events_of(msgs), f"{root}/events", ["log_offset", "row_index"])
     msgs.unpersist()
     return out
+
+
+def quarantine_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Events table after refused swipes were read again by key name, and those accepted moved over."""
+    intake = Intake(spark, storage.job_dir(spark, "quarantine_replay", base))
+    intake.take_in(tables.change_log(spark, base))
+    intake.replay()
+    return intake.events()

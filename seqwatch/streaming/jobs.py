@@ -210,6 +210,46 @@ def exit_alert_stream(spark: SparkSession, base: str, max_files: int | None = No
     return alert_rows(m)
 
 
+_ANSWER = (
+    f"log_offset bigint, row_index int, id int, {KEY} string, {TIME} timestamp, deadline timestamp, "
+    "n_follow_ups bigint, follow_up struct<id:int,event_time:timestamp>"
+)
+_WATCH_REPORT = "swipes bigint, late bigint, exits bigint"
+
+
+def watch_returns(spark: SparkSession, source: DataFrame, root: str) -> IncrementalMatcher:
+    """The relaxed rule over a change-log stream: every exit with the entries that answered it.
+
+    An exit is written once, when its 90 minutes and the allowance for late
+    swipes are over. The output ``report`` has a row for each micro-batch: the
+    swipes read, those dropped as late, and the exits written.
+    """
+    matcher = IncrementalMatcher(spark, f"{root}/ledger", _log_spec(outputs=("answers", "late")))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        def report(counts: dict[str, int]) -> DataFrame:
+            row = (counts["swipes"], counts.get("late", 0), counts.get("answers", 0))
+            print(f"batch {batch_id}: {row[0]} swipes, {row[1]} late and dropped, {row[2]} exits settled", file=sys.stderr)
+            return spark.createDataFrame([row], _WATCH_REPORT)
+
+        events = decode.decode_events(matcher.ledger.unread(batch, batch_id, LOG_KEY), dedupe=False)
+        matcher.step(events, batch_id, report=report)
+
+    run_stream(source, process, f"{root}/checkpoint")
+    return matcher
+
+
+def return_watch_stream(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
+    """Every exit whose time is up, with the entries that answered it or as overdue."""
+    source = table_stream(spark, base, "change_log", max_files)
+    m = watch_returns(spark, source, _root(spark, "return_watch_stream", base))
+    return m.output("answers", T.StructType.fromDDL(_ANSWER)).select(
+        "log_offset", "row_index", "id", KEY, TIME, "deadline", F.col("n_follow_ups").alias("entries"),
+        F.col("follow_up.id").alias("entry_id"), F.col(f"follow_up.{TIME}").alias("entry_time"),
+        (F.col("n_follow_ups") == 0).alias("overdue"),
+    )
+
+
 def stream_alerts_with_doors(spark: SparkSession, base: str) -> DataFrame:
     """Flagship stream alerts with the door the person left by (doors read as a table)."""
     root = _root(spark, "stream_alerts_with_doors", base)

@@ -15,6 +15,7 @@ in this step:
 * matches: matched exits whose entry is at or before the new horizon and
   after the old one;
 * overdue: relaxed-rule alerts, which become final the same way;
+* answers: every exit with the entries before its deadline, once that has passed the horizon;
 * outcomes: every exit's strict outcome once it is final (timed out, or
   matched or interrupted by a next swipe at or before the new horizon).
 
@@ -213,6 +214,9 @@ class IncrementalMatcher:
             outs["overdue"] = access.overdue_returns(
                 combined, spec.within, horizon, order=list(spec.order)
             ).select("id", KEY, TIME, "deadline")
+        if "answers" in spec.outputs:
+            found = access.answered_exits(combined, spec.within, list(spec.order), list(spec.fields))
+            outs["answers"] = found.filter(F.col("deadline") <= horizon)
         return outs
 
     @staticmethod

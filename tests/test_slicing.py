@@ -1,5 +1,8 @@
 """Splitting hot keys into time slices changes only how work is spread."""
 
+from bisect import bisect_left, bisect_right
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +31,25 @@ def test_follow_up_same_with_slices(swipes, slice_rows):
     assert rows_of(plain) == rows_of(sliced)
 
 
+def test_entries_before_the_deadline(swipes):
+    """With and without slices, the counts equal a plain search through each person's swipes."""
+    by_person = {}
+    for r in swipes.collect():
+        by_person.setdefault(r.employee_sys_no, []).append((r.event_time, r.id, r.door_status))
+    expected = {}
+    for seq in map(sorted, by_person.values()):
+        entries = [(t, i) for t, i, status in seq if status == "1"]
+        for t, i, status in seq:
+            if status == "2":
+                start = bisect_right(entries, (t, i))
+                end = bisect_left(entries, (t + timedelta(minutes=90), -1))
+                expected[i] = (end - start, entries[start][1] if end > start else None)
+    for slice_rows in (2_000_000, 40, 1):
+        found = access.answered_exits(swipes, slice_rows=slice_rows)
+        got = {r.id: (r.n_follow_ups, r.follow_up and r.follow_up.id) for r in found.collect()}
+        assert got == expected
+
+
 def test_hot_keys_are_split(swipes):
     sliced = ordered.slice_hot_keys(swipes, ["employee_sys_no"], "event_time", slice_rows=40)
     per_slice = sliced.groupBy("employee_sys_no", "_slice").count()

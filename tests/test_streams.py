@@ -12,8 +12,11 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
+from seqwatch import storage
 from seqwatch.plans import changelog
+from seqwatch.sources.stream import table_stream
 from seqwatch.streaming import jobs
 from tests.helpers import norm, rows_of
 
@@ -192,6 +195,26 @@ def test_exit_alert_stream(spark, log_case):
     assert got == expected
 
 
+def test_return_watch_stream(spark, log_case):
+    src, base = log_case
+    kept, late, m = drop_late(log_rows(spark, src), D48)
+    expected = {}
+    for e in kept:
+        if e["status"] == "2" and e["t"] + W <= m - D48:
+            after = [r for r in kept if r["emp"] == e["emp"] and r["status"] == "1"
+                     and log_order(r) > log_order(e) and r["t"] < e["t"] + W]
+            first = min(after, key=log_order, default={"id": None, "t": None})
+            expected[e["key"]] = (e["id"], e["t"] + W, len(after), first["id"], first["t"], not after)
+    for _ in range(2):  # started again, the job finds nothing new
+        rows = jobs.return_watch_stream(spark, base, max_files=1).collect()
+        got = {(r.log_offset, r.row_index): (r.id, norm(r.deadline), r.entries, r.entry_id, norm(r.entry_time), r.overdue)
+               for r in rows}
+        assert got == expected and len(rows) == len(got)
+    job = jobs.watch_returns(spark, table_stream(spark, base, "change_log"), storage.job_dir(spark, "return_watch_stream", base))
+    report = job.output("report", T.StructType.fromDDL("swipes bigint, late bigint, exits bigint")).collect()
+    assert [sum(c) for c in zip(*report)] == [len(kept) + len(late), len(late), len(expected)]
+
+
 def test_stream_decoded_events_and_mirror(spark, log_case):
     src, base = log_case
     assert rows_of(jobs.stream_decoded_events(spark, base, max_files=1)) == rows_of(changelog.cdc_events(spark, src))
