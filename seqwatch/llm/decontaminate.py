@@ -14,9 +14,8 @@ from itertools import repeat
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from seqwatch.llm.rows import row_key
+from seqwatch.llm.rows import row_key, without_rows
 from seqwatch.llm.scan import scan_texts
 from seqwatch.llm.words import ALNUM, window_hashes, word_hashes
 from seqwatch.sources.tables import read_table
@@ -125,10 +124,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents that aren't contaminated, with all their columns; rows are judged each by its own text."""
-    keyed = docs.withColumn("_key", row_key(docs))
-    judged = contamination(keyed.select(F.col("_key").alias("doc_id"), "text"), benchmark, window)
-    bad = judged.where("contaminated").select(F.col("doc_id").alias("_key")).distinct()
-    return keyed.join(bad, "_key", "left_anti").select(docs.columns)
+    judged = contamination(docs.select(row_key(docs).alias("doc_id"), "text"), benchmark, window)
+    return without_rows(docs, judged.where("contaminated").select("doc_id"))
 
 
 def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:

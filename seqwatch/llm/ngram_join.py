@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from seqwatch.llm.components import components
 from seqwatch.llm.partenum import signatures
-from seqwatch.llm.rows import row_key
+from seqwatch.llm.rows import keyed_rows
 from seqwatch.llm.scan import scan_texts
 from seqwatch.llm.words import shingles
 from seqwatch.sources.tables import read_table
@@ -226,14 +226,14 @@ def without_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Da
     Of repeated rows one stays. Texts that share a doc_id and aren't alike all
     stay, and so do rows without a doc_id.
     """
-    keyed = docs.withColumn("_key", row_key(docs))
-    groups = similar_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), size, percent)
-    groups = groups.select(F.col("doc_id").alias("_key"), "component_id").distinct()
-    named = keyed.where("doc_id is not null").select("doc_id", "_key").distinct().join(groups, "_key")
-    kept = named.groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key")
-    row = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
-    chosen = keyed.join(kept, "_key", "left_semi").withColumn("_row", row).where("_row = 1")
-    return chosen.select(docs.columns).union(docs.where("doc_id is null"))
+    keyed = keyed_rows(docs)
+    groups = similar_groups(keyed.select(F.col("key").alias("doc_id"), "row.text"), size, percent)
+    groups = groups.select(F.col("doc_id").alias("key"), "component_id").distinct()
+    named = keyed.where("row.doc_id is not null").select("row.doc_id", "key").distinct().join(groups, "key")
+    kept = named.groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("first")).select("first.key")
+    nth = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    chosen = keyed.join(kept, "key", "left_semi").withColumn("nth", nth).where("nth = 1")
+    return chosen.select("row.*").union(docs.where("doc_id is null"))
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:

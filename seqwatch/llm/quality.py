@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqwatch.llm.rows import row_key
+from seqwatch.llm.rows import row_key, without_rows
 from seqwatch.sources.tables import read_table
 from seqwatch.storage import materialize
 
@@ -151,8 +151,7 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are kept, with all their columns; rows are judged each by its own text."""
-    refused = _verdicts(docs, labels).where("not kept").select(F.col("row_key").alias("_key")).distinct()
-    return docs.withColumn("_key", row_key(docs)).join(refused, "_key", "left_anti").select(docs.columns)
+    return without_rows(docs, _verdicts(docs, labels).where("not kept").select("row_key"))
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
