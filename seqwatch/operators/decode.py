@@ -285,6 +285,28 @@ def judged(msgs: DataFrame, by_name: bool = False) -> DataFrame:
     )
 
 
+def decoded(change_log: DataFrame, by_name: bool = False) -> DataFrame:
+    """Events and refusals of one parse, small enough to keep for several readers.
+
+    ``reason`` is null for events. Parsed messages take many times the room of
+    these rows, as they hold the text of every image and its fields.
+    """
+    return judged(messages(change_log), by_name).drop("image")
+
+
+def accepted(found: DataFrame, dedupe: bool = True) -> DataFrame:
+    """The events among :func:`decoded` rows, as in :func:`events_of`."""
+    out = found.where("reason is null").select(*EVENT_COLUMNS)
+    return out.dropDuplicates(["log_offset", "row_index"]) if dedupe else out
+
+
+def refused(found: DataFrame) -> DataFrame:
+    """The refusals among :func:`decoded` rows, as in :func:`rejects_of`."""
+    return found.where("reason is not null").select("log_offset", "row_index", "reason").dropDuplicates(
+        ["log_offset", "row_index"]
+    )
+
+
 def rejects(change_log: DataFrame, by_name: bool = False, clock: str = "swipe") -> DataFrame:
     """One row per refused message (row_index null) or image, with its reason."""
     return rejects_of(messages(change_log), by_name, clock)

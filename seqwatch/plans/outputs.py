@@ -75,10 +75,10 @@ def decoded_events_table(spark: SparkSession, base: str) -> DataFrame:
     log = tables.change_log(spark, base)
     root = storage.job_dir(spark, "decoded_events", base)
     # Both tables come from one parse of the log.
-    msgs = decode.messages(log).persist()
-    merge_by_key(spark, decode.rejects_of(msgs), f"{root}/quarantine", ["log_offset", "row_index"])
-    out = merge_by_key(spark, decode.events_of(msgs), f"{root}/events", ["log_offset", "row_index"])
-    msgs.unpersist()
+    found = decode.decoded(log).persist()
+    merge_by_key(spark, decode.refused(found), f"{root}/quarantine", ["log_offset", "row_index"])
+    out = merge_by_key(spark, decode.accepted(found), f"{root}/events", ["log_offset", "row_index"])
+    found.unpersist()
     return out
 
 

@@ -29,3 +29,15 @@ def duck(base: str, sql: str):
     out = con.execute(sql).fetchall()
     con.close()
     return sorted((tuple(norm(x) for x in r) for r in out), key=repr)
+
+
+def kept_columns(spark, sample, monkeypatch, folder, job):
+    """Columns of each DataFrame that ``job`` persists over the first messages of ``sample``."""
+    log = spark.read.parquet(f"{sample}/change_log.parquet").where("log_offset < 60")
+    log.write.parquet(f"{folder}/change_log.parquet")
+    spark.read.parquet(f"{sample}/doors.parquet").write.parquet(f"{folder}/doors.parquet")
+    kept, frame = [], type(log)
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(set(df.columns)) or persist(df, *level))
+    job(spark, str(folder))
+    return kept
