@@ -172,10 +172,10 @@ def alert_stream(spark: SparkSession, source: DataFrame, root: str, doors: DataF
     matcher = IncrementalMatcher(spark, f"{root}/ledger", _log_spec())
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # Parse the batch once; events and quarantine both read the parsed messages.
-        msgs = decode.messages(matcher.ledger.unread(batch, batch_id, LOG_KEY)).persist()
-        events = decode.events_of(msgs, dedupe=False)
-        matcher.ledger.emit("quarantine", batch_id, decode.rejects_of(msgs))
+        # Decode the batch once; events and quarantine both read the decoded rows.
+        found = decode.decoded(matcher.ledger.unread(batch, batch_id, LOG_KEY)).persist()
+        events = decode.accepted(found, dedupe=False)
+        matcher.ledger.emit("quarantine", batch_id, decode.refused(found))
 
         def extra(decided: DataFrame) -> dict[str, DataFrame]:
             outs: dict[str, DataFrame] = {}
@@ -191,7 +191,7 @@ def alert_stream(spark: SparkSession, source: DataFrame, root: str, doors: DataF
             return outs
 
         matcher.step(events, batch_id, extra=extra)
-        msgs.unpersist()
+        found.unpersist()
 
     run_stream(source, process, f"{root}/checkpoint")
     return matcher

@@ -3,6 +3,7 @@
 import pytest
 
 from seqwatch.plans import outputs
+from seqwatch.streaming import jobs
 from tests.helpers import kept_columns
 
 #: Columns of parsed messages, which hold the text of every image.
@@ -13,6 +14,7 @@ PARSED = {"env", "images"}
     "job",
     [
         outputs.decoded_events_table,
+        jobs.exit_alert_stream,
     ],
 )
 def test_parsed_messages_are_not_kept(spark, sample, monkeypatch, tmp_path, job):
