@@ -551,17 +551,18 @@ def alert_service_report(spark: SparkSession, base: str) -> DataFrame:
     days = [r.day for r in log.select(number.alias("day")).distinct().collect()]
     for day in sorted(d for d in days if last is None or d > last):
         within = F.unix_micros("kafka_ts").between(day * _DAY_US, (day + 1) * _DAY_US - 1)
-        msgs = decode.messages(log.where(within)).persist()
-        messages = msgs.select("log_offset").distinct().count()
-        refused = matcher.ledger.emit("quarantine", day, decode.rejects_of(msgs))
+        brought = log.where(within)
+        messages = brought.select("log_offset").distinct().count()
+        found = decode.decoded(brought).persist()
+        refused = matcher.ledger.emit("quarantine", day, decode.refused(found))
 
         def report(counts: dict[str, int], day=day, messages=messages, refused=refused) -> DataFrame:
             date = dt.date(1970, 1, 1) + dt.timedelta(days=day)
-            found = [counts.get(c, 0) for c in ("swipes", "late", "alerts", "matches")]
-            return spark.createDataFrame([(date, messages, refused, *found)], _REPORT)
+            matched = [counts.get(c, 0) for c in ("swipes", "late", "alerts", "matches")]
+            return spark.createDataFrame([(date, messages, refused, *matched)], _REPORT)
 
-        matcher.step(decode.events_of(msgs, dedupe=False), day, report=report)
-        msgs.unpersist()
+        matcher.step(decode.accepted(found, dedupe=False), day, report=report)
+        found.unpersist()
     return matcher.output("report", T.StructType.fromDDL(_REPORT))
 
 
