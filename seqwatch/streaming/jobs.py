@@ -284,10 +284,10 @@ def stream_decoded_events(spark: SparkSession, base: str, max_files: int | None
     ledger = Ledger(spark, f"{root}/ledger")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        msgs = decode.messages(ledger.unread(batch, batch_id, LOG_KEY)).persist()
-        ledger.emit("events", batch_id, decode.events_of(msgs))
-        ledger.emit("quarantine", batch_id, decode.rejects_of(msgs))
-        msgs.unpersist()
+        found = decode.decoded(ledger.unread(batch, batch_id, LOG_KEY)).persist()
+        ledger.emit("events", batch_id, decode.accepted(found))
+        ledger.emit("quarantine", batch_id, decode.refused(found))
+        found.unpersist()
         ledger.commit(batch_id, {})
 
     run_stream(table_stream(spark, base, "change_log", max_files), process, f"{root}/checkpoint")

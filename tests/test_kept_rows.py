@@ -16,6 +16,7 @@ PARSED = {"env", "images"}
         outputs.decoded_events_table,
         jobs.exit_alert_stream,
         jobs.alert_service_report,
+        jobs.stream_decoded_events,
     ],
 )
 def test_parsed_messages_are_not_kept(spark, sample, monkeypatch, tmp_path, job):
