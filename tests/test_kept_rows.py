@@ -16,6 +16,7 @@ PARSED = {"env", "images"}
         outputs.decoded_events_table,
         jobs.exit_alert_stream,
         jobs.alert_service_report,
+        jobs.stream_alert_outbox,
         jobs.stream_decoded_events,
     ],
 )
