@@ -17,6 +17,7 @@ PARSED = {"env", "images"}
         jobs.exit_alert_stream,
         jobs.alert_service_report,
         jobs.stream_alert_outbox,
+        jobs.stream_alerts_with_doors,
         jobs.stream_decoded_events,
     ],
 )
