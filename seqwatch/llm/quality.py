@@ -55,7 +55,7 @@ def _repeated_words(texts: DataFrame) -> DataFrame:
 def measure(docs: DataFrame) -> DataFrame:
     """Counts over each text, and the measures in whole percent."""
     text = F.coalesce("text", F.lit(""))
-    stratum = F.coalesce("lang", F.lit("")).alias("stratum")
+    stratum = (F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")).alias("stratum")
     texts = docs.select("doc_id", row_key(docs).alias("row_key"), stratum, text.alias("text"))
     texts = texts.withColumn("words", F.array_remove(F.split("text", SPACE), ""))
     texts = texts.withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^ \t-\r]")))
@@ -143,7 +143,7 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     A word is a run without ASCII white space. Documents with fewer than 20
     words, or with over 30 % of their words in repeated windows, always fail;
     so do null and empty texts. Repeated rows are judged alike. Strata are
-    the values of ``lang``, null being one of them.
+    the values of ``lang``, null being one of them; a table without it is one.
     """
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return _verdicts(docs, labels).select("doc_id", *counts, "base_failed", "kept")
