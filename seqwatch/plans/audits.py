@@ -19,6 +19,8 @@ from seqwatch.sources import tables
 from seqwatch.storage import materialize, spread
 
 LEAST_EXITS = 3
+#: Messages whose objects one task looks through for copies.
+MESSAGES_PER_TASK = 100_000
 ESCALATION_ALERTS, ESCALATION_SECONDS = 3, 7 * 86_400
 
 
@@ -109,7 +111,9 @@ def message_schema_report(spark: SparkSession, base: str) -> DataFrame:
     The text of an object gives the order of its keys, a variant their types.
     Messages in which an object repeats a key are left out.
     """
-    log = spread(tables.change_log(spark, base)).withColumn("day", utc_day(F.col("kafka_ts")))
+    log = tables.change_log(spark, base)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-log.count() // MESSAGES_PER_TASK))
+    log = spread(log).withColumn("day", utc_day(F.col("kafka_ts")))
     parsed = log.select("log_offset", "day", "value", _once(env=cdc.parse_envelope(F.col("value")), message=F.try_parse_json("value")))
     parsed = parsed.where(cdc.is_object(F.col("env")) & F.col("message").isNotNull())
     whole = F.array(F.struct(F.lit("message").alias("level"), F.col("value").alias("text"), F.col("message").alias("object")))
@@ -122,8 +126,9 @@ def message_schema_report(spark: SparkSession, base: str) -> DataFrame:
         _once(keys=F.json_object_keys("found.text"), fields=F.try_variant_get("found.object", "$", "map<string,variant>")),
     )
     kinds = F.transform("keys", lambda key, at: F.struct(key.alias("key"), _json_type(F.col("fields")[key]).alias("json_type"), at.alias("at")))
-    # Redelivered messages are dropped once they are reduced to their keys.
-    kinds = objects.select("log_offset", "nth", "day", "table_name", "level", kinds.alias("kinds")).dropDuplicates(["log_offset", "nth"])
+    # Redelivered messages are dropped once they are reduced to their keys. More messages take more tasks, not more memory in each.
+    kinds = objects.select("log_offset", "nth", "day", "table_name", "level", kinds.alias("kinds"))
+    kinds = kinds.repartition(tasks, "log_offset", "nth").dropDuplicates(["log_offset", "nth"])
     return kinds.select("day", "table_name", "level", F.inline("kinds")).groupBy("day", "table_name", "level", "key", "json_type").agg(
         F.count("*").alias("n"), F.min("at").alias("first_position"), F.max("at").alias("last_position")
     )

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import math
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -176,3 +177,11 @@ def test_gone_home_split(spark, base):
     assert deviation(cut) <= least * (1 + 1e-9)
     kinds = {r.id: r.kind for r in found}
     assert kinds == {i: "not_back" if g is None else "late" if g <= cut else "gone_home" for i, g in expected.items()}
+
+
+def test_schema_report_takes_more_tasks_for_more_messages(spark, sample, monkeypatch, capsys):
+    messages = spark.read.parquet(f"{sample}/change_log.parquet").count()
+    monkeypatch.setattr(audits, "MESSAGES_PER_TASK", 50)
+    audits.message_schema_report(spark, sample).explain()
+    tasks = -(-messages // 50)
+    assert re.search(rf"hashpartitioning\(log_offset#\d+L, nth#\d+, {tasks}\)", capsys.readouterr().out)
