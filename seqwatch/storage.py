@@ -32,7 +32,7 @@ def shared_root(spark: SparkSession) -> str:
 #: Layout version of job folders. A stream checkpoint only resumes the plan
 #: that wrote it, so a release that changes a job's plan bumps this and its
 #: jobs start new folders instead of failing on the old checkpoints.
-LAYOUT_VERSION = 4
+LAYOUT_VERSION = 5
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:

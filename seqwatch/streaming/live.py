@@ -15,8 +15,7 @@ import sys
 import time
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
@@ -58,32 +57,30 @@ class OpenExits(StatefulProcessor):
         self.open = handle.getValueState("open", _SWIPE)
         self.read = handle.getMapState("read", "kafka_partition int", "log_offset bigint")
 
-    def _outcome(self, person: str, left: tuple, outcome: str, next_swipe: tuple | None = None) -> dict:
+    def _outcome(self, person: str, left: tuple, outcome: str, next_swipe: tuple | None = None) -> Row:
         exit_, following = (dict(zip(_FIELDS, s, strict=True)) if s else None for s in (left, next_swipe))
         shown = lambda swipe: {c: swipe[c] for c in _SHOWN} if swipe else None
         key = {c: exit_[c] for c in ("kafka_partition", "log_offset", "row_index", "id")}
-        return key | {KEY: person, "at": exit_["at"], "deadline": exit_["at"] + self.within, "outcome": outcome,
-                      "exit": shown(exit_), "next": shown(following)}
+        return Row(**key, **{KEY: person}, at=exit_["at"], deadline=exit_["at"] + self.within, outcome=outcome,
+                   exit=shown(exit_), next=shown(following))
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        swipes = pd.concat(rows)[_FIELDS].astype(object)
-        swipes = {s[:3]: s for s in swipes.where(swipes.notna(), None).itertuples(index=False, name=None)}
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        swipes = {s[:3]: s for s in (tuple(row[c] for c in _FIELDS) for row in rows)}
         # Offsets of a partition only rise, so what is not beyond the last one was delivered before.
-        known = {p: self.read.getValue((p,))[0] for p in {s[0] for s in swipes} if self.read.containsKey((p,))}
-        swipes = [s for s in swipes.values() if s[1] > known.get(s[0], -1)]
+        known = {p: (self.read.getValue((p,)) or (-1,))[0] for p in {s[0] for s in swipes}}
+        swipes = [s for s in swipes.values() if s[1] > known[s[0]]]
         if not swipes:
             return
         at, offset, row_index = _FIELDS.index("at"), 1, 2
         swipes.sort(key=lambda s: (s[at], s[offset], s[row_index], s[0]))
         for partition in {s[0] for s in swipes}:
             self.read.updateValue((partition,), (max(s[offset] for s in swipes if s[0] == partition),))
-        left = before = tuple(self.open.get()) if self.open.exists() else None
-        found = []
+        left = before = self.open.get()
         for swipe in swipes:
             if left and swipe[at] >= left[at] + self.within:
-                found.append(self._outcome(key[0], left, sequence.TIMED_OUT))
+                yield self._outcome(key[0], left, sequence.TIMED_OUT)
             elif left and swipe[5] == access.ENTRY_STATUS:
-                found.append(self._outcome(key[0], left, sequence.MATCHED, swipe))
+                yield self._outcome(key[0], left, sequence.MATCHED, swipe)
             left = swipe if swipe[5] == access.EXIT_STATUS else None
         if before and before != left:
             self.handle.deleteTimer(self._due(before))
@@ -92,18 +89,16 @@ class OpenExits(StatefulProcessor):
         elif left != before:
             self.open.update(left)
             self.handle.registerTimer(self._due(left))
-        if found:
-            yield pd.DataFrame(found)
 
     def _due(self, left: tuple) -> int:
         """Milliseconds at which an exit's deadline has passed."""
         return -(-(left[_FIELDS.index("at")] + self.within) // 1000)
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.open.exists():
-            left = tuple(self.open.get())
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        left = self.open.get()
+        if left:
             self.open.clear()
-            yield pd.DataFrame([self._outcome(key[0], left, sequence.TIMED_OUT)])
+            yield self._outcome(key[0], left, sequence.TIMED_OUT)
 
     def close(self) -> None:
         pass
@@ -132,7 +127,7 @@ class LiveAlerts:
         messages = decode.messages(self.topic.unionByName(clock).withWatermark("kafka_ts", SAME_INSTANT))
         swipes = decode.events_of(messages, clock="arrival", dedupe=False, keep=("kafka_partition",))
         swipes = swipes.select(KEY, *_FIELDS[:-1], F.unix_micros(TIME).alias("at"), "kafka_ts")
-        return swipes.groupBy(KEY).transformWithStateInPandas(OpenExits(self.within), _OUTCOME, "Append", "EventTime")
+        return swipes.groupBy(KEY).transformWithState(OpenExits(self.within), _OUTCOME, "Append", "EventTime")
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
         folder = f"{self.root}/outcomes/batch={batch_id}"
