@@ -33,6 +33,8 @@ SLOTS = 1 << 16
 BITMAP = 8
 #: Documents whose n-grams are needed are picked by their id modulo this, in a table of at most so many rows.
 ID_SLOTS = 1 << 17
+#: Earlier signatures that a node keeps with each one, to tell which pairs have met before.
+EARLIER = 24
 
 
 def _node(elements: np.ndarray) -> int:
@@ -150,6 +152,39 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, per
     return both.where(common * 100 >= joint * percent).select("a", "b")
 
 
+def _left_over(held: DataFrame, group: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of a signature's nodes that are in two components, one of them not its hub's.
+
+    Two texts of a kind can share hundreds of signatures. Their pair is left
+    out where they also share one of the last few before, so that it comes up
+    about once; at the first signature that they share it never is.
+    """
+    grouped = (
+        held.where("holders > 2")
+        .join(group, "node", "left")
+        .withColumn("group", F.coalesce("component", "node"))
+        .drop("component")
+        .join(group.withColumnRenamed("node", "hub"), "hub", "left")
+        .withColumn("apart", F.col("group") != F.coalesce("component", "hub"))
+    )
+    # Of two nodes in different components one is apart in each signature they share, so these signatures are enough.
+    open_ones = grouped.withColumn("open", F.max("apart").over(Window.partitionBy("signature"))).where("open")
+    last_few = Window.partitionBy("node").orderBy("signature").rowsBetween(-EARLIER, -1)
+    open_ones = open_ones.select("signature", "node", "group", "apart", F.collect_list("signature").over(last_few).alias("before"))
+    names = ("node", "before", "group")
+    left = open_ones.where("apart").select("signature", *(F.col(c).alias(f"a_{c}") for c in names))
+    right = open_ones.select("signature", *(F.col(c).alias(f"b_{c}") for c in names))
+    left = left.withColumnRenamed("a_node", "a").join(_side(nodes, "a"), "a")
+    right = right.withColumnRenamed("b_node", "b").join(_side(nodes, "b"), "b")
+    return left.join(
+        right,
+        (left.signature == right.signature)
+        & (F.col("a_group") != F.col("b_group"))
+        & _may_match(percent)
+        & ~F.arrays_overlap("a_before", "b_before"),
+    ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The number of distinct word n-grams of each document, and the group it belongs to.
 
@@ -183,31 +218,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     with_hub = with_hub.join(a, "a").join(b, "b").where(_may_match(percent)).select("a", "b")
     links = materialize(_similar(with_hub, nodes, docs, size, percent))
 
-    # What is left: nodes outside the component of their signature's hub, with nodes of other components.
-    group = components(links)
-    before = F.lag("signature").over(Window.partitionBy("node").orderBy("signature"))
-    grouped = (
-        held.where("holders > 2")
-        .select("*", F.coalesce(before, "node").alias("before"))
-        .join(group, "node", "left")
-        .withColumn("group", F.coalesce("component", "node"))
-        .drop("component")
-        .join(group.withColumnRenamed("node", "hub"), "hub", "left")
-        .withColumn("apart", F.col("group") != F.coalesce("component", "hub"))
-    )
-    names = ("node", "before", "group")
-    left = grouped.where("apart").select("signature", *(F.col(c).alias(f"a_{c}") for c in names))
-    right = grouped.select("signature", *(F.col(c).alias(f"b_{c}") for c in names))
-    left = left.withColumnRenamed("a_node", "a").join(a, "a")
-    right = right.withColumnRenamed("b_node", "b").join(b, "b")
-    # A pair that also shares the signature before this one has been met there.
-    rest = left.join(
-        right,
-        (left.signature == right.signature)
-        & (F.col("a_group") != F.col("b_group"))
-        & (F.col("a_before") != F.col("b_before"))
-        & _may_match(percent),
-    ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = _left_over(held, components(links), nodes, percent)
     links = links.union(_similar(rest.distinct(), nodes, docs, size, percent))
 
     group = components(links)

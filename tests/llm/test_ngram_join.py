@@ -101,6 +101,19 @@ def test_copies_of_a_linked_pair_are_compared_once(spark):
     assert ngram_join._similar(pair, one_slot(nodes), one_slot(docs), 5, 80).count() == 1
 
 
+def test_pairs_with_many_signatures_in_common_meet_about_once(spark):
+    """Unlinked nodes share 300 signatures, with others of their own in between."""
+    holders = {s: (1, 2, 3, 4) if s % 3 == 0 else (1, 2 + s % 2, 10 + s % 7) for s in range(900)}
+    held = [(s, n, 1, len(h)) for s, h in holders.items() for n in h]
+    held = spark.createDataFrame(held, "signature bigint, node bigint, hub bigint, holders bigint")
+    nodes = spark.createDataFrame([(n, 50, [0] * 8) for n in range(20)], "node bigint, size bigint, bits array<bigint>")
+    linked = spark.createDataFrame([(1, 1), (4, 1)], "node bigint, component bigint")
+    found = [tuple(r) for r in ngram_join._left_over(held, linked, nodes, 80).collect()]
+    pairs = {(a, b) for h in holders.values() for a in h for b in h if a < b} - {(1, 4)}
+    assert set(found) == pairs
+    assert len(found) <= 4 * len(pairs)
+
+
 def test_one_of_each_group_stays(spark):
     text = " ".join(f"v{i}" for i in range(100))
     rows = [(5, text, "a"), (3, text + " end", "b"), (3, text + " end", "b"), (9, "other words", None), (None, text, "c"), (8, None, "d")]
