@@ -68,7 +68,7 @@ def slice_hot_keys(
     stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min(t_us).alias("_t0"), F.max(t_us).alias("_t1")
     )
-    total = stats.agg(F.sum("_n")).scalar()
+    total = df.agg(F.count(F.lit(1))).scalar()
     threshold = hot_threshold(total, slice_rows, max_slices)
     hot = stats.filter(F.col("_n") > threshold).select(
         *keys, slice_width(F.col("_n"), F.col("_t0"), F.col("_t1"), threshold).alias(_WIDTH)

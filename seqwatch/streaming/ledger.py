@@ -218,5 +218,6 @@ class Ledger:
         last = self.latest() if before is None else self.previous(before)
         folders = [] if last is None else self._folders(name, last)
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            # The limit tells Spark that there are no rows, so that it drops joins with them.
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/out/{name}/{f[3]}" for f in folders))

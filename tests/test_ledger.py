@@ -46,3 +46,11 @@ def test_a_batch_that_runs_again_replaces_its_rows(spark, tmp_path, monkeypatch)
     for n in (0, 1, 2, 2, 3, 3, 4, 4):
         _batch(spark, Ledger(spark, str(tmp_path)), n)
     assert _rows(Ledger(spark, str(tmp_path))) == list(range(5))
+
+
+def test_the_first_rows_are_not_joined_with_an_empty_history(spark, tmp_path):
+    book = Ledger(spark, str(tmp_path))
+    book.commit(0, {})
+    unread = book.unread(spark.range(3).selectExpr("0 as part", "id as n"), 1, ["part", "n"])
+    assert "Join" not in unread._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.n for r in unread.collect()) == [0, 1, 2]
