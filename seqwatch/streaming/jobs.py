alert_service_report: let the reader skip the parts of the log that hold other days

Symptom: alert_service_report read the whole change log twice for every day that it reported.
Evidence: each day was picked by a number computed from kafka_ts, which the parquet reader can't use to skip row groups. On 1.26 million messages of 14 days in 8 files the job read 43.0 million rows, with at most 21.0 MB of memory in a task.
Fix: a day is picked by comparing kafka_ts itself, so row groups of other days are skipped, and a later call looks for days only after the last one reported.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3071 -> 2536 s, shuffle 4.01 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 20.57 -> 13.96 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 8325 -> 7118 s, shuffle 23.17 -> 23.17 GB, spill 0.00 -> 0.00 GB, read 121.24 -> 81.46 GB, longest task 33 -> 35 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2782 -> 2927 s, shuffle 4.01 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 20.57 -> 13.96 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -537,6 +537,11 @@ REPORT_DELAY_SECONDS = 24 * 3600
 _REPORT = "day date, messages bigint, refused bigint, swipes bigint, late bigint, alerts bigint, matches bigint"
 
 
+def _day_start(day: int) -> F.Column:
+    """The first instant of a UTC day, given as its number since 1970."""
+    return F.timestamp_micros(F.lit(day * _DAY_US))
+
+
 def alert_service_report(spark: SparkSession, base: str) -> DataFrame:
     """What each day's messages brought: refusals, late swipes, alerts and matches.
 
@@ -547,10 +552,13 @@ def alert_service_report(spark: SparkSession, base: str) -> DataFrame:
     spec.late_by = "run"
     matcher = IncrementalMatcher(spark, _root(spark, "alert_service_report", base), spec)
     log, last = tables.change_log(spark, base), matcher.ledger.latest()
+    if last is not None:
+        log = log.where(F.col("kafka_ts") >= _day_start(last + 1))
     number = F.unix_date(utc_day(F.col("kafka_ts")))
     days = [r.day for r in log.select(number.alias("day")).distinct().collect()]
-    for day in sorted(d for d in days if last is None or d > last):
-        within = F.unix_micros("kafka_ts").between(day * _DAY_US, (day + 1) * _DAY_US - 1)
+    for day in sorted(days):
+        # Compared as it is stored, the time lets the reader skip the parts of the log that hold other days.
+        within = (F.col("kafka_ts") >= _day_start(day)) & (F.col("kafka_ts") < _day_start(day + 1))
         brought = log.where(within)
         messages = brought.select("log_offset").distinct().count()
         found = decode.decoded(brought).persist()

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from seqwatch import storage
+from seqwatch.operators import decode
 from seqwatch.plans import changelog, outputs
 from seqwatch.plans import swipes as sw
 from seqwatch.sources.stream import folder_stream
@@ -146,6 +147,25 @@ def test_live_alerts_in_one_batch_or_many(spark, tmp_path):
             assert sorted((r.id, r.outcome) for r in found) == expected
 
 
+def test_service_report_skips_the_files_of_other_days(spark, tmp_path, monkeypatch):
+    path, day = f"{tmp_path}/change_log.parquet", 86400
+    last = (2, 0, day - 0.000001, swipe(2, "1"))
+    land(f"{path}/0.parquet", [(1, 0, 0, swipe(1, "2")), last, last, (3, 0, 5, "{broken")], 0)
+    land(f"{path}/1.parquet", [(4, 0, day, swipe(3, "2"))], 1)
+    plans, decoded = [], decode.decoded
+    monkeypatch.setattr(
+        decode, "decoded", lambda log: plans.append(log._jdf.queryExecution().executedPlan().toString()) or decoded(log)
+    )
+    report = lambda: [tuple(r)[1:4] for r in jobs.alert_service_report(spark, str(tmp_path)).orderBy("day").collect()]
+    assert report() == [(3, 1, 2), (1, 0, 1)]
+    land(f"{path}/2.parquet", [(5, 0, 2 * day, swipe(4, "2")), (6, 0, 2 * day + 1, None)], 2)
+    spark.catalog.refreshByPath(path)
+    assert report() == [(3, 1, 2), (1, 0, 1), (2, 1, 1)]
+    pushed = [plan.partition("PushedFilters:")[2] for plan in plans]
+    assert len(pushed) == 3
+    assert all("GreaterThanOrEqual(kafka_ts," in p and "LessThan(kafka_ts," in p for p in pushed)
+
+
 def test_topic_tail_keeps_a_position_for_each_partition(spark, tmp_path):
     path = f"{tmp_path}/change_log.parquet"
     first = [(5, 0, 0, "a"), (6, 0, 0, "b"), (1, 1, 0, "c"), (2, 1, 0, "d")]
