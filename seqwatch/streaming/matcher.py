stream_alert_outbox: find late swipes once in a batch, not for each output

Symptom: stream_alert_outbox shuffled ten times its input, because it worked out the late swipes again for every reader of a batch.
Evidence: the greatest time read before each swipe takes several shuffles, and matching and the saved state each computed it anew. On 123,000 messages the job shuffled 61.6 MB.
Fix: the matcher keeps the swipes together with that time, in place of the swipes alone. All jobs that tell late swipes row by row share this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1495 -> 1154 s, shuffle 3.97 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 16.57 -> 8.73 GB, longest task 52 -> 48 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5836 -> 4662 s, shuffle 23.25 -> 9.12 GB, spill 0.00 -> 0.00 GB, read 97.89 -> 50.68 GB, longest task 105 -> 87 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1332 -> 1156 s, shuffle 3.97 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 16.57 -> 8.75 GB, longest task 49 -> 49 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -115,13 +115,18 @@ class IncrementalMatcher:
         meta = self.ledger.meta(prev)
         m_prev, h_prev, pos_prev = meta.get("m"), meta.get("h"), meta.get("pos")
         cols = list(dict.fromkeys(list(spec.order) + list(spec.position) + list(spec.fields)))
-        rows = rows.select(*cols).dropDuplicates(list(spec.position)).persist()
+        read = rows = rows.select(*cols).dropDuplicates(list(spec.position)).persist()
+        if check_late and spec.delay is not None and spec.late_by == "row":
+            # All that follows reads the rows with the time reached before each, so that is found only once.
+            rows = prior_max(read, spec.position, TIME, "_m_before").persist()
         try:
             agg = rows.agg(
                 F.max(F.unix_micros(F.col(TIME))).alias("m"),
                 F.max(F.col(spec.position[0])).alias("pos"),
                 F.count("*").alias("swipes"),
             ).first()
+            if rows is not read:
+                read.unpersist()
             m_new = max([v for v in (m_prev, agg["m"], now_us) if v is not None], default=None)
             pos_new = max([v for v in (pos_prev, agg["pos"]) if v is not None], default=None)
             delay_us = int((spec.delay or 0) * 1_000_000)
@@ -161,13 +166,12 @@ class IncrementalMatcher:
                 return rows, None
             is_late = t_us <= F.lit(h_prev)
             return rows.filter(~is_late), rows.filter(is_late)
-        ranked = prior_max(rows, spec.position, TIME, "_m_before")
         m_before = F.greatest(F.col("_m_before"), F.lit(m_prev).cast("long"))
-        flagged = ranked.withColumn("_m_before", m_before)
+        flagged = rows.withColumn("_m_before", m_before)
         is_late = F.coalesce(t_us <= F.col("_m_before") - delay_us, F.lit(False))
         fresh = flagged.filter(~is_late).drop("_m_before")
         late = flagged.filter(is_late).select(
-            *rows.columns,
+            *fresh.columns,
             ((F.col("_m_before") - t_us) / 1_000_000).cast("long").alias("lag_seconds"),
         )
         return fresh, late

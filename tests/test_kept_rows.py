@@ -24,3 +24,9 @@ PARSED = {"env", "images"}
 def test_parsed_messages_are_not_kept(spark, sample, monkeypatch, tmp_path, job):
     kept = kept_columns(spark, sample, monkeypatch, tmp_path, job)
     assert kept and not any(PARSED & columns for columns in kept)
+
+
+def test_late_swipes_are_told_from_rows_kept_once(spark, sample, monkeypatch, tmp_path):
+    """The time reached before each swipe takes several shuffles, and every output of a batch reads it."""
+    kept = kept_columns(spark, sample, monkeypatch, tmp_path, jobs.stream_alert_outbox)
+    assert sum("_m_before" in columns for columns in kept) == 1
